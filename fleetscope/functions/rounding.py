@@ -26,12 +26,12 @@ def round_half_even(c: Column | str, digits: int) -> Column:
 def decimal_text(c: Column | str, digits: int) -> Column:
     """Fixed-point text of the exact binary value, ``.`` as separator and no grouping."""
     pattern = "0" if digits == 0 else "0." + "0" * digits
-    return F.format_number(_col(c), pattern)
+    return F.call_function("format_number", _col(c), F.lit(pattern))
 
 
 def round_binary_exact(c: Column | str, digits: int) -> Column:
     """Round the exact binary value of a double to ``digits`` decimals (ties to even)."""
-    return F.try_cast(decimal_text(c, digits), "double")
+    return decimal_text(c, digits).try_cast("double")
 
 
 def hundredths(c: Column | str) -> Column:

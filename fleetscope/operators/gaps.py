@@ -49,7 +49,7 @@ def series_samples(telemetry: DataFrame, *extra: Column | str) -> DataFrame:
 
 def gap_samples(telemetry: DataFrame, carry: Sequence[str] = (), alerts: bool = False,
                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                extra: Sequence[Column | str] = ()) -> DataFrame:
+                extra: Sequence[Column | str] = (), where: Column | None = None) -> DataFrame:
     """One row per distinct sample with its gap, downtime and outage flag.
 
     Columns: arquivo, linha, company_id, zone_id, display_id, ts, day, prev_ts, gap_minutes, downtime,
@@ -61,7 +61,11 @@ def gap_samples(telemetry: DataFrame, carry: Sequence[str] = (), alerts: bool =
     if alerts:
         for metric, (source, limit) in ALERT_LIMITS.items():
             alert_cols.append(F.coalesce(nan_to_null(source) > F.lit(limit), F.lit(False)).alias(f"{metric}_over"))
-    base = series_samples(telemetry, *alert_cols, *extra).withColumn("_bucket", time_bucket("ts", bucket_seconds))
+    base = series_samples(telemetry, *alert_cols, *extra)
+    if where is not None:
+        # Only safe for date-local results (span, alerts): a filtered-out sample can close no gap.
+        base = base.where(where)
+    base = base.withColumn("_bucket", time_bucket("ts", bucket_seconds))
     values = ["ts"] + list(carry) + ([f"{m}_over" for m in ALERT_METRICS] if alerts else [])
     s = with_previous(base, SERIES, SAMPLE_ORDER, values, "_bucket", local_only=["arquivo", "linha"])
     # An identical second upload of a line sorts right after it in the same bucket.

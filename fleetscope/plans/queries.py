@@ -2,20 +2,150 @@
 
 Each function takes a session and the folder that holds the tables (``telemetry_samples.parquet`` ...)
 and returns a DataFrame; nothing is collected.  The operators they call take DataFrames, so the same
-logic runs over trusted tables, JDBC dimensions or any other source.
+logic runs over trusted tables, JDBC dimensions or any other source.  Queries that depend on a
+reporting moment take it as a keyword argument; the defaults are the moments the standard reports use.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.operators import gaps
+from fleetscope.operators import alerts, availability, dimensions, gaps, periods, zones
 from fleetscope.sources.catalog import Tables
 
+# Reporting moments of the standard daily reports.
+REPORT_DAY = dt.date(2026, 1, 10)
+CONTRACT_MOMENT = dt.datetime(2026, 1, 10, 12, 0, 0)
+
+
+def _t(spark: SparkSession, base_dir: str) -> Tables:
+    return Tables(spark, base_dir)
+
+
+# --- gaps and periods -------------------------------------------------------------------------
 
 def downtime_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return gaps.downtime_gaps(Tables(spark, base_dir).telemetry_samples)
+    return gaps.downtime_gaps(_t(spark, base_dir).telemetry_samples)
 
 
 def outage_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return gaps.outage_episodes(Tables(spark, base_dir).telemetry_samples)
+    return gaps.outage_episodes(_t(spark, base_dir).telemetry_samples)
+
+
+def period_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    return periods.period_split(_t(spark, base_dir).telemetry_samples)
+
+
+def availability_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    return periods.availability_calendar(_t(spark, base_dir).telemetry_samples)
+
+
+def uptime_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return periods.uptime_rows(_t(spark, base_dir).telemetry_samples)
+
+
+def downtime_period_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    return periods.downtime_period_comparison(_t(spark, base_dir).telemetry_samples)
+
+
+def availability_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return periods.availability_daily(_t(spark, base_dir).telemetry_samples)
+
+
+def uptime_rows_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return periods.uptime_rows_daily(_t(spark, base_dir).telemetry_samples)
+
+
+def trend_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    return periods.company_outage_projection(_t(spark, base_dir).telemetry_samples)
+
+
+# --- span availability and alerts -------------------------------------------------------------
+
+def availability_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    return availability.availability_span(_t(spark, base_dir).telemetry_samples)
+
+
+def availability_hourly_display(spark: SparkSession, base_dir: str) -> DataFrame:
+    return availability.availability_hourly_display(_t(spark, base_dir).telemetry_samples)
+
+
+def availability_hourly_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    return availability.availability_hourly_zone(_t(spark, base_dir).telemetry_samples)
+
+
+def display_daily_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    return availability.display_daily_health(_t(spark, base_dir).telemetry_samples)
+
+
+def alert_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return alerts.alert_episodes(_t(spark, base_dir).telemetry_samples)
+
+
+# --- zones ------------------------------------------------------------------------------------
+
+def zone_status(spark: SparkSession, base_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    t = _t(spark, base_dir)
+    return zones.zone_status(t.telemetry_samples, t.service_contracts, t.zone_catalog, day)
+
+
+def company_kpis(spark: SparkSession, base_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    return zones.company_kpis(zone_status(spark, base_dir, day))
+
+
+def extreme_zones(spark: SparkSession, base_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    return zones.extreme_zones(zones.zone_day_status(_t(spark, base_dir).telemetry_samples, day))
+
+
+def zone_recurrences(spark: SparkSession, base_dir: str) -> DataFrame:
+    return zones.zone_recurrences(_t(spark, base_dir).telemetry_samples)
+
+
+def zone_outage_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return zones.zone_outage_trend(_t(spark, base_dir).telemetry_samples)
+
+
+def zone_period_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return zones.zone_period_metrics(_t(spark, base_dir).telemetry_samples)
+
+
+def zone_fortnight_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    return zones.zone_fortnight_comparison(_t(spark, base_dir).telemetry_samples)
+
+
+def zone_fortnight_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return zones.zone_fortnight_forecast(zone_fortnight_comparison(spark, base_dir))
+
+
+def zone_fleet_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return zones.zone_fleet_share(_t(spark, base_dir).telemetry_samples)
+
+
+# --- dimensions -------------------------------------------------------------------------------
+
+def resolve_display_owner(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    matched, _ = dimensions.resolve_display_owner(t.telemetry_samples, t.display_registry)
+    return matched
+
+
+def active_contract(spark: SparkSession, base_dir: str, now: dt.datetime = CONTRACT_MOMENT) -> DataFrame:
+    t = _t(spark, base_dir)
+    return dimensions.active_contract(t.service_contracts, t.telemetry_samples, now)
+
+
+def contract_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return dimensions.contract_terms(t.service_contracts, t.telemetry_samples)
+
+
+def zone_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return dimensions.zone_names(t.zone_catalog, t.telemetry_samples)
+
+
+def registry_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return dimensions.registry_reconciliation(t.telemetry_samples, t.display_registry)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -28,10 +29,11 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
-    if isinstance(v, pd.Timestamp):
+    if isinstance(v, (pd.Timestamp, dt.date)):
         if pd.isna(v):
             return None
-        return v.tz_localize(None) if v.tzinfo else v
+        t = pd.Timestamp(v)
+        return (t.tz_convert(None) if t.tzinfo else t).isoformat()
     try:
         if pd.isna(v):
             return None
