@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.operators import alerts, availability, dimensions, gaps, periods, zones
+from fleetscope.operators import alerts, availability, dimensions, gaps, network, periods, zones
 from fleetscope.sources.catalog import Tables
 
 # Reporting moments of the standard daily reports.
@@ -149,3 +149,41 @@ def zone_names(spark: SparkSession, base_dir: str) -> DataFrame:
 def registry_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return dimensions.registry_reconciliation(t.telemetry_samples, t.display_registry)
+
+
+# --- network ----------------------------------------------------------------------------------
+
+def reboot_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.reboot_flags(_t(spark, base_dir).telemetry_samples)
+
+
+def network_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.network_rates(_t(spark, base_dir).telemetry_samples)
+
+
+def counter_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.counter_deltas(_t(spark, base_dir).telemetry_samples)
+
+
+def latest_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.latest_sample(_t(spark, base_dir).telemetry_samples)
+
+
+def trailing_hour_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.trailing_hour_series(_t(spark, base_dir).telemetry_samples)
+
+
+def sample_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.sample_coverage(_t(spark, base_dir).telemetry_samples)
+
+
+def hourly_stability(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.hourly_stability(_t(spark, base_dir).telemetry_samples)
+
+
+def network_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.network_diagnostics(_t(spark, base_dir).telemetry_samples)
+
+
+def network_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.network_kpis(_t(spark, base_dir).telemetry_samples)
