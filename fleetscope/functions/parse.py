@@ -27,7 +27,7 @@ def file_day(path: Column | str) -> Column:
     """The ``dd_MM_yyyy`` landing day written in a raw file name, as a date."""
     c = F.col(path) if isinstance(path, str) else path
     raw = F.regexp_extract(c, FILE_DAY_PATTERN, 1)
-    return F.try_to_date(F.nullif(raw, F.lit("")), F.lit("dd_MM_yyyy"))
+    return F.try_to_date(F.nullif(raw, F.lit("")), "dd_MM_yyyy")
 
 
 def boot_key(boot_time: Column | str) -> Column:

@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.operators import alerts, availability, dimensions, gaps, network, periods, zones
+from fleetscope.operators import (
+    alerts, availability, dimensions, gaps, ingest, network, periods, processes, zones,
+)
 from fleetscope.sources.catalog import Tables
 
 # Reporting moments of the standard daily reports.
@@ -187,3 +189,47 @@ def network_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def network_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return network.network_kpis(_t(spark, base_dir).telemetry_samples)
+
+
+# --- ingest -----------------------------------------------------------------------------------
+
+def normalize_telemetry_daily(spark: SparkSession, base_dir: str, days: list[dt.date] | None = None) -> DataFrame:
+    return ingest.normalize_telemetry(_t(spark, base_dir).telemetry_samples, days).drop("file_day")
+
+
+def normalize_processes_daily(spark: SparkSession, base_dir: str, days: list[dt.date] | None = None) -> DataFrame:
+    return ingest.normalize_processes(_t(spark, base_dir).process_samples, days).drop("file_day")
+
+
+def quarantine_bad_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.quarantine(_t(spark, base_dir).telemetry_samples).drop("file_day")
+
+
+def minute_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return ingest.minute_bucket(t.telemetry_samples, t.process_samples)
+
+
+def dedupe_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.dedupe_samples(_t(spark, base_dir).telemetry_samples)
+
+
+def late_sample_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.late_sample_audit(_t(spark, base_dir).telemetry_samples)
+
+
+# --- processes --------------------------------------------------------------------------------
+
+def top_processes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return processes.top_processes(_t(spark, base_dir).process_samples).select(
+        "mac", "ip", "ts", "rank", "pid", "process_name", "memory_mb")
+
+
+def telemetry_process_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return processes.telemetry_process_join(t.telemetry_samples, t.process_samples)
+
+
+def report_top_processes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return processes.top_processes_by_display(t.telemetry_samples, t.process_samples, t.display_registry)
