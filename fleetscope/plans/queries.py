@@ -13,13 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import (
-    alerts, availability, dimensions, gaps, ingest, network, periods, processes, zones,
+    alerts, availability, dimensions, gaps, ingest, network, periods, processes, tickets, zones,
 )
+from fleetscope.sources import tickets as ticket_source
 from fleetscope.sources.catalog import Tables
 
 # Reporting moments of the standard daily reports.
 REPORT_DAY = dt.date(2026, 1, 10)
 CONTRACT_MOMENT = dt.datetime(2026, 1, 10, 12, 0, 0)
+TICKET_MOMENT = dt.datetime(2026, 1, 24, 0, 0, 0)
 
 
 def _t(spark: SparkSession, base_dir: str) -> Tables:
@@ -233,3 +235,34 @@ def telemetry_process_join(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_top_processes(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return processes.top_processes_by_display(t.telemetry_samples, t.process_samples, t.display_registry)
+
+
+# --- tickets ----------------------------------------------------------------------------------
+
+def _tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ticket_source.ticket_ingest(_t(spark, base_dir).ticket_exports)
+
+
+def ticket_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _tickets(spark, base_dir)
+
+
+def ticket_flow(spark: SparkSession, base_dir: str, now: dt.datetime = TICKET_MOMENT) -> DataFrame:
+    return tickets.ticket_flow(_tickets(spark, base_dir), now)
+
+
+def ticket_mttr(spark: SparkSession, base_dir: str, now: dt.datetime = TICKET_MOMENT) -> DataFrame:
+    return tickets.ticket_mttr(_tickets(spark, base_dir), now)
+
+
+def ticket_sla_compliance(spark: SparkSession, base_dir: str, now: dt.datetime = TICKET_MOMENT,
+                          sla_minutes: float = 45) -> DataFrame:
+    return tickets.ticket_sla_compliance(_tickets(spark, base_dir), now, sla_minutes)
+
+
+def ticket_zone_ranking(spark: SparkSession, base_dir: str, now: dt.datetime = TICKET_MOMENT) -> DataFrame:
+    return tickets.ticket_zone_ranking(_tickets(spark, base_dir), now)
+
+
+def ticket_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tickets.ticket_backlog(_t(spark, base_dir).ticket_exports)
