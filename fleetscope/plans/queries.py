@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import (
-    alerts, availability, dimensions, gaps, ingest, network, periods, processes, tickets, zones,
+    alerts, availability, dimensions, gaps, ingest, network, offline, periods, processes, scoring, tickets, zones,
 )
 from fleetscope.sources import tickets as ticket_source
 from fleetscope.sources.catalog import Tables
@@ -266,3 +266,51 @@ def ticket_zone_ranking(spark: SparkSession, base_dir: str, now: dt.datetime = T
 
 def ticket_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     return tickets.ticket_backlog(_t(spark, base_dir).ticket_exports)
+
+
+# --- offline snapshots ------------------------------------------------------------------------
+
+def offline_displays(spark: SparkSession, base_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    t = _t(spark, base_dir)
+    return offline.offline_displays(t.telemetry_samples, t.display_registry, day)
+
+
+def newly_offline(spark: SparkSession, base_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    t = _t(spark, base_dir)
+    return offline.newly_offline(t.telemetry_samples, t.display_registry, day)
+
+
+def offline_day_over_day(spark: SparkSession, base_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    t = _t(spark, base_dir)
+    return offline.offline_day_over_day(t.telemetry_samples, t.display_registry, day)
+
+
+def incidents_day_over_day(spark: SparkSession, base_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    t = _t(spark, base_dir)
+    return offline.incidents_day_over_day(t.telemetry_samples, t.display_registry, day)
+
+
+# --- scores -----------------------------------------------------------------------------------
+
+def _facts(spark: SparkSession, base_dir: str, ticket_now: dt.datetime, contract_now: dt.datetime) -> DataFrame:
+    t = _t(spark, base_dir)
+    return scoring.company_period_facts(t.telemetry_samples, ticket_source.ticket_ingest(t.ticket_exports),
+                                        t.service_contracts, ticket_now, contract_now)
+
+
+def health_score(spark: SparkSession, base_dir: str, now: dt.datetime = TICKET_MOMENT) -> DataFrame:
+    return scoring.health_score(_facts(spark, base_dir, now, CONTRACT_MOMENT))
+
+
+def sla_breach_forecast(spark: SparkSession, base_dir: str, now: dt.datetime = CONTRACT_MOMENT) -> DataFrame:
+    return scoring.sla_breach_forecast(_facts(spark, base_dir, TICKET_MOMENT, now))
+
+
+def operational_risk(spark: SparkSession, base_dir: str, ticket_now: dt.datetime = TICKET_MOMENT,
+                     contract_now: dt.datetime = CONTRACT_MOMENT) -> DataFrame:
+    return scoring.operational_risk(_facts(spark, base_dir, ticket_now, contract_now))
+
+
+def kpi_labels(spark: SparkSession, base_dir: str, ticket_now: dt.datetime = TICKET_MOMENT,
+               contract_now: dt.datetime = CONTRACT_MOMENT) -> DataFrame:
+    return scoring.kpi_labels(_facts(spark, base_dir, ticket_now, contract_now))
