@@ -59,8 +59,9 @@ def calendar_availability(downtime: Column, displays: Column, days: Column | int
     """``max(0, (1 - downtime / (displays * days * 1440)) * 100)``, exact-binary 2 dp; 100 when empty."""
     d = F.lit(days) if isinstance(days, int) else days
     capacity = displays * d * F.lit(MINUTES_PER_DAY)
-    value = F.greatest(F.lit(0.0), (F.lit(1.0) - F.try_divide(downtime.cast("double"), capacity.cast("double"))) * 100.0)
-    return F.coalesce(round_binary_exact(value, 2), F.lit(100.0))
+    value = F.greatest(F.lit(0.0), (F.lit(1.0) - downtime.cast("double") / capacity.cast("double")) * 100.0)
+    # greatest() skips nulls, so the empty case is decided before dividing.
+    return F.when(F.coalesce(capacity, F.lit(0)) == 0, F.lit(100.0)).otherwise(round_binary_exact(value, 2))
 
 
 def period_split(telemetry: DataFrame) -> DataFrame:

@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import (
-    alerts, availability, dimensions, gaps, ingest, network, offline, periods, processes, scoring, tickets, zones,
+    alerts, availability, dimensions, gaps, ingest, network, offline, periods, processes, scoring, sketches, tickets,
+    zones,
 )
+from fleetscope.plans import history
 from fleetscope.sources import tickets as ticket_source
 from fleetscope.sources.catalog import Tables
 
@@ -314,3 +316,23 @@ def operational_risk(spark: SparkSession, base_dir: str, ticket_now: dt.datetime
 def kpi_labels(spark: SparkSession, base_dir: str, ticket_now: dt.datetime = TICKET_MOMENT,
                contract_now: dt.datetime = CONTRACT_MOMENT) -> DataFrame:
     return scoring.kpi_labels(_facts(spark, base_dir, ticket_now, contract_now))
+
+
+# --- history and sketches ---------------------------------------------------------------------
+
+def daily_snapshot_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.retained_company_days(_t(spark, base_dir).telemetry_samples)
+
+
+def zone_uptime_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return zones.zone_uptime_history(zones.zone_day_status(t.telemetry_samples),
+                                     dimensions.zone_names(t.zone_catalog, t.telemetry_samples))
+
+
+def latency_quantiles_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.latency_quantiles_hourly(_t(spark, base_dir).telemetry_samples)
+
+
+def active_displays_daily_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.active_displays_daily_approx(_t(spark, base_dir).telemetry_samples)
