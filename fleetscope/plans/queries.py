@@ -16,7 +16,7 @@ from fleetscope.operators import (
     alerts, availability, dimensions, gaps, ingest, network, offline, periods, processes, scoring, sketches, tickets,
     zones,
 )
-from fleetscope.plans import history
+from fleetscope.plans import history, reports
 from fleetscope.sources import tickets as ticket_source
 from fleetscope.sources.catalog import Tables
 
@@ -234,7 +234,7 @@ def telemetry_process_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return processes.telemetry_process_join(t.telemetry_samples, t.process_samples)
 
 
-def report_top_processes(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_processes_by_display(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return processes.top_processes_by_display(t.telemetry_samples, t.process_samples, t.display_registry)
 
@@ -336,3 +336,37 @@ def latency_quantiles_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def active_displays_daily_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.active_displays_daily_approx(_t(spark, base_dir).telemetry_samples)
+
+
+# --- reports ----------------------------------------------------------------------------------
+
+def report_top_processes_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.report_top_processes(_t(spark, base_dir))
+
+
+def report_hardware(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.report_hardware(_t(spark, base_dir))
+
+
+def report_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.report_network(_t(spark, base_dir))
+
+
+def report_zones(spark: SparkSession, base_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    return reports.report_zones(_t(spark, base_dir), day, CONTRACT_MOMENT)
+
+
+def report_incidents(spark: SparkSession, base_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    return reports.report_incidents(_t(spark, base_dir), day)
+
+
+def report_operations(spark: SparkSession, base_dir: str, now: dt.datetime = TICKET_MOMENT) -> DataFrame:
+    return reports.report_operations(_t(spark, base_dir), now, CONTRACT_MOMENT)
+
+
+def report_fortnight(spark: SparkSession, base_dir: str, now: dt.datetime = TICKET_MOMENT) -> DataFrame:
+    return reports.report_fortnight(_t(spark, base_dir), now)
+
+
+def report_period(spark: SparkSession, base_dir: str, days: int = 7, now: dt.datetime = TICKET_MOMENT) -> DataFrame:
+    return reports.report_period(_t(spark, base_dir), days, now)

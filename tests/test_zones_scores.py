@@ -21,3 +21,14 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, name, sql):
     base = f"{data_root}/{folder}"
     assert_same(getattr(queries, name)(spark, base), sql, base)
+
+
+DAY_CASES = CASES[:3]
+
+
+@pytest.mark.parametrize("name,sql", DAY_CASES, ids=[c[0] for c in DAY_CASES])
+def test_day_queries_on_a_day_with_samples(spark, data_root, name, sql):
+    base = f"{data_root}/sf0.1"
+    df = getattr(queries, name)(spark, base)
+    assert df.count() > 0
+    assert_same(df, sql, base)
