@@ -13,9 +13,17 @@ FILE_DAY_PATTERN = r"_(\d{2}_\d{2}_\d{4})_"
 
 
 def parse_day_first(text: Column | str) -> Column:
-    """Timestamp of a ``dd-MM-yyyy HH:mm[:ss]`` text; null when empty or in any other format."""
+    """Timestamp of a ``dd-MM-yyyy HH:mm[:ss]`` text; null when empty or in any other format.
+
+    The pattern is chosen by the text's length, so each line is parsed once; a failed parse is an
+    exception inside the parser and costs far more than the length test."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in DAY_FIRST_FORMATS])
+    n = F.length(c)
+    out = None
+    for fmt in DAY_FIRST_FORMATS:
+        attempt = F.try_to_timestamp(c, F.lit(fmt))
+        out = F.when(n == len(fmt), attempt) if out is None else out.when(n == len(fmt), attempt)
+    return out
 
 
 def minute_of(text: Column | str) -> Column:
