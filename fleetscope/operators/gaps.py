@@ -72,17 +72,16 @@ def gap_samples(telemetry: DataFrame, carry: Sequence[str] = (), alerts: bool =
     s = s.where(~F.coalesce((F.col("prev_arquivo") == F.col("arquivo"))
                             & (F.col("prev_linha") == F.col("linha")), F.lit(False)))
     gap = _minutes_between(F.col("prev_ts"), F.col("ts"))
-    s = (s.withColumn("day", F.to_date("ts"))
-          .withColumn("gap_minutes", gap)
-          .withColumn("downtime", F.when(gap > GAP_THRESHOLD_MINUTES, gap - CADENCE_MINUTES).otherwise(F.lit(0)).cast("long"))
-          .withColumn("is_outage", F.col("downtime") > 0)
-          .withColumn("_same_day", F.to_date("prev_ts") == F.col("day"))
-          .withColumn("day_gap", F.when(F.col("_same_day"), gap)))
+    day = F.to_date("ts")
+    same_day = F.to_date("prev_ts") == day
+    downtime = F.when(gap > GAP_THRESHOLD_MINUTES, gap - CADENCE_MINUTES).otherwise(F.lit(0)).cast("long")
+    cols = {"day": day, "gap_minutes": gap, "downtime": downtime, "is_outage": downtime > 0,
+            "day_gap": F.when(same_day, gap)}
     if alerts:
         for m in ALERT_METRICS:
-            prev_over = F.when(F.col("_same_day"), F.col(f"prev_{m}_over"))
-            s = s.withColumn(f"{m}_start", F.col(f"{m}_over") & ~F.coalesce(prev_over, F.lit(False)))
-    return s.drop("_bucket", "_same_day", "prev_arquivo", "prev_linha")
+            prev_over = F.when(same_day, F.col(f"prev_{m}_over"))
+            cols[f"{m}_start"] = F.col(f"{m}_over") & ~F.coalesce(prev_over, F.lit(False))
+    return s.withColumns(cols).drop("_bucket", "prev_arquivo", "prev_linha")
 
 
 def downtime_gaps(telemetry: DataFrame) -> DataFrame:

@@ -64,10 +64,8 @@ def network_samples(telemetry: DataFrame, where: Column | None = None) -> DataFr
         return F.when(F.col("rebooted"), F.lit(0)).when(d.isNull(), F.lit(None)).otherwise(F.greatest(F.lit(0), d)).cast("long")
 
     return (s.withColumn("rebooted", rebooted)
-             .withColumn("download_rate", rate("download"))
-             .withColumn("upload_rate", rate("upload"))
-             .withColumn("dropin_delta", delta("dropin"))
-             .withColumn("errin_delta", delta("errin"))
+             .withColumns({"download_rate": rate("download"), "upload_rate": rate("upload"),
+                           "dropin_delta": delta("dropin"), "errin_delta": delta("errin")})
              .drop("_bucket"))
 
 

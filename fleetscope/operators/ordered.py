@@ -37,9 +37,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
     w = Window.partitionBy(*keys, bucket).orderBy(*order_cols)
-    out = df.withColumn("_pos", F.row_number().over(w))
-    for v in list(values) + list(local_only):
-        out = out.withColumn(prefix + v, F.lag(v).over(w))
+    lags = {prefix + v: F.lag(v).over(w) for v in list(values) + list(local_only)}
+    out = df.withColumns({"_pos": F.row_number().over(w), **lags})
     if not values:
         return out.drop("_pos")
 
@@ -51,6 +50,6 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
                         F.lag("_last").over(Window.partitionBy(*keys).orderBy(bucket)).alias("_carry"))
     out = out.join(carry, [*keys, bucket], "left")
     first = F.col("_pos") == 1
-    for v in values:
-        out = out.withColumn(prefix + v, F.when(first, F.col("_carry")[v]).otherwise(F.col(prefix + v)))
+    out = out.withColumns({prefix + v: F.when(first, F.col("_carry")[v]).otherwise(F.col(prefix + v))
+                           for v in values})
     return out.drop("_pos", "_carry")

@@ -40,8 +40,7 @@ def tag_periods(samples: DataFrame, anchor: DataFrame, days: Sequence[int] = PER
     return (samples.join(anchor, "company_id")
                    .withColumn("_tag", F.explode(tags))
                    .where(F.col("_tag.side").isNotNull())
-                   .withColumn("days", F.col("_tag.days"))
-                   .withColumn("side", F.col("_tag.side"))
+                   .withColumns({"days": F.col("_tag.days"), "side": F.col("_tag.side")})
                    .drop("_tag"))
 
 

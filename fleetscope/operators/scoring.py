@@ -91,15 +91,15 @@ def company_period_facts(telemetry: DataFrame, tickets: DataFrame, contracts: Da
     facts = (totals.join(fleet, "company_id").join(target, "company_id", "left")
              .join(window_mttr(tickets, ticket_now), "days", "left"))
     capacity = (F.col("fleet_displays") * F.col("days") * F.lit(MINUTES_PER_DAY)).cast("double")
-    return (facts
-            .withColumn("availability", calendar_availability(F.col("downtime"), F.col("displays"), F.col("days")))
-            .withColumn("availability_previous",
-                        calendar_availability(F.col("downtime_previous"), F.col("displays_previous"), F.col("days")))
-            .withColumn("share", F.col("downtime") / capacity)
-            .withColumn("share_previous", F.col("downtime_previous") / capacity)
-            .withColumn("target", F.coalesce(F.col("target"), F.lit(95.0)))
-            .withColumn("mttr", F.coalesce("mttr", F.lit(0.0)))
-            .withColumn("mttr_previous", F.coalesce("mttr_previous", F.lit(0.0))))
+    return facts.withColumns({
+        "availability": calendar_availability(F.col("downtime"), F.col("displays"), F.col("days")),
+        "availability_previous": calendar_availability(F.col("downtime_previous"), F.col("displays_previous"),
+                                                       F.col("days")),
+        "share": F.col("downtime") / capacity,
+        "share_previous": F.col("downtime_previous") / capacity,
+        "target": F.coalesce(F.col("target"), F.lit(95.0)),
+        "mttr": F.coalesce("mttr", F.lit(0.0)),
+        "mttr_previous": F.coalesce("mttr_previous", F.lit(0.0))})
 
 
 def health_score(facts: DataFrame) -> DataFrame:
@@ -118,8 +118,8 @@ def with_breach(facts: DataFrame) -> DataFrame:
     burn = F.col("downtime") / F.col("days")
     dtb = (F.when(burn == 0, F.lit(None)).when(F.col("downtime") >= budget, F.lit(0))
            .otherwise(F.floor((budget - F.col("downtime")) / burn))).cast("long")
-    return (facts.withColumn("days_to_breach", dtb)
-            .withColumn("margin", round_binary_exact(F.col("availability") - F.col("target"), 2)))
+    return facts.withColumns({"days_to_breach": dtb,
+                              "margin": round_binary_exact(F.col("availability") - F.col("target"), 2)})
 
 
 def sla_breach_forecast(facts: DataFrame) -> DataFrame:

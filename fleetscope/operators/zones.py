@@ -108,7 +108,7 @@ def zone_period_metrics(telemetry: DataFrame) -> DataFrame:
          .where(F.col("displays") > 0))
     a = calendar_availability(F.col("downtime"), F.col("displays"), F.col("days"))
     ap = calendar_availability(F.col("downtime_previous"), F.col("displays"), F.col("days"))
-    return (z.withColumn("availability", a).withColumn("availability_previous", ap)
+    return (z.withColumns({"availability": a, "availability_previous": ap})
             .withColumn("delta", round_binary_exact(F.col("availability") - F.col("availability_previous"), 2))
             .select("company_id", "zone_id", F.col("days").cast("int").alias("days"), "downtime",
                     "downtime_previous", "displays", "displays_with_outage", "outages", "availability",
@@ -131,9 +131,9 @@ def zone_fortnight_comparison(telemetry: DataFrame) -> DataFrame:
          .agg((F.count("*") * F.lit(FORTNIGHT_MINUTES)).cast("long").alias("capacity"),
               F.sum("down").cast("long").alias("down"), F.sum("down_prev").cast("long").alias("down_previous"),
               F.sum("outages").cast("long").alias("outages")))
-    z = (z.withColumn("down_difference", F.col("down") - F.col("down_previous"))
-          .withColumn("availability", _fortnight_availability(F.col("down"), F.col("capacity")))
-          .withColumn("availability_previous", _fortnight_availability(F.col("down_previous"), F.col("capacity")))
+    z = (z.withColumns({"down_difference": F.col("down") - F.col("down_previous"),
+                        "availability": _fortnight_availability(F.col("down"), F.col("capacity")),
+                        "availability_previous": _fortnight_availability(F.col("down_previous"), F.col("capacity"))})
           .withColumn("delta", round_binary_exact(F.col("availability") - F.col("availability_previous"), 2))
           .withColumn("points", round_binary_exact(F.col("delta") * 100.0, 0).cast("long")))
     return z.select("company_id", "zone_id", "capacity", "down", "down_previous", "down_difference",
