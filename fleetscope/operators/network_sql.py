@@ -106,3 +106,14 @@ SELECT display_id, ts, arquivo, linha, cpu_pct, ram_pct, disk_pct, latency_ms, t
 FROM lines WHERE ts IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY display_id ORDER BY ts DESC, arquivo DESC, linha DESC) = 1
 """
+
+_SPEED = """CASE WHEN {r} * 1048576 >= 1073741824 THEN printf('%.2f', {r} * 1048576 / 1073741824) || ' GB/s'
+     WHEN {r} * 1048576 >= 1048576 THEN printf('%.2f', {r} * 1048576 / 1048576) || ' MB/s'
+     WHEN {r} * 1048576 >= 1024 THEN printf('%.1f', {r} * 1048576 / 1024) || ' KB/s'
+     ELSE printf('%.0f', {r} * 1048576) || ' B/s' END"""
+
+NETWORK_KPIS_SQL = _with(f"""
+SELECT display_id, ts, download_rate, upload_rate, {_SPEED.format(r="download_rate")} AS download_text,
+       {_SPEED.format(r="upload_rate")} AS upload_text, latencia AS latency_ms
+FROM valid_rates QUALIFY row_number() OVER (PARTITION BY display_id ORDER BY ts DESC) = 1
+""")

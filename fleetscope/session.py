@@ -13,6 +13,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every Column function costs several JVM round trips per call;
+    # plans are built from hundreds of calls, so it is left off outside debugging sessions.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -13,6 +13,7 @@ CASES = [
     ("trailing_hour_series", network_sql.TRAILING_HOUR_SERIES_SQL),
     ("network_diagnostics", network_sql.NETWORK_DIAGNOSTICS_SQL),
     ("latest_sample", network_sql.LATEST_SAMPLE_SQL),
+    ("network_kpis", network_sql.NETWORK_KPIS_SQL),
 ]
 
 
