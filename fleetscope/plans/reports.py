@@ -86,13 +86,21 @@ def report_top_processes(t: Tables) -> DataFrame:
 # --- hardware (per display, its latest day) ------------------------------------------------------
 
 def report_hardware(t: Tables) -> DataFrame:
+    """Per display, its latest day: cards from the latest line, CPU and RAM charts and the history with
+    one point per minute, and the day's process list."""
     tel = t.telemetry_samples
     s = (tel.select("arquivo", "linha", F.col("id_display").alias("display_id"), minute_of("data_hora").alias("ts"),
                     "cpu_percentual", "ram_percentual", "disco_percentual", "temperatura_atual", "temperatura_alta",
                     "temperatura_critica", "ram_total", "ram_disponivel", "processador_nome")
          .where(F.col("ts").isNotNull()))
     last_day = s.groupBy("display_id").agg(F.to_date(F.max("ts")).alias("day"))
-    day_rows = s.join(last_day, "display_id").where(F.to_date("ts") == F.col("day")).dropDuplicates(["arquivo", "linha"])
+    day_lines = s.join(last_day, "display_id").where(F.to_date("ts") == F.col("day"))
+    # Charts and history hold one point per minute (the minute's first line), so a document is bounded
+    # by the 1440 minutes of a day however often an agent reports.
+    per_minute = (day_lines.groupBy("display_id", "day", "ts")
+                  .agg(F.min_by(F.struct(*[c for c in day_lines.columns if c not in ("display_id", "day", "ts")]),
+                                F.struct("arquivo", "linha")).alias("m")))
+    day_rows = per_minute.select("display_id", "day", "ts", "m.*")
 
     def point(c: str) -> Column:
         return F.struct(F.col("ts"), F.date_format("ts", "HH:mm").alias("hora"), F.col(c).alias("valor"))
@@ -104,9 +112,11 @@ def report_hardware(t: Tables) -> DataFrame:
                     round_half_even((F.col("ram_total") - F.col("ram_disponivel")) / F.lit(1024.0 ** 3), 2).alias("ramUsadaGb"))
     last = F.max_by(F.struct("cpu_percentual", "ram_percentual", "disco_percentual", "temperatura_atual",
                              "processador_nome", "ts"), F.struct("ts", "arquivo", "linha"))
+    cards = day_lines.groupBy("display_id", "day").agg(last.alias("l"))
     hw = (day_rows.groupBy("display_id", "day")
-          .agg(last.alias("l"), sorted_list(point("cpu_percentual"), "ts").alias("cpu"),
-               sorted_list(point("ram_percentual"), "ts").alias("ram"), sorted_list(hist, "ts").alias("hist")))
+          .agg(sorted_list(point("cpu_percentual"), "ts").alias("cpu"),
+               sorted_list(point("ram_percentual"), "ts").alias("ram"), sorted_list(hist, "ts").alias("hist"))
+          .join(cards, ["display_id", "day"]))
     procs = processes.process_lines(t.process_samples).select(
         F.col("id_display").alias("display_id"), F.to_date("ts").alias("day"), "pid",
         F.col("nome").alias("nome"), round_half_even(F.col("memoria") / F.lit(1024.0 ** 2), 2).alias("memoriaMB"),
@@ -210,6 +220,10 @@ def report_zones(t: Tables, day: dt.date, contract_now: dt.datetime) -> DataFram
 # --- incidents (per company, one day of hourly snapshots) ------------------------------------------
 
 def report_incidents(t: Tables, day: dt.date) -> DataFrame:
+    """Hourly offline snapshots of ``day`` per company: registered and offline counts, the offline MACs,
+    the change against yesterday's last snapshot, new incidents and the day-over-day incident totals.
+    Written with ``write_documents(..., keys=["company_id", "day"])`` next to earlier days, the company
+    folder grows by a day per run and a rerun replaces that day only."""
     tel, reg = t.telemetry_samples, t.display_registry
     snaps = offline.snapshots(tel, reg, [day])
     per_snap = (snaps.groupBy("company_id", "snapshot")
@@ -228,11 +242,9 @@ def report_incidents(t: Tables, day: dt.date) -> DataFrame:
         F.struct(F.col("incidents_yesterday").alias("incidentesOntem"), F.col("incidents_today").alias("incidentesHoje"),
                  F.col("difference").alias("diferenca")).alias("comparacaoDiaAnterior"),
         F.coalesce(F.col("novos"), F.lit(0)).alias("novosOffline"))
-    entries = sorted_list(F.struct(F.col("snapshot"), label.alias("k"), value.alias("v")), "snapshot")
-    doc = rows.groupBy("company_id").agg(
-        F.map_from_entries(F.transform(entries, lambda e: F.struct(e["k"], e["v"]))).alias("horarios"))
-    return doc.select("company_id", F.lit(day).alias("day"),
-                      F.create_map(F.lit(day.strftime("%d_%m_%Y")), F.col("horarios")).alias("document"))
+    # One document per (company, day, snapshot): a day's documents are the 24 lines of its folder, so
+    # no single value holds a whole day of a large fleet's offline lists.
+    return rows.select("company_id", F.lit(day).alias("day"), label.alias("snapshot"), value.alias("document"))
 
 
 # --- operations (per company, three periods) -------------------------------------------------------

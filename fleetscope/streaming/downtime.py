@@ -1,16 +1,17 @@
 """Running downtime and outage totals per display as telemetry lines stream in.
 
 Lines may arrive up to one day after their minute, so a late line can split a silence that looked like
-an outage.  Per (company, zone, display) the state keeps the lines newer than the watermark in order
-("pending") and folds older ones into final totals; every update emits final totals plus the totals of
-the pending lines chained from the last final sample.  Once the input is drained the emitted row is the
-batch answer over all lines.
+an outage.  Copies of a line are dropped first by Spark's keyed de-duplication within the watermark,
+whose state is spread over all tasks by line identity.  Per (company, zone, display) the state then
+keeps, for minutes newer than the watermark, only the number of lines in each minute ("pending"), so it
+is bounded by the minutes of the lateness window, not by how often an agent reports.  Older minutes are
+folded into final totals; every update emits the final totals plus the totals of the pending minutes
+chained from the last final minute.  Once the input is drained the emitted row is the batch answer.
 """
 
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,14 +23,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from fleetscope.operators.gaps import CADENCE_MINUTES, GAP_THRESHOLD_MINUTES
 from fleetscope.streaming.state import epoch_ms, stream_lines
 
-OUTPUT_SCHEMA = ("company_id long, zone_id long, display_id long, samples long, downtime long, outages long")
+OUTPUT_SCHEMA = "company_id long, zone_id long, display_id long, samples long, downtime long, outages long"
 STATE_SCHEMA = ("last_ts long, samples long, downtime long, outages long, "
-                "p_ts array<long>, p_arquivo array<string>, p_linha array<long>")
+                "p_ts array<long>, p_lines array<long>")
 DAY_MS = 86_400_000
 
 
 def _chain(prev_ts_ms, ts_ms: np.ndarray) -> tuple[int, int]:
-    """Downtime and outages of sorted sample minutes (epoch ms), continuing from ``prev_ts_ms``."""
+    """Downtime and outages of sorted distinct sample minutes (epoch ms), continuing from ``prev_ts_ms``."""
     if len(ts_ms) == 0:
         return 0, 0
     seq = ts_ms if prev_ts_ms is None else np.concatenate([[prev_ts_ms], ts_ms])
@@ -40,39 +41,37 @@ def _chain(prev_ts_ms, ts_ms: np.ndarray) -> tuple[int, int]:
 
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
-        last_ts, samples, downtime, outages, p_ts, p_arq, p_lin = state.get
-        pending = pd.DataFrame({"ts": list(p_ts), "arquivo": list(p_arq), "linha": list(p_lin)})
+        last_ts, samples, downtime, outages, p_ts, p_lines = state.get
+        pending = pd.Series(list(p_lines), index=list(p_ts), dtype="int64")
     else:
         last_ts, samples, downtime, outages = None, 0, 0, 0
-        pending = pd.DataFrame({"ts": [], "arquivo": [], "linha": []})
-    if state.hasTimedOut:
-        new = []
-    else:
-        new = [b[["arquivo", "linha"]].assign(ts=epoch_ms(b["ts"])) for b in batches]
-    pending = pd.concat([pending, *new], ignore_index=True) if new else pending
-    pending = (pending.astype({"ts": "int64", "linha": "int64"})
-               .drop_duplicates(["arquivo", "linha"]).sort_values(["ts", "arquivo", "linha"]))
+        pending = pd.Series([], dtype="int64")
+    if not state.hasTimedOut:
+        for b in batches:
+            counts = epoch_ms(b["ts"]).value_counts()
+            pending = pending.add(counts, fill_value=0).astype("int64")
+    pending = pending.sort_index()
     watermark = state.getCurrentWatermarkMs()
-    done = pending[pending["ts"].to_numpy() < watermark]
+    done = pending[pending.index.to_numpy() < watermark]
     if len(done):
-        d, o = _chain(last_ts, done["ts"].to_numpy())
-        samples, downtime, outages = samples + len(done), downtime + d, outages + o
-        last_ts = int(done["ts"].iloc[-1])
-        pending = pending[pending["ts"].to_numpy() >= watermark]
-    d, o = _chain(last_ts, pending["ts"].to_numpy())
+        d, o = _chain(last_ts, done.index.to_numpy())
+        samples, downtime, outages = samples + int(done.sum()), downtime + d, outages + o
+        last_ts = int(done.index[-1])
+        pending = pending[pending.index.to_numpy() >= watermark]
+    d, o = _chain(last_ts, pending.index.to_numpy())
     company_id, zone_id, display_id = key
     yield pd.DataFrame({"company_id": [company_id], "zone_id": [zone_id], "display_id": [display_id],
-                        "samples": [samples + len(pending)], "downtime": [downtime + d], "outages": [outages + o]})
-    state.update((last_ts, samples, downtime, outages, pending["ts"].tolist(), pending["arquivo"].tolist(),
-                  pending["linha"].tolist()))
+                        "samples": [samples + int(pending.sum())], "downtime": [downtime + d],
+                        "outages": [outages + o]})
+    state.update((last_ts, samples, downtime, outages, [int(x) for x in pending.index], [int(x) for x in pending]))
     if len(pending):
-        state.setTimeoutTimestamp(int(pending["ts"].max()) + DAY_MS + 1)
+        state.setTimeoutTimestamp(int(pending.index.max()) + DAY_MS + 1)
 
 
 def downtime_totals(raw_stream: DataFrame) -> DataFrame:
     """Streaming (company_id, zone_id, display_id, samples, downtime, outages), emitted on update."""
-    lines = stream_lines(raw_stream)
-    return (lines.select("company_id", "zone_id", "display_id", "ts", "arquivo", "linha")
+    lines = stream_lines(raw_stream).dropDuplicatesWithinWatermark(["arquivo", "linha"])
+    return (lines.select("company_id", "zone_id", "display_id", "ts")
             .groupBy("company_id", "zone_id", "display_id")
             .applyInPandasWithState(_update, OUTPUT_SCHEMA, STATE_SCHEMA, "update",
                                     GroupStateTimeout.EventTimeTimeout))
