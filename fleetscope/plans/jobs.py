@@ -8,7 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetscope.operators import dimensions, ingest
-from fleetscope.sources.sinks import write_partitioned
+from fleetscope.plans import reports
+from fleetscope.sources.catalog import Tables
+from fleetscope.sources.sinks import write_documents, write_partitioned
+from fleetscope.sources.tickets import ticket_ingest
 
 
 def trusted_daily(telemetry: DataFrame, processes: DataFrame, out_dir: str,
@@ -25,3 +28,13 @@ def owner_resolution(telemetry: DataFrame, registry: DataFrame, out_dir: str) ->
     matched, rejects = dimensions.resolve_display_owner(telemetry, registry)
     matched.write.mode("overwrite").parquet(f"{out_dir}/owned_lines")
     rejects.write.mode("overwrite").parquet(f"{out_dir}/unregistered_lines")
+
+
+def ticket_table(exports: DataFrame, out_dir: str) -> None:
+    """The flat ticket table: one current row per issue key."""
+    ticket_ingest(exports).write.mode("overwrite").parquet(f"{out_dir}/tickets")
+
+
+def top_process_documents(tables: Tables, out_dir: str) -> None:
+    """Top-process records as JSON lines under one folder per company and day."""
+    write_documents(reports.report_top_processes(tables), f"{out_dir}/client/top_processes", ["company_id", "day"])

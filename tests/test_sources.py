@@ -64,3 +64,18 @@ def test_trusted_rerun_replaces_only_its_partitions(spark, data_root, tmp_path):
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
     one = read_trusted(spark, f"{out}/trusted/telemetry", days=[day]).count()
     assert one == sum(r["count"] for r in before if r.file_day == day)
+
+
+def test_ticket_and_owner_tables_round_trip(spark, sf_dir, tmp_path):
+    from fleetscope.plans import queries
+    t = Tables(spark, sf_dir)
+    out = str(tmp_path / "lake")
+    jobs.ticket_table(t.ticket_exports, out)
+    jobs.owner_resolution(t.telemetry_samples, t.display_registry, out)
+    assert spark.read.parquet(f"{out}/tickets").count() == queries.ticket_ingest(spark, sf_dir).count()
+    owned = spark.read.parquet(f"{out}/owned_lines").count()
+    rejected = spark.read.parquet(f"{out}/unregistered_lines").count()
+    lines = t.telemetry_samples.select("arquivo", "linha").distinct().count()
+    assert owned + rejected == lines
+    jobs.top_process_documents(t, out)
+    assert spark.read.text(f"{out}/client/top_processes").count() == queries.report_top_processes_documents(spark, sf_dir).count()
