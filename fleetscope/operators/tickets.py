@@ -29,73 +29,79 @@ def _in_window(c: Column, now: dt.datetime, days: int) -> Column:
     return (c >= F.lit(now - dt.timedelta(days=days))) & (c <= F.lit(now))
 
 
-def windowed(tickets: DataFrame, now: dt.datetime, days: Sequence[int] = WINDOW_DAYS,
-             all_time: bool = False) -> DataFrame:
-    """Tickets resolved in each window, one row per (ticket, days); ``days = 0`` holds every ticket."""
-    tags = [F.when(_in_window(F.col("resolved"), now, d), F.lit(d)) for d in days]
+def _windows(now: dt.datetime, days: Sequence[int], all_time: bool) -> list[tuple[int, Column]]:
+    """(days, condition on ``resolved``) for each window, and ``(0, true)`` for all time."""
+    out = [(d, _in_window(F.col("resolved"), now, d)) for d in days]
     if all_time:
-        tags.append(F.lit(ALL_TIME))
-    return (with_repair(tickets).withColumn("days", F.explode(F.array(*tags)))
-            .where(F.col("days").isNotNull()))
+        out.append((ALL_TIME, F.lit(True)))
+    return out
 
 
-def _all_rows(tickets: DataFrame, days: Sequence[int]) -> DataFrame:
-    spark = tickets.sparkSession
-    return spark.createDataFrame([(int(d),) for d in days], "days int")
+def _rows(wide: DataFrame, days: Sequence[int], fields: dict[str, str]) -> DataFrame:
+    """One row per window from a one-row table with a ``<field>_<days>`` column per window."""
+    rows = F.array(*[F.struct(F.lit(d).alias("days"), *[F.col(f"{c}_{d}").alias(c) for c in fields])
+                     for d in days])
+    return (wide.select(F.explode(rows).alias("r"))
+            .select(F.col("r.days").cast("int").alias("days"),
+                    *[F.col(f"r.{c}").cast(t).alias(c) for c, t in fields.items()]))
 
 
 def ticket_flow(tickets: DataFrame, now: dt.datetime, days: Sequence[int] = WINDOW_DAYS) -> DataFrame:
     """Per window: tickets created in it (opened) and tickets resolved in it (closed)."""
     aggs = []
     for d in days:
-        aggs += [F.count_if(_in_window(F.col("created"), now, d)).alias(f"o{d}"),
-                 F.count_if(_in_window(F.col("resolved"), now, d)).alias(f"c{d}")]
-    wide = tickets.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(d).alias("days"), F.col(f"o{d}").alias("opened"), F.col(f"c{d}").alias("closed"))
-                     for d in days])
-    return wide.select(F.explode(rows).alias("r")).select(F.col("r.days").cast("int").alias("days"), "r.opened", "r.closed")
+        aggs += [F.count_if(_in_window(F.col("created"), now, d)).alias(f"opened_{d}"),
+                 F.count_if(_in_window(F.col("resolved"), now, d)).alias(f"closed_{d}")]
+    return _rows(tickets.agg(*aggs), days, {"opened": "long", "closed": "long"})
 
 
 def ticket_mttr(tickets: DataFrame, now: dt.datetime, days: Sequence[int] = WINDOW_DAYS) -> DataFrame:
     """Mean, min and max repair time of tickets resolved in each window (half-even, 1 dp) and over all
-    tickets (``days = 0``, exact binary, 2 dp); zeros when no ticket qualifies."""
-    w = windowed(tickets, now, days, all_time=True).where(F.col("repair").isNotNull())
-    stats = w.groupBy("days").agg(F.count("*").alias("resolved_count"), F.avg("repair").alias("mean"),
-                                  F.min("repair").alias("lo"), F.max("repair").alias("hi"))
-    all_days = _all_rows(tickets, list(days) + [ALL_TIME])
-    out = all_days.join(stats, "days", "left")
+    tickets (``days = 0``, exact binary, 2 dp); zeros when no ticket qualifies.  One global aggregate."""
+    t = with_repair(tickets).where(F.col("repair").isNotNull())
+    aggs = []
+    for d, cond in _windows(now, days, all_time=True):
+        r = F.when(cond, F.col("repair"))
 
-    def rnd(c: str) -> Column:
-        v = F.when(F.col("days") == ALL_TIME, round_binary_exact(F.col(c), 2)).otherwise(round_half_even(F.col(c), 1))
-        return F.coalesce(v, F.lit(0.0))
+        def rnd(c: Column, d: int = d) -> Column:
+            v = round_binary_exact(c, 2) if d == ALL_TIME else round_half_even(c, 1)
+            return F.coalesce(v, F.lit(0.0))
 
-    return out.select(F.col("days").cast("int").alias("days"),
-                      F.coalesce("resolved_count", F.lit(0)).cast("long").alias("resolved_count"),
-                      rnd("mean").alias("mttr_mean"), rnd("lo").alias("mttr_min"), rnd("hi").alias("mttr_max"))
+        aggs += [F.count(r).alias(f"resolved_count_{d}"), rnd(F.avg(r)).alias(f"mttr_mean_{d}"),
+                 rnd(F.min(r)).alias(f"mttr_min_{d}"), rnd(F.max(r)).alias(f"mttr_max_{d}")]
+    return _rows(t.agg(*aggs), list(days) + [ALL_TIME],
+                 {"resolved_count": "long", "mttr_mean": "double", "mttr_min": "double", "mttr_max": "double"})
 
 
 def ticket_sla_compliance(tickets: DataFrame, now: dt.datetime, sla_minutes: float = 45,
                           days: Sequence[int] = WINDOW_DAYS) -> DataFrame:
-    w = windowed(tickets, now, days).where(F.col("repair").isNotNull())
-    stats = w.groupBy("days").agg(F.count("*").alias("n"), F.count_if(F.col("repair") <= F.lit(float(sla_minutes))).alias("ok"))
-    out = _all_rows(tickets, days).join(stats, "days", "left")
-    return out.select(F.col("days").cast("int").alias("days"),
-                      F.coalesce(round_binary_exact(F.col("ok") / F.col("n") * 100.0, 1), F.lit(0.0)).alias("compliance"))
+    """Share of tickets resolved in each window whose repair met the SLA (exact binary, 1 dp; 0 when none)."""
+    t = with_repair(tickets).where(F.col("repair").isNotNull())
+    ok = F.col("repair") <= F.lit(float(sla_minutes))
+    aggs = [F.coalesce(round_binary_exact(F.count_if(cond & ok) / F.count_if(cond) * 100.0, 1), F.lit(0.0))
+            .alias(f"compliance_{d}") for d, cond in _windows(now, days, all_time=False)]
+    return _rows(t.agg(*aggs), days, {"compliance": "double"})
 
 
 def ticket_zone_ranking(tickets: DataFrame, now: dt.datetime, days: Sequence[int] = WINDOW_DAYS) -> DataFrame:
     """Zones with the lowest and highest mean repair time (half-even, 1 dp) per window and over all
     time; ties go to the lowest zone id; nulls when no ticket has a zone."""
-    w = windowed(tickets, now, days, all_time=True).where(F.col("repair").isNotNull() & F.col("zone_id").isNotNull())
-    per_zone = (w.groupBy("days", "zone_id").agg(F.avg("repair").alias("m"))
-                .withColumn("m", round_half_even(F.col("m"), 1)))
-    best = per_zone.groupBy("days").agg(
-        F.min_by(F.struct("zone_id", "m"), F.struct("m", "zone_id")).alias("b"),
-        F.max_by(F.struct("zone_id", "m"), F.struct(F.col("m"), -F.col("zone_id"))).alias("w"))
-    out = _all_rows(tickets, list(days) + [ALL_TIME]).join(best, "days", "left")
-    return out.select(F.col("days").cast("int").alias("days"), F.col("b.zone_id").alias("best_zone_id"),
-                      F.col("b.m").alias("best_mttr"), F.col("w.zone_id").alias("worst_zone_id"),
-                      F.col("w.m").alias("worst_mttr"))
+    t = with_repair(tickets).where(F.col("repair").isNotNull() & F.col("zone_id").isNotNull())
+    wins = _windows(now, days, all_time=True)
+    per_zone = t.groupBy("zone_id").agg(*[round_half_even(F.avg(F.when(c, F.col("repair"))), 1).alias(f"m_{d}")
+                                          for d, c in wins])
+    aggs = []
+    for d, _ in wins:
+        m = F.col(f"m_{d}")
+        zone = F.when(m.isNotNull(), F.struct(F.col("zone_id"), m.alias("m")))
+        aggs += [F.min_by(zone, F.when(m.isNotNull(), F.struct(m, F.col("zone_id")))).alias(f"b_{d}"),
+                 F.max_by(zone, F.when(m.isNotNull(), F.struct(m, -F.col("zone_id")))).alias(f"w_{d}")]
+    wide = per_zone.agg(*aggs)
+    wide = wide.select(*[c for d, _ in wins for c in (
+        F.col(f"b_{d}.zone_id").alias(f"best_zone_id_{d}"), F.col(f"b_{d}.m").alias(f"best_mttr_{d}"),
+        F.col(f"w_{d}.zone_id").alias(f"worst_zone_id_{d}"), F.col(f"w_{d}.m").alias(f"worst_mttr_{d}"))])
+    return _rows(wide, [d for d, _ in wins], {"best_zone_id": "long", "best_mttr": "double",
+                                               "worst_zone_id": "long", "worst_mttr": "double"})
 
 
 def ticket_backlog(exports: DataFrame) -> DataFrame:
