@@ -48,12 +48,6 @@ def tagged_gap_samples(telemetry: DataFrame, days: Sequence[int] = PERIOD_DAYS)
     return tag_periods(gap_samples(telemetry), company_anchor(telemetry), days)
 
 
-def company_periods(telemetry: DataFrame, days: Sequence[int] = PERIOD_DAYS) -> DataFrame:
-    """Every (company_id, days) pair, so that empty periods still get a row."""
-    return (company_anchor(telemetry)
-            .select("company_id", "anchor", F.explode(F.array(*[F.lit(d) for d in days])).alias("days")))
-
-
 def calendar_availability(downtime: Column, displays: Column, days: Column | int) -> Column:
     """``max(0, (1 - downtime / (displays * days * 1440)) * 100)``, exact-binary 2 dp; 100 when empty."""
     d = F.lit(days) if isinstance(days, int) else days
@@ -69,10 +63,15 @@ def period_split(telemetry: DataFrame) -> DataFrame:
                     "ts", "downtime", "side"))
 
 
+def _zero(c: str) -> Column:
+    return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+
+
 def period_totals(telemetry: DataFrame) -> DataFrame:
-    """Per (company_id, days): current and previous downtime, rows and outages, current displays.
+    """Per (company_id, days): current and previous downtime, rows and outages, and displays per side.
 
-    Every company with samples gets all three periods."""
+    Every company with samples gets all three periods without a join: its latest sample is the anchor
+    itself, so it is current in every period."""
     tagged = tagged_gap_samples(telemetry)
     cur = F.col("side") == "current"
     prev = F.col("side") == "previous"
@@ -88,14 +87,9 @@ def period_totals(telemetry: DataFrame) -> DataFrame:
                    F.sum("out_cur").alias("outages"), F.sum("out_prev").alias("outages_previous"),
                    F.count_if(F.col("rows_cur") > 0).alias("displays"),
                    F.count_if(F.col("rows_prev") > 0).alias("displays_previous")))
-    return (company_periods(telemetry).join(totals, ["company_id", "days"], "left")
-            .select("company_id", F.col("days").cast("int").alias("days"), "anchor",
-                    *[_zero(c) for c in ["downtime", "downtime_previous", "rows", "rows_previous", "outages",
-                                        "outages_previous", "displays", "displays_previous"]]))
-
-
-def _zero(c: str) -> Column:
-    return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    return totals.select("company_id", F.col("days").cast("int").alias("days"),
+                         *[_zero(c) for c in ["downtime", "downtime_previous", "rows", "rows_previous", "outages",
+                                              "outages_previous", "displays", "displays_previous"]])
 
 
 def availability_calendar(telemetry: DataFrame) -> DataFrame:
