@@ -23,9 +23,12 @@ def write_partitioned(df: DataFrame, path: str, partitions: Sequence[str] = ("co
     single task."""
     spread = (F.pmod(F.xxhash64("arquivo", "linha"), F.lit(files_per_partition)) if "arquivo" in df.columns
               else F.lit(0))
-    (df.repartition(*[F.col(c) for c in partitions], spread)
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partitions).format(fmt).save(path))
+    writer = (df.repartition(*[F.col(c) for c in partitions], spread)
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy(*partitions).format(fmt))
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    writer.save(path)
 
 
 def write_documents(df: DataFrame, path: str, keys: Sequence[str], document: str = "document") -> None:
