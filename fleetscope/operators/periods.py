@@ -24,10 +24,12 @@ def days_before(ts: Column | str, days: int) -> Column:
     return c - F.expr(f"INTERVAL {int(days)} DAYS")
 
 
-def company_anchor(telemetry: DataFrame) -> DataFrame:
+def company_anchor(telemetry: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     """(company_id, anchor): each company's latest sample minute.  One row per company, read with a
-    partial aggregation, so joining it back is a broadcast when the planner finds it small."""
-    return series_samples(telemetry).groupBy("company_id").agg(F.max("ts").alias("anchor"))
+    partial aggregation, so joining it back is a broadcast when the planner finds it small.  With
+    ``samples`` (gap samples computed once) it is read from them instead of the raw lines."""
+    base = samples if samples is not None else series_samples(telemetry)
+    return base.groupBy("company_id").agg(F.max("ts").alias("anchor"))
 
 
 def tag_periods(samples: DataFrame, anchor: DataFrame, days: Sequence[int] = PERIOD_DAYS) -> DataFrame:
@@ -44,8 +46,10 @@ def tag_periods(samples: DataFrame, anchor: DataFrame, days: Sequence[int] = PER
                    .drop("_tag"))
 
 
-def tagged_gap_samples(telemetry: DataFrame, days: Sequence[int] = PERIOD_DAYS) -> DataFrame:
-    return tag_periods(gap_samples(telemetry), company_anchor(telemetry), days)
+def tagged_gap_samples(telemetry: DataFrame, days: Sequence[int] = PERIOD_DAYS,
+                       samples: DataFrame | None = None) -> DataFrame:
+    s = samples if samples is not None else gap_samples(telemetry)
+    return tag_periods(s, company_anchor(telemetry, samples), days)
 
 
 def calendar_availability(downtime: Column, displays: Column, days: Column | int) -> Column:
@@ -67,12 +71,12 @@ def _zero(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
 
 
-def period_totals(telemetry: DataFrame) -> DataFrame:
+def period_totals(telemetry: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     """Per (company_id, days): current and previous downtime, rows and outages, and displays per side.
 
     Every company with samples gets all three periods without a join: its latest sample is the anchor
     itself, so it is current in every period."""
-    tagged = tagged_gap_samples(telemetry)
+    tagged = tagged_gap_samples(telemetry, samples=samples)
     cur = F.col("side") == "current"
     prev = F.col("side") == "previous"
     per_display = (tagged.groupBy("company_id", "days", "display_id")

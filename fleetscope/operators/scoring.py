@@ -83,10 +83,12 @@ def window_mttr(tickets: DataFrame, now: dt.datetime, days: Sequence[int] = PERI
 
 
 def company_period_facts(telemetry: DataFrame, tickets: DataFrame, contracts: DataFrame,
-                         ticket_now: dt.datetime, contract_now: dt.datetime) -> DataFrame:
-    """One row per (company_id, days) with everything the scores read."""
-    totals = period_totals(telemetry)
-    fleet = company_display_counts(telemetry)
+                         ticket_now: dt.datetime, contract_now: dt.datetime,
+                         samples: DataFrame | None = None) -> DataFrame:
+    """One row per (company_id, days) with everything the scores read; ``samples`` are gap samples
+    computed once by the caller, when several results share them."""
+    totals = period_totals(telemetry, samples)
+    fleet = company_display_counts(telemetry, samples)
     target = active_contract(contracts, telemetry, contract_now).select("company_id", "target")
     facts = (totals.join(fleet, "company_id").join(target, "company_id", "left")
              .join(window_mttr(tickets, ticket_now), "days", "left"))

@@ -92,8 +92,9 @@ def zone_outage_trend(telemetry: DataFrame) -> DataFrame:
             .groupBy("company_id", "zone_id", "day").agg(F.count("*").alias("outages")))
 
 
-def zone_period_metrics(telemetry: DataFrame) -> DataFrame:
-    tagged = tag_periods(gap_samples(telemetry), company_anchor(telemetry))
+def zone_period_metrics(telemetry: DataFrame, samples: DataFrame | None = None) -> DataFrame:
+    s = samples if samples is not None else gap_samples(telemetry)
+    tagged = tag_periods(s, company_anchor(telemetry, samples))
     cur = F.col("side") == "current"
     per_display = (tagged.groupBy("company_id", "zone_id", "days", "display_id")
                    .agg(F.sum(F.when(cur, F.col("downtime")).otherwise(0)).alias("down"),
@@ -150,9 +151,10 @@ def zone_fortnight_forecast(comparison: DataFrame) -> DataFrame:
                     .cast("long").alias("forecast_downtime")))
 
 
-def company_display_counts(telemetry: DataFrame) -> DataFrame:
+def company_display_counts(telemetry: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     """(company_id, fleet_displays): distinct displays a company ever reported, over all data."""
-    return (series_samples(telemetry).select("company_id", "display_id").distinct()
+    base = samples if samples is not None else series_samples(telemetry)
+    return (base.select("company_id", "display_id").distinct()
             .groupBy("company_id").agg(F.count("*").alias("fleet_displays")))
 
 

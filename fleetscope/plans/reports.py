@@ -19,6 +19,7 @@ from fleetscope.functions.rounding import round_binary_exact, round_half_even
 from fleetscope.operators import availability, dimensions, network, offline, processes, scoring, tickets, zones
 from fleetscope.operators.gaps import gap_samples
 from fleetscope.operators.periods import company_anchor, row_uptime, tag_periods
+from fleetscope.plans.materialize import shared
 from fleetscope.sources.catalog import Tables
 from fleetscope.sources.tickets import ticket_ingest
 
@@ -249,10 +250,10 @@ def report_incidents(t: Tables, day: dt.date) -> DataFrame:
 
 # --- operations (per company, three periods) -------------------------------------------------------
 
-def _period_daily_series(tel: DataFrame) -> DataFrame:
-    """Per (company, days): the current period's availability per date (A1 with one day), ascending,
-    and its clamped projection."""
-    tagged = tag_periods(gap_samples(tel), company_anchor(tel)).where(F.col("side") == "current")
+def _period_daily_series(tel: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per (company, days): the current period's calendar availability per date (one day at a time),
+    ascending, and its clamped projection."""
+    tagged = tag_periods(samples, company_anchor(tel, samples)).where(F.col("side") == "current")
     per_day = (tagged.groupBy("company_id", "days", "day", "display_id").agg(F.sum("downtime").alias("d"))
                .groupBy("company_id", "days", "day").agg(F.sum("d").alias("down"), F.count("*").alias("n")))
     from fleetscope.operators.periods import calendar_availability
@@ -275,19 +276,21 @@ def _ticket_windows(tk: DataFrame, now: dt.datetime, sla: float) -> DataFrame:
 def report_operations(t: Tables, ticket_now: dt.datetime, contract_now: dt.datetime,
                       sla_minutes: float = 45) -> DataFrame:
     tel = t.telemetry_samples
+    samples = shared(gap_samples(tel))
     tk = ticket_ingest(t.ticket_exports)
-    facts = scoring.with_breach(scoring.company_period_facts(tel, tk, t.service_contracts, ticket_now, contract_now))
+    facts = scoring.with_breach(scoring.company_period_facts(tel, tk, t.service_contracts, ticket_now, contract_now,
+                                                             samples))
     health = scoring.health_score(facts)
     risk = scoring.operational_risk(facts)
     labels = scoring.kpi_labels(facts)
-    zone_rows = zones.zone_period_metrics(tel).withColumn(
+    zone_rows = zones.zone_period_metrics(tel, samples).withColumn(
         "z", F.struct(F.col("zone_id").alias("idZona"), "downtime", "availability", "availability_previous",
                       "delta", "trend", "displays", "displays_with_outage", "outages",
                       zones.recurrence_risk(F.col("outages")).alias("risco")))
     zone_lists = zone_rows.groupBy("company_id", "days").agg(sorted_list(F.col("z"), "idZona").alias("zonas"))
     f = (facts.where(F.col("rows") > 0)
          .join(health, ["company_id", "days"]).join(risk.withColumnRenamed("score", "risk_score"), ["company_id", "days"])
-         .join(labels, ["company_id", "days"]).join(_period_daily_series(tel), ["company_id", "days"], "left")
+         .join(labels, ["company_id", "days"]).join(_period_daily_series(tel, samples), ["company_id", "days"], "left")
          .join(zone_lists, ["company_id", "days"], "left").join(_ticket_windows(tk, ticket_now, sla_minutes), "days", "left"))
     diff = F.col("downtime") - F.col("downtime_previous")
     period = F.struct(
