@@ -27,6 +27,8 @@ TICKET_MOMENT = dt.datetime(2026, 1, 24, 0, 0, 0)
 
 
 def _t(spark: SparkSession, base_dir: str) -> Tables:
+    # Sample times are zone-less wall-clock times; the session zone must not shift them.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return Tables(spark, base_dir)
 
 
