@@ -1,6 +1,5 @@
 """Band boundaries, rounding rules and small series built by hand."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 
