@@ -26,6 +26,17 @@ def parse_day_first(text: Column | str) -> Column:
     return out
 
 
+def written_on(text: Column | str, days) -> Column:
+    """True for texts that start with one of ``days`` written day first: every sample time on those
+    days does, so this exact pre-filter can be pushed to the file scan before any parsing."""
+    c = F.col(text) if isinstance(text, str) else text
+    out = None
+    for d in days:
+        cond = c.startswith(d.strftime("%d-%m-%Y"))
+        out = cond if out is None else out | cond
+    return out
+
+
 def minute_of(text: Column | str) -> Column:
     """The parsed sample time cut to its minute (seconds dropped, never rounded up)."""
     return F.date_trunc("minute", parse_day_first(text))

@@ -27,6 +27,13 @@ def _scaled(c: str, divisor: float, alias: str) -> Column:
 
 def for_file_days(raw: DataFrame, days: Sequence[dt.date] | None) -> DataFrame:
     """Lines whose file name carries one of ``days`` (all lines when None), with ``file_day``."""
+    if days is not None:
+        # A file of day F has "_dd_MM_yyyy_" of F in its name; the text test reaches the file scan.
+        names = None
+        for d in days:
+            cond = F.col("arquivo").contains(d.strftime("_%d_%m_%Y_"))
+            names = cond if names is None else names | cond
+        raw = raw.where(names)
     out = raw.withColumn("file_day", file_day("arquivo"))
     if days is not None:
         out = out.where(F.col("file_day").isin(list(days)))

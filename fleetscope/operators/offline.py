@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.parse import minute_of
+from fleetscope.functions.parse import minute_of, written_on
 
 SNAPSHOTS_PER_DAY = 24
 
@@ -24,7 +24,8 @@ def registered_macs(registry: DataFrame) -> DataFrame:
 
 
 def day_samples(telemetry: DataFrame, days: list[dt.date]) -> DataFrame:
-    s = telemetry.select("mac", minute_of("data_hora").alias("ts")).where(F.col("ts").isNotNull())
+    s = (telemetry.where(written_on("data_hora", days))
+         .select("mac", minute_of("data_hora").alias("ts")).where(F.col("ts").isNotNull()))
     return s.withColumn("day", F.to_date("ts")).where(F.col("day").isin(days))
 
 

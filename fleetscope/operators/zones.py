@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.functions.parse import written_on
 from fleetscope.functions.rounding import round_binary_exact
 from fleetscope.operators.availability import display_day_stats, mean_of_rounded
 from fleetscope.operators.dimensions import active_contract, zone_names
@@ -34,7 +35,8 @@ def _day_filter(day: dt.date | None) -> Column | None:
 def zone_day_status(telemetry: DataFrame, day: dt.date | None = None) -> DataFrame:
     """Per (company_id, zone_id, day): displays, mean display span availability (2 dp) and alert
     episodes.  With ``day`` only that date's samples are read, before any shuffle."""
-    samples = gap_samples(telemetry, alerts=True, where=_day_filter(day))
+    lines = telemetry if day is None else telemetry.where(written_on("data_hora", [day]))
+    samples = gap_samples(lines, alerts=True, where=_day_filter(day))
     per_display = display_day_stats(samples)
     return (per_display.groupBy("company_id", "zone_id", "day")
             .agg(F.count("*").alias("displays"), mean_of_rounded(F.col("availability")).alias("uptime"),
