@@ -165,3 +165,12 @@ def network_kpis(telemetry: DataFrame) -> DataFrame:
                        speed_text(F.col("download_rate")).alias("download_text"),
                        speed_text(F.col("upload_rate")).alias("upload_text"),
                        F.col("latencia").alias("latency_ms"))
+
+
+def display_reboots_daily(telemetry: DataFrame) -> DataFrame:
+    """Per display and date: network samples and reboots (boot-key changes after the display's first
+    sample, which is a reboot only by convention and is left out here)."""
+    s = network_samples(telemetry)
+    return (s.groupBy("display_id", F.to_date("ts").alias("day"))
+            .agg(F.count("*").alias("samples"),
+                 F.count_if(F.col("rebooted") & F.col("prev_ts").isNotNull()).alias("reboots")))

@@ -117,3 +117,9 @@ SELECT display_id, ts, download_rate, upload_rate, {_SPEED.format(r="download_ra
        {_SPEED.format(r="upload_rate")} AS upload_text, latencia AS latency_ms
 FROM valid_rates QUALIFY row_number() OVER (PARTITION BY display_id ORDER BY ts DESC) = 1
 """)
+
+DISPLAY_REBOOTS_DAILY_SQL = _with("""
+SELECT display_id, CAST(ts AS DATE) AS day, count(*) AS samples,
+       count(*) FILTER (WHERE rebooted AND prev_ts IS NOT NULL) AS reboots
+FROM rates GROUP BY ALL
+""")

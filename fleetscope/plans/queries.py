@@ -197,6 +197,10 @@ def network_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return network.network_kpis(_t(spark, base_dir).telemetry_samples)
 
 
+def display_reboots_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.display_reboots_daily(_t(spark, base_dir).telemetry_samples)
+
+
 # --- ingest -----------------------------------------------------------------------------------
 
 def normalize_telemetry_daily(spark: SparkSession, base_dir: str, days: list[dt.date] | None = None) -> DataFrame:

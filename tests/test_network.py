@@ -14,6 +14,7 @@ CASES = [
     ("network_diagnostics", network_sql.NETWORK_DIAGNOSTICS_SQL),
     ("latest_sample", network_sql.LATEST_SAMPLE_SQL),
     ("network_kpis", network_sql.NETWORK_KPIS_SQL),
+    ("display_reboots_daily", network_sql.DISPLAY_REBOOTS_DAILY_SQL),
 ]
 
 
