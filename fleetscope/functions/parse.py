@@ -12,16 +12,24 @@ DAY_FIRST_FORMATS = ("dd-MM-yyyy HH:mm:ss", "dd-MM-yyyy HH:mm")
 FILE_DAY_PATTERN = r"_(\d{2}_\d{2}_\d{4})_"
 
 
+def _parse_sql(name: str) -> str:
+    cases = " ".join(f"WHEN length(`{name}`) = {len(fmt)} THEN try_to_timestamp(`{name}`, '{fmt}')"
+                     for fmt in DAY_FIRST_FORMATS)
+    return f"CASE {cases} END"
+
+
 def parse_day_first(text: Column | str) -> Column:
     """Timestamp of a ``dd-MM-yyyy HH:mm[:ss]`` text; null when empty or in any other format.
 
     The pattern is chosen by the text's length, so each line is parsed once; a failed parse is an
     exception inside the parser and costs far more than the length test."""
-    c = F.col(text) if isinstance(text, str) else text
-    n = F.length(c)
+    if isinstance(text, str):
+        # The same logic as one SQL expression: a named column costs a single call from Python.
+        return F.expr(_parse_sql(text))
+    n = F.length(text)
     out = None
     for fmt in DAY_FIRST_FORMATS:
-        attempt = F.try_to_timestamp(c, F.lit(fmt))
+        attempt = F.try_to_timestamp(text, F.lit(fmt))
         out = F.when(n == len(fmt), attempt) if out is None else out.when(n == len(fmt), attempt)
     return out
 
@@ -39,6 +47,8 @@ def written_on(text: Column | str, days) -> Column:
 
 def minute_of(text: Column | str) -> Column:
     """The parsed sample time cut to its minute (seconds dropped, never rounded up)."""
+    if isinstance(text, str):
+        return F.expr(f"date_trunc('MINUTE', {_parse_sql(text)})")
     return F.date_trunc("minute", parse_day_first(text))
 
 
