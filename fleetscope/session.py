@@ -11,10 +11,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Shuffle partitions are coalesced to about 128 MB each, not kept for parallelism: partitions fit
-    # executor memory at any scale, and small inputs do not pay for hundreds of near-empty tasks.
+    # Adaptive execution merges small shuffle partitions up to about 128 MB and splits skewed ones.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every Column function costs several JVM round trips per call;
