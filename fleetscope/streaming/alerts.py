@@ -1,29 +1,33 @@
 """Alert episodes per display and date as telemetry lines stream in.
 
-A late line can split or join runs, so each (company, zone, display, date) keeps its lines in state until
-the watermark passes the end of that date plus the allowed lateness; every update re-counts the runs over
-the lines held, and the state is dropped once the date is final.
+A late line can split or join runs, so lines are kept in state until the watermark passes the end of
+their hour plus the allowed lateness.  State is keyed per (company, zone, display, date, hour), so a
+display that reports very often is spread over many keys.  Each update emits the hour's piece: the runs
+counted inside it and, per metric, whether its first and its last line are over the limit.  ``stitch``
+subtracts the runs that continue from one piece into the next non-empty hour of the same date, which
+gives exactly the batch counts once the input is drained.
 """
 
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetscope.functions.parse import nan_to_null
-from fleetscope.operators.gaps import ALERT_LIMITS, ALERT_METRICS
+from fleetscope.operators.gaps import ALERT_LIMITS, ALERT_METRICS, SERIES
+from fleetscope.operators.ordered import time_bucket
 from fleetscope.streaming.state import epoch_ms, stream_lines
 
-OUTPUT_SCHEMA = ("company_id long, zone_id long, display_id long, day date, "
-                 + ", ".join(f"{m} long" for m in ALERT_METRICS))
+BUCKET_SECONDS = 3600
+PIECE_SCHEMA = ("company_id long, zone_id long, display_id long, day date, bucket long, "
+                + ", ".join(f"{m} long, {m}_first boolean, {m}_last boolean" for m in ALERT_METRICS))
 STATE_SCHEMA = ("ts array<long>, arquivo array<string>, linha array<long>, "
                 + ", ".join(f"{m} array<boolean>" for m in ALERT_METRICS))
 DAY_MS = 86_400_000
@@ -37,39 +41,47 @@ def _runs(flags: np.ndarray) -> int:
 
 
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    cols = ["ts", "arquivo", "linha", *ALERT_METRICS]
-    held = pd.DataFrame({c: list(v) for c, v in zip(cols, state.get)}) if state.exists else pd.DataFrame(columns=cols)
-    company_id, zone_id, display_id, day = key
     if state.hasTimedOut:
         state.remove()
         return
+    cols = ["ts", "arquivo", "linha", *ALERT_METRICS]
+    held = pd.DataFrame({c: list(v) for c, v in zip(cols, state.get)}) if state.exists else pd.DataFrame(columns=cols)
     new = [b[["arquivo", "linha", *ALERT_METRICS]].assign(ts=epoch_ms(b["ts"])) for b in batches]
     rows = pd.concat([held, *new], ignore_index=True) if new else held
     rows = (rows.astype({"ts": "int64", "linha": "int64", **{m: "bool" for m in ALERT_METRICS}})
             .drop_duplicates(["arquivo", "linha"]).sort_values(["ts", "arquivo", "linha"]))
-    counts = {m: [_runs(rows[m].to_numpy())] for m in ALERT_METRICS}
-    yield pd.DataFrame({"company_id": [company_id], "zone_id": [zone_id], "display_id": [display_id],
-                        "day": [day], **counts})
+    company_id, zone_id, display_id, day, bucket = key
+    out = {"company_id": [company_id], "zone_id": [zone_id], "display_id": [display_id], "day": [day],
+           "bucket": [bucket]}
+    for m in ALERT_METRICS:
+        flags = rows[m].to_numpy()
+        out[m] = [_runs(flags)]
+        out[f"{m}_first"] = [bool(flags[0])]
+        out[f"{m}_last"] = [bool(flags[-1])]
+    yield pd.DataFrame(out)
     state.update(tuple(rows[c].tolist() for c in cols))
-    day_end_ms = int(pd.Timestamp(day).value // 1_000_000) + DAY_MS
-    state.setTimeoutTimestamp(day_end_ms + DAY_MS + 1)
+    state.setTimeoutTimestamp((int(bucket) + 1) * BUCKET_SECONDS * 1000 + DAY_MS + 1)
 
 
-def episode_counts(raw_stream: DataFrame) -> DataFrame:
-    """Streaming per (company, zone, display, day) episode counts of each alert metric."""
+def episode_pieces(raw_stream: DataFrame) -> DataFrame:
+    """Streaming per-(display series, date, hour) pieces of run counts and edge flags."""
     flags = [F.coalesce(nan_to_null(src) > F.lit(limit), F.lit(False)).alias(m)
              for m, (src, limit) in ALERT_LIMITS.items()]
     lines = stream_lines(raw_stream, *flags)
-    return (lines.withColumn("day", F.to_date("ts"))
-            .select("company_id", "zone_id", "display_id", "day", "ts", "arquivo", "linha", *ALERT_METRICS)
-            .groupBy("company_id", "zone_id", "display_id", "day")
-            .applyInPandasWithState(_update, OUTPUT_SCHEMA, STATE_SCHEMA, "update",
+    return (lines.select(*SERIES, F.to_date("ts").alias("day"), time_bucket("ts", BUCKET_SECONDS).alias("bucket"),
+                         "ts", "arquivo", "linha", *ALERT_METRICS)
+            .groupBy(*SERIES, "day", "bucket")
+            .applyInPandasWithState(_update, PIECE_SCHEMA, STATE_SCHEMA, "update",
                                     GroupStateTimeout.EventTimeTimeout))
 
 
-def zone_episodes(display_counts: DataFrame) -> DataFrame:
-    """Per (company, zone, day, metric) episodes summed over displays, with ``total``."""
-    z = display_counts.groupBy("company_id", "zone_id", "day").agg(*[F.sum(m).alias(m) for m in ALERT_METRICS])
+def stitch(pieces: DataFrame) -> DataFrame:
+    """Per (company, zone, day, metric) episodes from the latest piece of each hour, with ``total``."""
+    w = Window.partitionBy(*SERIES, "day").orderBy("bucket")
+    joined = {m: F.coalesce(F.lag(f"{m}_last").over(w) & F.col(f"{m}_first"), F.lit(False)) for m in ALERT_METRICS}
+    per_piece = pieces.select(*SERIES, "day", *[(F.col(m) - F.when(j, 1).otherwise(0)).alias(m)
+                                               for m, j in joined.items()])
+    z = per_piece.groupBy("company_id", "zone_id", "day").agg(*[F.sum(m).alias(m) for m in ALERT_METRICS])
     z = z.withColumn("total", sum((F.col(m) for m in ALERT_METRICS), F.lit(0)))
     pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("long").alias("episodes"))
                       for m in ALERT_METRICS + ["total"]])

@@ -1,12 +1,13 @@
 """Running downtime and outage totals per display as telemetry lines stream in.
 
 Lines may arrive up to one day after their minute, so a late line can split a silence that looked like
-an outage.  Copies of a line are dropped first by Spark's keyed de-duplication within the watermark,
-whose state is spread over all tasks by line identity.  Per (company, zone, display) the state then
-keeps, for minutes newer than the watermark, only the number of lines in each minute ("pending"), so it
-is bounded by the minutes of the lateness window, not by how often an agent reports.  Older minutes are
-folded into final totals; every update emits the final totals plus the totals of the pending minutes
-chained from the last final minute.  Once the input is drained the emitted row is the batch answer.
+an outage.  Copies of a line are dropped first by Spark's keyed de-duplication within the watermark.
+State is kept per (company, zone, display, hour): the number of lines in each minute of that hour, at
+most 60 entries however often an agent reports, and a display's hours are spread over tasks.  Each
+update emits the hour's piece: samples, the downtime and outages between its own minutes, and its first
+and last minute.  ``stitch`` adds the silences between consecutive pieces when the table is read, which
+gives exactly the batch totals once the input is drained.  An hour's state is dropped when the watermark
+passes its end.
 """
 
 from __future__ import annotations
@@ -17,66 +18,67 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fleetscope.operators.gaps import CADENCE_MINUTES, GAP_THRESHOLD_MINUTES
+from fleetscope.operators.gaps import CADENCE_MINUTES, GAP_THRESHOLD_MINUTES, SERIES
+from fleetscope.operators.ordered import time_bucket
 from fleetscope.streaming.state import epoch_ms, stream_lines
 
+BUCKET_SECONDS = 3600
+PIECE_SCHEMA = ("company_id long, zone_id long, display_id long, bucket long, samples long, downtime long, "
+                "outages long, first_ts long, last_ts long")
 OUTPUT_SCHEMA = "company_id long, zone_id long, display_id long, samples long, downtime long, outages long"
-STATE_SCHEMA = ("last_ts long, samples long, downtime long, outages long, "
-                "p_ts array<long>, p_lines array<long>")
+STATE_SCHEMA = "minutes array<long>, lines array<long>"
 DAY_MS = 86_400_000
 
 
-def _chain(prev_ts_ms, ts_ms: np.ndarray) -> tuple[int, int]:
-    """Downtime and outages of sorted distinct sample minutes (epoch ms), continuing from ``prev_ts_ms``."""
-    if len(ts_ms) == 0:
-        return 0, 0
-    seq = ts_ms if prev_ts_ms is None else np.concatenate([[prev_ts_ms], ts_ms])
-    gaps = np.diff(seq) // 60_000
-    lost = np.where(gaps > GAP_THRESHOLD_MINUTES, gaps - CADENCE_MINUTES, 0)
-    return int(lost.sum()), int((lost > 0).sum())
+def _lost(gaps_minutes: np.ndarray) -> np.ndarray:
+    return np.where(gaps_minutes > GAP_THRESHOLD_MINUTES, gaps_minutes - CADENCE_MINUTES, 0)
 
 
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        last_ts, samples, downtime, outages, p_ts, p_lines = state.get
-        pending = pd.Series(list(p_lines), index=list(p_ts), dtype="int64")
-    else:
-        last_ts, samples, downtime, outages = None, 0, 0, 0
-        pending = pd.Series([], dtype="int64")
-    if not state.hasTimedOut:
-        for b in batches:
-            counts = epoch_ms(b["ts"]).value_counts()
-            pending = pending.add(counts, fill_value=0).astype("int64")
-    pending = pending.sort_index()
-    watermark = state.getCurrentWatermarkMs()
-    done = pending[pending.index.to_numpy() < watermark]
-    if len(done):
-        d, o = _chain(last_ts, done.index.to_numpy())
-        samples, downtime, outages = samples + int(done.sum()), downtime + d, outages + o
-        last_ts = int(done.index[-1])
-        pending = pending[pending.index.to_numpy() >= watermark]
-    d, o = _chain(last_ts, pending.index.to_numpy())
-    company_id, zone_id, display_id = key
+    if state.hasTimedOut:
+        state.remove()
+        return
+    counts = pd.Series(list(state.get[1]), index=list(state.get[0]), dtype="int64") if state.exists \
+        else pd.Series([], dtype="int64")
+    for b in batches:
+        counts = counts.add(epoch_ms(b["ts"]).value_counts(), fill_value=0).astype("int64")
+    counts = counts.sort_index()
+    minutes = counts.index.to_numpy()
+    lost = _lost(np.diff(minutes) // 60_000)
+    company_id, zone_id, display_id, bucket = key
     yield pd.DataFrame({"company_id": [company_id], "zone_id": [zone_id], "display_id": [display_id],
-                        "samples": [samples + int(pending.sum())], "downtime": [downtime + d],
-                        "outages": [outages + o]})
-    state.update((last_ts, samples, downtime, outages, [int(x) for x in pending.index], [int(x) for x in pending]))
-    if len(pending):
-        state.setTimeoutTimestamp(int(pending.index.max()) + DAY_MS + 1)
+                        "bucket": [bucket], "samples": [int(counts.sum())], "downtime": [int(lost.sum())],
+                        "outages": [int((lost > 0).sum())], "first_ts": [int(minutes[0])],
+                        "last_ts": [int(minutes[-1])]})
+    state.update(([int(x) for x in minutes], [int(x) for x in counts]))
+    state.setTimeoutTimestamp((int(bucket) + 1) * BUCKET_SECONDS * 1000 + DAY_MS + 1)
 
 
-def downtime_totals(raw_stream: DataFrame) -> DataFrame:
-    """Streaming (company_id, zone_id, display_id, samples, downtime, outages), emitted on update."""
+def downtime_pieces(raw_stream: DataFrame) -> DataFrame:
+    """Streaming per-(display series, hour) pieces, emitted on update."""
     lines = stream_lines(raw_stream).dropDuplicatesWithinWatermark(["arquivo", "linha"])
-    return (lines.select("company_id", "zone_id", "display_id", "ts")
-            .groupBy("company_id", "zone_id", "display_id")
-            .applyInPandasWithState(_update, OUTPUT_SCHEMA, STATE_SCHEMA, "update",
+    return (lines.select(*SERIES, "ts", time_bucket("ts", BUCKET_SECONDS).alias("bucket"))
+            .groupBy(*SERIES, "bucket")
+            .applyInPandasWithState(_update, PIECE_SCHEMA, STATE_SCHEMA, "update",
                                     GroupStateTimeout.EventTimeTimeout))
 
 
+def stitch(pieces: DataFrame) -> DataFrame:
+    """Totals per series from the latest piece of each hour: the pieces' own figures plus the silence
+    between each piece and the previous non-empty hour of the same series."""
+    w = Window.partitionBy(*SERIES).orderBy("bucket")
+    gap = ((F.col("first_ts") - F.lag("last_ts").over(w)) / F.lit(60_000)).cast("long")
+    lost = F.when(gap > GAP_THRESHOLD_MINUTES, gap - CADENCE_MINUTES).otherwise(F.lit(0))
+    return (pieces.withColumn("_edge", lost)
+            .groupBy(*SERIES)
+            .agg(F.sum("samples").alias("samples"), (F.sum("downtime") + F.sum("_edge")).alias("downtime"),
+                 (F.sum("outages") + F.count_if(F.col("_edge") > 0)).alias("outages")))
+
+
 # Python workers run this module's state functions; shipping them by value means executors need only
 # pandas and numpy, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
