@@ -34,6 +34,8 @@ def top_processes(processes: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def telemetry_lines(telemetry: DataFrame, *cols: str) -> DataFrame:
+    """Distinct readable telemetry lines.  Copies collapse in a partial aggregation before any shuffle,
+    so a heavily copied line never moves as a whole to one task."""
     return (telemetry.select(*LINE, "mac", "ip", minute_of("data_hora").alias("ts"), *cols)
             .where(F.col("ts").isNotNull()).dropDuplicates(LINE))
 
