@@ -65,12 +65,10 @@ def gap_samples(telemetry: DataFrame, carry: Sequence[str] = (), alerts: bool =
     if where is not None:
         # Only safe for date-local results (span, alerts): a filtered-out sample can close no gap.
         base = base.where(where)
-    base = base.withColumn("_bucket", time_bucket("ts", bucket_seconds))
+    # Copies of a line collapse in a partial aggregation before any shuffle, on the narrow projection.
+    base = base.dropDuplicates(["arquivo", "linha"]).withColumn("_bucket", time_bucket("ts", bucket_seconds))
     values = ["ts"] + list(carry) + ([f"{m}_over" for m in ALERT_METRICS] if alerts else [])
-    s = with_previous(base, SERIES, SAMPLE_ORDER, values, "_bucket", local_only=["arquivo", "linha"])
-    # An identical second upload of a line sorts right after it in the same bucket.
-    s = s.where(~F.coalesce((F.col("prev_arquivo") == F.col("arquivo"))
-                            & (F.col("prev_linha") == F.col("linha")), F.lit(False)))
+    s = with_previous(base, SERIES, SAMPLE_ORDER, values, "_bucket")
     gap = _minutes_between(F.col("prev_ts"), F.col("ts"))
     day = F.to_date("ts")
     same_day = F.to_date("prev_ts") == day
@@ -81,7 +79,7 @@ def gap_samples(telemetry: DataFrame, carry: Sequence[str] = (), alerts: bool =
         for m in ALERT_METRICS:
             prev_over = F.when(same_day, F.col(f"prev_{m}_over"))
             cols[f"{m}_start"] = F.col(f"{m}_over") & ~F.coalesce(prev_over, F.lit(False))
-    return s.withColumns(cols).drop("_bucket", "prev_arquivo", "prev_linha")
+    return s.withColumns(cols).drop("_bucket")
 
 
 def downtime_gaps(telemetry: DataFrame) -> DataFrame:

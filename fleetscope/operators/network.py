@@ -10,7 +10,7 @@ and zero on rebooted samples.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.labels import speed_text
@@ -34,17 +34,20 @@ LOW_COVERAGE = "Crítico"
 
 def first_per_minute(telemetry: DataFrame, where: Column | None = None,
                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """The first readable line of each (display, minute); copies collapse into it."""
+    """The first readable line (by arquivo, linha) of each (display, minute); copies collapse into it.
+
+    A partial aggregation keyed by (display, minute): each task keeps one candidate per minute before
+    the shuffle, so neither copies nor a display that reports many times a minute move as a whole."""
     s = (telemetry.select("arquivo", "linha", F.col("id_display").alias("display_id"),
                           minute_of("data_hora").alias("ts"), *NETWORK_COLS)
          .where(F.col("ts").isNotNull() & F.col("display_id").isNotNull()))
     if where is not None:
         s = s.where(where)
-    s = s.withColumn("_bucket", time_bucket("ts", bucket_seconds))
-    w = Window.partitionBy("display_id", "_bucket").orderBy("ts", "arquivo", "linha")
-    return (s.withColumn("_prev_ts", F.lag("ts").over(w))
-             .where(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("ts")))
-             .drop("_prev_ts"))
+    vals = ["arquivo", "linha", *NETWORK_COLS]
+    first = (s.groupBy("display_id", "ts")
+             .agg(F.min_by(F.struct(*vals), F.struct("arquivo", "linha")).alias("_f"))
+             .select("display_id", "ts", "_f.*"))
+    return first.withColumn("_bucket", time_bucket("ts", bucket_seconds))
 
 
 def network_samples(telemetry: DataFrame, where: Column | None = None) -> DataFrame:

@@ -25,19 +25,16 @@ def time_bucket(ts: Column | str, seconds: int = DEFAULT_BUCKET_SECONDS) -> Colu
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
-                  bucket: str, prefix: str = "prev_",
-                  local_only: Sequence[str] = ()) -> DataFrame:
+                  bucket: str, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + v`` holding ``v`` of the preceding row of the same ``keys`` series in ``order``.
 
     ``bucket`` names a column that never decreases along ``order`` within a series (a time bucket of the
-    first order column).  ``keys`` must be non-null.  Columns in ``local_only`` are looked up within the
-    bucket only (null on a bucket's first row), which is enough for columns that can only repeat inside
-    one bucket, such as the identity of a copied line.
+    first order column).  ``keys`` must be non-null.
     """
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
     w = Window.partitionBy(*keys, bucket).orderBy(*order_cols)
-    lags = {prefix + v: F.lag(v).over(w) for v in list(values) + list(local_only)}
+    lags = {prefix + v: F.lag(v).over(w) for v in values}
     out = df.withColumns({"_pos": F.row_number().over(w), **lags})
     if not values:
         return out.drop("_pos")
