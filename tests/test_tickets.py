@@ -29,3 +29,13 @@ def test_zone_text_rules(spark):
     df = spark.createDataFrame([(t,) for t in texts], "d string")
     got = [r[0] for r in df.select(zone_of(F.col("d"))).collect()]
     assert got == [12, 7, 5, None, None, None, 4]
+
+
+def test_raw_json_exports_read_like_parquet(spark, sf_dir, tmp_path):
+    from fleetscope.sources.tickets import read_exports, ticket_ingest
+    from fleetscope.sources.catalog import Tables
+    path = str(tmp_path / "exports")
+    Tables(spark, sf_dir).ticket_exports.write.json(path)
+    got = sorted(map(tuple, ticket_ingest(read_exports(spark, path, fmt="json")).collect()))
+    want = sorted(map(tuple, queries.ticket_ingest(spark, sf_dir).collect()))
+    assert got == want
