@@ -45,6 +45,6 @@ def signed_percent(value_2dp: Column) -> Column:
     return F.concat(sign, value_2dp.cast("string"), F.lit("%"))
 
 
-def arrow(current: Column, reference: Column) -> Column:
-    """``▲`` when the figure is at or above the reference, ``▼`` below it."""
-    return F.when(current >= reference, F.lit("▲")).otherwise(F.lit("▼"))
+def arrow(current: Column, baseline: Column) -> Column:
+    """``▲`` when the figure is at or above the baseline, ``▼`` below it."""
+    return F.when(current >= baseline, F.lit("▲")).otherwise(F.lit("▼"))
