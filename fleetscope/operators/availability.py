@@ -9,9 +9,12 @@ the hour of its closing sample even when it reaches back into an earlier hour, s
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.functions.parse import written_on
 from fleetscope.functions.rounding import hundredths, round_half_even
 from fleetscope.operators.gaps import ALERT_METRICS, SERIES, gap_samples
 
@@ -48,8 +51,16 @@ def availability_span(telemetry: DataFrame) -> DataFrame:
     return display_day_stats(gap_samples(telemetry)).select(*SERIES, "day", "availability")
 
 
-def availability_hourly_display(telemetry: DataFrame) -> DataFrame:
-    s = gap_samples(telemetry).withColumn("hour", F.concat(F.date_format("ts", "HH"), F.lit("h")))
+def _one_day(telemetry: DataFrame, day: dt.date | None) -> tuple[DataFrame, Column | None]:
+    """Lines and sample filter for a single date: exact for date-local metrics, pushed to the scan."""
+    if day is None:
+        return telemetry, None
+    return telemetry.where(written_on("data_hora", [day])), F.to_date("ts") == F.lit(day)
+
+
+def availability_hourly_display(telemetry: DataFrame, day: dt.date | None = None) -> DataFrame:
+    lines, only_day = _one_day(telemetry, day)
+    s = gap_samples(lines, where=only_day).withColumn("hour", F.concat(F.date_format("ts", "HH"), F.lit("h")))
     hourly = (s.groupBy(*SERIES, "day", "hour")
               .agg(F.count("*").alias("n"), _span_minutes().alias("span"), _off(F.col("day_gap")).alias("off")))
     per_day = Window.partitionBy(*SERIES, "day")
@@ -64,8 +75,8 @@ def mean_of_rounded(values_2dp: Column) -> Column:
     return F.rint(F.sum(hundredths(values_2dp)) / F.count(values_2dp)) / F.lit(100.0)
 
 
-def availability_hourly_zone(telemetry: DataFrame) -> DataFrame:
-    return (availability_hourly_display(telemetry)
+def availability_hourly_zone(telemetry: DataFrame, day: dt.date | None = None) -> DataFrame:
+    return (availability_hourly_display(telemetry, day)
             .groupBy("company_id", "zone_id", "day", "hour")
             .agg(mean_of_rounded(F.col("availability")).alias("availability")))
 

@@ -195,7 +195,7 @@ def report_zones(t: Tables, day: dt.date, contract_now: dt.datetime) -> DataFram
     status = zones.zone_status(tel, t.service_contracts, t.zone_catalog, day)
     kpis = zones.company_kpis(status)
     extreme = zones.extreme_zones(status)
-    hourly = (availability.availability_hourly_zone(tel).where(F.col("day") == F.lit(day))
+    hourly = (availability.availability_hourly_zone(tel, day)
               .join(names, "zone_id", "left")
               .groupBy("company_id", "zone_name")
               .agg(F.map_from_entries(sorted_list(F.struct("hour", "availability"), "hour")).alias("h"))

@@ -33,6 +33,13 @@ def test_zone_report_matches_zone_status(spark, data_root, tmp_path):
             assert (z["uptime"], z["status"], z["alertas"], z["nome"]) == (s.uptime, s.status, s.alerts, s.zone_name)
         for days in d["historico7dias"].values():
             assert 1 <= len(days) <= 7
+    hourly = queries.availability_hourly_zone(spark, base).where(F.col("day") == F.lit(queries.REPORT_DAY))
+    names = {r.zone_id: r.zone_name for r in queries.zone_names(spark, base).collect()}
+    want = {}
+    for r in hourly.collect():
+        want.setdefault((r.company_id, names[r.zone_id]), {})[r.hour] = r.availability
+    got = {(d["idEmpresa"], z): h for d in docs for z, h in (d["historico24h"] or {}).items()}
+    assert got == want
 
 
 def test_fortnight_report_matches_comparison(spark, sf_dir, tmp_path):
