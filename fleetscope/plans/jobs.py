@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetscope.operators import dimensions, ingest
-from fleetscope.plans import reports
+from fleetscope.plans import history, reports
 from fleetscope.sources.catalog import Tables
 from fleetscope.sources.sinks import write_documents, write_partitioned
 from fleetscope.sources.tickets import ticket_ingest
@@ -38,3 +38,19 @@ def ticket_table(exports: DataFrame, out_dir: str) -> None:
 def top_process_documents(tables: Tables, out_dir: str) -> None:
     """Top-process records as JSON lines under one folder per company and day."""
     write_documents(reports.report_top_processes(tables), f"{out_dir}/client/top_processes", ["company_id", "day"])
+
+
+def run_day(tables: Tables, out_dir: str, state_dir: str, day: dt.date, ticket_now: dt.datetime,
+            contract_now: dt.datetime) -> None:
+    """The daily run for ``day``: trusted layer and quarantine for its files, the zone history step, and
+    the day's zone, incident, network and top-process documents.  Every write replaces only the day's
+    partitions or a new state version, so a rerun of the day changes nothing else."""
+    tel = tables.telemetry_samples
+    trusted_daily(tel, tables.process_samples, out_dir, days=[day])
+    history.run_zone_history_day(tables.spark, tel, tables.zone_catalog, state_dir, day)
+    client = f"{out_dir}/client"
+    write_documents(reports.report_zones(tables, day, contract_now), f"{client}/zones", ["company_id", "day"])
+    write_documents(reports.report_incidents(tables, day), f"{client}/incidents", ["company_id", "day", "snapshot"])
+    write_documents(reports.report_network(tables, day), f"{client}/network", ["company_id", "day", "display_id"])
+    tops = reports.report_top_processes(tables)
+    write_documents(tops.where(tops.day == day), f"{client}/top_processes", ["company_id", "day"])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.labels import hours_minutes, signed_hours_minutes, signed_percent
-from fleetscope.functions.parse import minute_of
+from fleetscope.functions.parse import minute_of, written_on
 from fleetscope.functions.rounding import round_binary_exact, round_half_even
 from fleetscope.operators import availability, dimensions, network, offline, processes, scoring, tickets, zones
 from fleetscope.operators.gaps import gap_samples
@@ -138,9 +138,16 @@ def report_hardware(t: Tables) -> DataFrame:
 
 # --- network (per company, day and display) -------------------------------------------------------
 
-def report_network(t: Tables) -> DataFrame:
+def report_network(t: Tables, day: dt.date | None = None) -> DataFrame:
+    """Per company, day and display: latest rates and their text, counters, diagnostics, the last hour's
+    series, coverage and hourly stability.  With ``day`` only that day's documents are built; the day
+    before is read too, so the day's first sample keeps its true predecessor."""
     tel = t.telemetry_samples
+    if day is not None:
+        tel = tel.where(written_on("data_hora", [day - dt.timedelta(days=1), day]))
     ns = network.network_samples(tel)
+    if day is not None:
+        ns = ns.where(F.to_date("ts") == F.lit(day))
     owner = (tel.select(F.col("id_display").alias("display_id"), F.col("id_empresa").alias("company_id"),
                         "mac", "ip", minute_of("data_hora").alias("ts"))
              .where(F.col("ts").isNotNull() & F.col("company_id").isNotNull())

@@ -115,3 +115,29 @@ def test_network_report_matches_kpis_on_latest_day(spark, sf_dir):
 def test_duration_labels(spark, minutes, text, signed):
     row = spark.range(1).select(hours_minutes(F.lit(minutes)).alias("a"), signed_hours_minutes(F.lit(minutes)).alias("b")).collect()[0]
     assert (row.a, row.b) == (text, signed)
+
+
+def test_network_report_for_one_day_equals_full_report(spark, sf_dir):
+    from fleetscope.plans import reports
+    from fleetscope.sources.catalog import Tables
+    t = Tables(spark, sf_dir)
+    full = reports.report_network(t)
+    day = sorted(r.day for r in full.select("day").distinct().collect())[-2]
+    one = reports.report_network(t, day)
+    cols = ["company_id", "day", "display_id", F.to_json("document").alias("j")]
+    assert sorted(map(tuple, one.select(*cols).collect())) == sorted(map(tuple, full.where(F.col("day") == day).select(*cols).collect()))
+
+
+def test_daily_run_writes_the_day_and_reruns_cleanly(spark, data_root, tmp_path):
+    import datetime as dt
+    from fleetscope.plans import jobs
+    from fleetscope.sources.catalog import Tables
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    day = dt.date(2026, 1, 16)
+    out, state = str(tmp_path / "lake"), str(tmp_path / "state")
+    for _ in range(2):
+        jobs.run_day(t, out, state, day, queries.TICKET_MOMENT, queries.CONTRACT_MOMENT)
+    for folder in ("trusted/telemetry", "client/zones", "client/incidents", "client/network", "client/top_processes"):
+        assert os.path.isdir(os.path.join(out, folder)), folder
+    zones_docs = spark.read.text(os.path.join(out, "client/zones")).count()
+    assert zones_docs == queries.report_zones(spark, os.path.join(data_root, "sf0.001"), day).count()
