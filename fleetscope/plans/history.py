@@ -2,18 +2,18 @@
 
 Each daily run upserts that date's entries and trims to the latest seven dates per key (the seven
 latest *entries*, which may span more than seven days).  State is never overwritten in place: every run
-writes a new version folder under the state directory and marks it complete, and a run reads the newest
-complete version.  A stopped run leaves no complete version behind, so a restart resumes from the last
-good state; running a date again replaces that date's entries and changes nothing else.
+writes a new version folder under the state directory and then lists it in a manifest table, and a run
+reads the newest listed version.  A stopped run lists nothing, so a restart resumes from the last good
+state; running a date again replaces that date's entries and changes nothing else.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,41 +22,35 @@ from fleetscope.operators.gaps import series_samples
 from fleetscope.operators.zones import company_kpis, extreme_zones, zone_day_status
 
 KEEP_ENTRIES = 7
-_VERSION = re.compile(r"^v(\d{8})$")
-_DONE = "_SUCCESS"
+_MANIFEST = "_versions"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
+def _latest_version(spark: SparkSession, state_dir: str) -> int:
+    """Newest committed version number, 0 when nothing was committed yet.
 
-
-def _versions(spark: SparkSession, state_dir: str) -> list[int]:
-    fs, root = _hadoop_fs(spark, state_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        m = _VERSION.match(st.getPath().getName())
-        if m and fs.exists(st.getPath().suffix("/" + _DONE)):
-            out.append(int(m.group(1)))
-    return sorted(out)
+    A version is committed by appending its number to a small manifest table after its data is fully
+    written, so a run that stops half-way leaves an unlisted folder that is never read."""
+    try:
+        row = spark.read.parquet(os.path.join(state_dir, _MANIFEST)).agg(F.max("version")).first()
+    except AnalysisException:
+        return 0
+    return int(row[0] or 0)
 
 
 def read_state(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
-    """The newest complete version of a state table, or an empty table."""
-    versions = _versions(spark, state_dir)
-    if not versions:
+    """The newest committed version of a state table, or an empty table."""
+    version = _latest_version(spark, state_dir)
+    if not version:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(state_dir, f"v{versions[-1]:08d}"))
+    return spark.read.schema(schema).parquet(os.path.join(state_dir, f"v{version:08d}"))
 
 
 def write_state(spark: SparkSession, state_dir: str, df: DataFrame) -> str:
-    versions = _versions(spark, state_dir)
-    path = os.path.join(state_dir, f"v{(versions[-1] + 1 if versions else 1):08d}")
+    version = _latest_version(spark, state_dir) + 1
+    path = os.path.join(state_dir, f"v{version:08d}")
     df.write.mode("overwrite").parquet(path)
+    spark.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("append").parquet(
+        os.path.join(state_dir, _MANIFEST))
     return path
 
 
