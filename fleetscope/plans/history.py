@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -25,33 +26,35 @@ KEEP_ENTRIES = 7
 _MANIFEST = "_versions"
 
 
-def _latest_version(spark: SparkSession, state_dir: str) -> int:
-    """Newest committed version number, 0 when nothing was committed yet.
+def _latest(spark: SparkSession, state_dir: str) -> tuple[int, str | None]:
+    """(version, folder) of the newest committed version; (0, None) when nothing was committed yet.
 
-    A version is committed by appending its number to a small manifest table after its data is fully
-    written, so a run that stops half-way leaves an unlisted folder that is never read."""
+    A version is committed by appending its number and folder to a small manifest table after its data
+    is fully written, so a run that stops half-way leaves an unlisted folder that is never read."""
     try:
-        row = spark.read.parquet(os.path.join(state_dir, _MANIFEST)).agg(F.max("version")).first()
+        row = (spark.read.parquet(os.path.join(state_dir, _MANIFEST))
+               .agg(F.max_by("folder", "version").alias("folder"), F.max("version").alias("version")).first())
     except AnalysisException:
-        return 0
-    return int(row[0] or 0)
+        return 0, None
+    return int(row.version or 0), row.folder
 
 
 def read_state(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
     """The newest committed version of a state table, or an empty table."""
-    version = _latest_version(spark, state_dir)
+    version, folder = _latest(spark, state_dir)
     if not version:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(state_dir, f"v{version:08d}"))
+    return spark.read.schema(schema).parquet(os.path.join(state_dir, folder))
 
 
 def write_state(spark: SparkSession, state_dir: str, df: DataFrame) -> str:
-    version = _latest_version(spark, state_dir) + 1
-    path = os.path.join(state_dir, f"v{version:08d}")
-    df.write.mode("overwrite").parquet(path)
-    spark.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("append").parquet(
-        os.path.join(state_dir, _MANIFEST))
-    return path
+    """Write a new version into a folder of its own (never one that exists) and then list it."""
+    version = _latest(spark, state_dir)[0] + 1
+    folder = f"v{version:08d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(os.path.join(state_dir, folder))
+    (spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"))
+     .write.mode("append").parquet(os.path.join(state_dir, _MANIFEST)))
+    return os.path.join(state_dir, folder)
 
 
 def upsert_and_trim(state: DataFrame, today: DataFrame, keys: Sequence[str], day: dt.date,

@@ -55,3 +55,15 @@ def test_history_job_matches_closed_form_and_reruns(spark, data_root, tmp_path):
     zgot = history.read_state(spark, os.path.join(state, "zone_uptime"), history.ZONE_UPTIME_SCHEMA)
     zwant = queries.zone_uptime_history(spark, base)
     assert sorted(map(tuple, zgot.collect())) == sorted(map(tuple, zwant.collect()))
+
+
+def test_unlisted_state_version_is_ignored(spark, tmp_path):
+    # A run that stopped after writing its data but before listing it must not be read.
+    state = str(tmp_path / "s")
+    schema = "k long, day date"
+    good = spark.createDataFrame([(1, dt.date(2026, 1, 1))], schema)
+    history.write_state(spark, state, good)
+    spark.createDataFrame([(2, dt.date(2026, 1, 2))], schema).write.parquet(os.path.join(state, "v00000002"))
+    assert [tuple(r) for r in history.read_state(spark, state, schema).collect()] == [(1, dt.date(2026, 1, 1))]
+    history.write_state(spark, state, good.union(spark.createDataFrame([(3, dt.date(2026, 1, 3))], schema)))
+    assert sorted(r.k for r in history.read_state(spark, state, schema).collect()) == [1, 3]
