@@ -141,3 +141,17 @@ def test_daily_run_writes_the_day_and_reruns_cleanly(spark, data_root, tmp_path)
         assert os.path.isdir(os.path.join(out, folder)), folder
     zones_docs = spark.read.text(os.path.join(out, "client/zones")).count()
     assert zones_docs == queries.report_zones(spark, os.path.join(data_root, "sf0.001"), day).count()
+
+
+def test_kpi_labels_follow_the_figures(spark, sf_dir):
+    labels = {(r.company_id, r.days): r for r in queries.kpi_labels(spark, sf_dir).collect()}
+    avail = {(r.company_id, r.days): r for r in queries.availability_calendar(spark, sf_dir).collect()}
+    breach = {(r.company_id, r.days): r for r in queries.sla_breach_forecast(spark, sf_dir).collect()}
+    assert labels.keys() == avail.keys()
+    for key, lab in labels.items():
+        down = avail[key].downtime
+        assert lab.downtime_label == f"{down // 60}h {down % 60:02d}min"
+        dtb = breach[key].days_to_breach
+        assert lab.breach_label == ("Sem risco no período" if dtb is None else f"Em {dtb} dias no ritmo atual")
+        m = breach[key].margin
+        assert lab.target_label == f"{'▼' if m < 0 else '▲'} {abs(m)}% {'abaixo' if m < 0 else 'acima'} da meta"
