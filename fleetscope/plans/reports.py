@@ -327,12 +327,14 @@ def report_operations(t: Tables, ticket_now: dt.datetime, contract_now: dt.datet
 # --- fortnight (one document: every zone, and the pooled ticket summary) ---------------------------
 
 def _one_row(*parts: DataFrame) -> DataFrame:
-    """Combine single-row aggregates into one row by union and ``first(ignorenulls)``, without a join."""
+    """Combine single-row, single-column aggregates into one row by union and ``first(ignorenulls)``,
+    without a join."""
     names = [p.columns[0] for p in parts]
+    types = {p.columns[0]: p.schema[0].dataType for p in parts}
     rows = None
-    for p, name in zip(parts, names):
-        part = p.select(*[F.col(name) if n == name else F.lit(None).cast(p.schema[0].dataType if n == name else
-                          parts[names.index(n)].schema[0].dataType).alias(n) for n in names])
+    for p in parts:
+        own = p.columns[0]
+        part = p.select(*[F.col(n) if n == own else F.lit(None).cast(types[n]).alias(n) for n in names])
         rows = part if rows is None else rows.unionByName(part)
     return rows.agg(*[F.first(n, ignorenulls=True).alias(n) for n in names])
 
