@@ -1,5 +1,6 @@
 """Band boundaries, rounding rules and small series built by hand."""
 
+import datetime as dt
 
 from pyspark.sql import functions as F
 
@@ -82,3 +83,60 @@ def test_trend_projection_floor(spark):
     out = company_outage_projection(day1.unionByName(day2)).orderBy("step").collect()
     # Day 2's first sample closes the overnight silence, so it is an outage too: counts 5 then 4.
     assert [r.value for r in out] == [3, 2, 1, 0]
+
+
+def _rows_with(spark, minutes, day="10-01-2026", **cols):
+    rows = []
+    for i, m in enumerate(minutes):
+        row = {f.name: None for f in TELEMETRY_SAMPLES.fields}
+        row.update(arquivo=f"raw/dados_AA_{day.replace('-', '_')}_gw000.csv", linha=i + 2,
+                   data_hora=f"{day} {m // 60:02d}:{m % 60:02d}:00", id_empresa=1, id_display=1, id_zona=1,
+                   mac="AA", ip="10.0.0.1", boot_time="1, 2, 3")
+        for c, values in cols.items():
+            row[c] = values[i]
+        rows.append(row)
+    return spark.createDataFrame(rows, TELEMETRY_SAMPLES)
+
+
+def test_hourly_span_charges_a_gap_to_its_closing_hour(spark):
+    from fleetscope.operators.availability import availability_hourly_display
+    got = {r.hour: r.availability for r in availability_hourly_display(_rows_with(spark, [0, 70, 71])).collect()}
+    assert got == {"00h": 100.0, "01h": -6750.0}
+
+
+def test_trailing_hour_keeps_both_ends(spark):
+    from fleetscope.operators.network import trailing_hour_series
+    got = sorted(r.label for r in trailing_hour_series(_rows_with(spark, [0, 1, 61], latencia=[1.0, 2.25, 3.0])).collect())
+    assert got == ["00:01:00", "01:01:00"]
+
+
+def test_rates_divide_the_level_and_deltas_reset(spark):
+    from fleetscope.operators.network import network_samples
+    mb = 1024 * 1024
+    t = _rows_with(spark, [0, 1, 2, 3], download=[60 * mb, 120 * mb, 0, 0], upload=[0, 0, 0, 0],
+                   dropin=[5, 8, 2, 4], errin=[0, 0, 0, 0])
+    rows = network_samples(t).orderBy("ts").collect()
+    assert [r.download_rate for r in rows][:2] == [0.0, 2.0]
+    assert [r.dropin_delta for r in rows] == [0, 3, 0, 2]
+
+
+def test_sla_compliance_boundary(spark):
+    from fleetscope.operators.tickets import ticket_sla_compliance
+    now = dt.datetime(2026, 1, 24)
+    created = now - dt.timedelta(days=1)
+    tickets = spark.createDataFrame(
+        [("A", 1, created, created + dt.timedelta(minutes=45)), ("B", 1, created, created + dt.timedelta(minutes=46))],
+        "ticket string, zone_id long, created timestamp, resolved timestamp")
+    got = {r.days: r.compliance for r in ticket_sla_compliance(tickets, now, 45).collect()}
+    assert got == {7: 50.0, 14: 50.0, 30: 50.0}
+
+
+def test_retention_across_new_year_drops_the_oldest(spark):
+    from fleetscope.plans.history import retained_company_days
+    days = [dt.date(2025, 12, 27) + dt.timedelta(days=i) for i in range(8)]
+    t = None
+    for d in days:
+        part = _rows_with(spark, [600], day=d.strftime("%d-%m-%Y"))
+        t = part if t is None else t.unionByName(part)
+    got = sorted(r.day for r in retained_company_days(t).collect())
+    assert got == days[1:]
