@@ -24,6 +24,8 @@ from fleetscope.sources.catalog import Tables
 from fleetscope.sources.tickets import ticket_ingest
 
 PERIOD_NAMES = {7: "semanal", 14: "duas_semanas", 30: "mensal"}
+# The operations report also summarises the tickets of this window.
+SUMMARY_DAYS = 30
 PROJECTION_STEPS = 4
 # Targets of the single-period report: availability (%) and repair time (minutes).
 PERIOD_REPORT_TARGET = 99.0
@@ -319,9 +321,15 @@ def report_operations(t: Tables, ticket_now: dt.datetime, contract_now: dt.datet
                  F.col("compliance").alias("percentual_dentro_sla")).alias("incidentes"),
         F.struct("labels", "real", "projecao").alias("grafico_disponibilidade"),
         F.coalesce(F.col("zonas"), F.array()).alias("zonas"))
-    docs = f.groupBy("company_id").agg(F.map_from_entries(F.collect_list(
-        F.struct(_period_name(F.col("days")).alias("k"), period.alias("v")))).alias("periodos"))
-    return docs.select("company_id", F.struct("periodos", F.lit(ticket_now).alias("ultima_atualizacao")).alias("document"))
+    summary = F.struct(F.col("opened").alias("abertos"), F.col("closed").alias("fechados"),
+                       F.col("compliance").alias("percentual_dentro_sla"), F.col("mttr_mean").alias("mttr_medio_min"),
+                       F.lit(sla_minutes).alias("sla_min"))
+    docs = f.groupBy("company_id").agg(
+        F.map_from_entries(F.collect_list(
+            F.struct(_period_name(F.col("days")).alias("k"), period.alias("v")))).alias("periodos"),
+        F.first(F.when(F.col("days") == SUMMARY_DAYS, summary), ignorenulls=True).alias("resumo_chamados_30_dias"))
+    return docs.select("company_id", F.struct("periodos", "resumo_chamados_30_dias",
+                                              F.lit(ticket_now).alias("ultima_atualizacao")).alias("document"))
 
 
 # --- fortnight (one document: every zone, and the pooled ticket summary) ---------------------------

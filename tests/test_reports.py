@@ -155,3 +155,10 @@ def test_kpi_labels_follow_the_figures(spark, sf_dir):
         assert lab.breach_label == ("Sem risco no período" if dtb is None else f"Em {dtb} dias no ritmo atual")
         m = breach[key].margin
         assert lab.target_label == f"{'▼' if m < 0 else '▲'} {abs(m)}% {'abaixo' if m < 0 else 'acima'} da meta"
+
+
+def test_operations_report_carries_the_30_day_ticket_summary(spark, sf_dir):
+    flow = {r.days: r for r in queries.ticket_flow(spark, sf_dir).collect()}[30]
+    for r in queries.report_operations(spark, sf_dir).collect():
+        s = r.document.resumo_chamados_30_dias
+        assert (s.abertos, s.fechados) == (flow.opened, flow.closed)
