@@ -89,52 +89,57 @@ def report_top_processes(t: Tables) -> DataFrame:
 # --- hardware (per display, its latest day) ------------------------------------------------------
 
 def report_hardware(t: Tables) -> DataFrame:
-    """Per display, its latest day: cards from the latest line, CPU and RAM charts and the history with
-    one point per minute, and the day's process list."""
+    """Per display, its latest day: cards and CPU and RAM charts from the latest line, the day's history
+    of nine readings with one point per minute, and the day's process list (empty when there is none).
+    Frequencies are in GHz and RAM in GB, as in the trusted layer."""
     tel = t.telemetry_samples
     s = (tel.select("arquivo", "linha", F.col("id_display").alias("display_id"), minute_of("data_hora").alias("ts"),
-                    "cpu_percentual", "ram_percentual", "disco_percentual", "temperatura_atual", "temperatura_alta",
-                    "temperatura_critica", "ram_total", "ram_disponivel", "processador_nome")
+                    F.col("cpu_percentual").alias("cpu"), F.col("ram_percentual").alias("ram"),
+                    F.col("disco_percentual").alias("disco"),
+                    round_half_even(F.col("frequencia_atual") / F.lit(1000.0), 2).alias("freq"),
+                    round_half_even(F.col("frequencia_max") / F.lit(1000.0), 2).alias("freq_max"),
+                    round_half_even(F.col("ram_total") / F.lit(1024.0 ** 3), 2).alias("ram_total"),
+                    F.col("temperatura_atual").alias("temp"), F.col("temperatura_alta").alias("temp_high"))
          .where(F.col("ts").isNotNull()))
+    readings = ["cpu", "ram", "disco", "freq", "freq_max", "ram_total", "temp", "temp_high"]
     last_day = s.groupBy("display_id").agg(F.to_date(F.max("ts")).alias("day"))
     day_lines = s.join(last_day, "display_id").where(F.to_date("ts") == F.col("day"))
-    # Charts and history hold one point per minute (the minute's first line), so a document is bounded
-    # by the 1440 minutes of a day however often an agent reports.
+    latest = (day_lines.groupBy("display_id", "day")
+              .agg(F.max_by(F.struct("ts", *readings), F.struct("ts", "arquivo", "linha")).alias("l")))
+    # The history holds one point per minute (the minute's first line), so a document is bounded by the
+    # 1440 minutes of a day however often an agent reports.
     per_minute = (day_lines.groupBy("display_id", "day", "ts")
-                  .agg(F.min_by(F.struct(*[c for c in day_lines.columns if c not in ("display_id", "day", "ts")]),
-                                F.struct("arquivo", "linha")).alias("m")))
-    day_rows = per_minute.select("display_id", "day", "ts", "m.*")
-
-    def point(c: str) -> Column:
-        return F.struct(F.col("ts"), F.date_format("ts", "HH:mm").alias("hora"), F.col(c).alias("valor"))
-
-    hist = F.struct("ts", F.date_format("ts", "HH:mm").alias("hora"), F.col("cpu_percentual").alias("cpu"),
-                    F.col("ram_percentual").alias("ram"), F.col("disco_percentual").alias("disco"),
-                    F.col("temperatura_atual").alias("temperatura"), F.col("temperatura_alta").alias("temperaturaAlta"),
-                    F.col("temperatura_critica").alias("temperaturaCritica"),
-                    round_half_even((F.col("ram_total") - F.col("ram_disponivel")) / F.lit(1024.0 ** 3), 2).alias("ramUsadaGb"))
-    last = F.max_by(F.struct("cpu_percentual", "ram_percentual", "disco_percentual", "temperatura_atual",
-                             "processador_nome", "ts"), F.struct("ts", "arquivo", "linha"))
-    cards = day_lines.groupBy("display_id", "day").agg(last.alias("l"))
-    hw = (day_rows.groupBy("display_id", "day")
-          .agg(sorted_list(point("cpu_percentual"), "ts").alias("cpu"),
-               sorted_list(point("ram_percentual"), "ts").alias("ram"), sorted_list(hist, "ts").alias("hist"))
-          .join(cards, ["display_id", "day"]))
+                  .agg(F.min_by(F.struct(*readings), F.struct("arquivo", "linha")).alias("m"))
+                  .select("display_id", "day", "ts", "m.*"))
+    point = F.struct(F.col("ts"), F.col("cpu").alias("cpu_porcentagem"), F.col("ram").alias("ram_porcentagem"),
+                     F.col("disco").alias("disco_porcentagem"),
+                     F.date_format("ts", "dd-MM-yyyy HH:mm").alias("data_hora"), F.col("freq").alias("cpu_freq"),
+                     F.col("freq_max").alias("cpu_freq_max"), F.col("ram_total").alias("ram_total"),
+                     F.col("temp").alias("temp_atual"), F.col("temp_high").alias("temp_alta"))
+    hist = per_minute.groupBy("display_id", "day").agg(sorted_list(point, "ts").alias("hist"))
     procs = processes.process_lines(t.process_samples).select(
         F.col("id_display").alias("display_id"), F.to_date("ts").alias("day"), "pid",
-        F.col("nome").alias("nome"), round_half_even(F.col("memoria") / F.lit(1024.0 ** 2), 2).alias("memoriaMB"),
-        F.col("uso_cpu").alias("cpu"))
+        F.col("nome").alias("nomeProcesso"), round_half_even(F.col("memoria") / F.lit(1024.0 ** 2), 2).alias("consumo_ram"),
+        F.col("uso_cpu").alias("consumo_cpu"))
     plist = (procs.join(last_day, ["display_id", "day"])
-             .groupBy("display_id", "day").agg(F.collect_list(F.struct("pid", "nome", "memoriaMB", "cpu")).alias("p")))
-    out = hw.join(plist, ["display_id", "day"], "left")
+             .groupBy("display_id", "day")
+             .agg(F.collect_list(F.struct("pid", "nomeProcesso", "consumo_ram", "consumo_cpu")).alias("p")))
+    out = latest.join(hist, ["display_id", "day"]).join(plist, ["display_id", "day"], "left")
+    when = F.date_format("l.ts", "dd-MM-yyyy HH:mm")
+    empty = F.array().cast("array<struct<pid:bigint,nomeProcesso:string,consumo_ram:double,consumo_cpu:double>>")
     doc = F.struct(
-        F.struct(F.col("l.cpu_percentual").alias("cpu"), F.col("l.ram_percentual").alias("ram"),
-                 F.col("l.disco_percentual").alias("disco"), F.col("l.temperatura_atual").alias("temperatura"),
-                 F.col("l.processador_nome").alias("processador"), F.col("l.ts").alias("ultimaLeitura")).alias("cards"),
-        F.transform("cpu", lambda x: x.dropFields("ts")).alias("graficoCpu"),
-        F.transform("ram", lambda x: x.dropFields("ts")).alias("graficoRam"),
-        F.transform("hist", lambda x: x.dropFields("ts")).alias("historico"),
-        F.coalesce(F.col("p"), F.array().cast("array<struct<pid:bigint,nome:string,memoriaMB:double,cpu:double>>")).alias("processos"))
+        F.col("display_id").alias("idDisplay"),
+        F.struct(
+            F.struct(F.struct(F.col("l.cpu").alias("percentual")).alias("cpu"),
+                     F.struct(F.col("l.ram").alias("percentual")).alias("ram"),
+                     F.struct(F.col("l.disco").alias("percentual")).alias("disco")).alias("cards"),
+            F.struct(when.alias("data_hora"), F.col("l.freq").alias("frequencia_atual"),
+                     F.col("l.freq_max").alias("frequencia_max"), F.col("l.temp").alias("temperatura_atual"),
+                     F.col("l.temp_high").alias("temperatura_alta")).alias("grafico_cpu"),
+            F.struct(when.alias("data_hora"), F.col("l.ram").alias("consumo"),
+                     F.col("l.ram_total").alias("limite")).alias("grafico_ram")).alias("dashboard"),
+        F.transform("hist", lambda x: x.dropFields("ts")).alias("historico_dados"),
+        F.coalesce(F.col("p"), empty).alias("historico_processos"))
     return out.select("display_id", "day", doc.alias("document"))
 
 

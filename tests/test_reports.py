@@ -94,10 +94,14 @@ def test_period_report_matches_row_uptime(spark, sf_dir):
 
 
 def test_hardware_history_is_one_point_per_minute(spark, sf_dir):
+    latest = {r.display_id: r for r in queries.latest_sample(spark, sf_dir).collect()}
     for r in queries.report_hardware(spark, sf_dir).collect():
-        hist = r.document.historico
-        assert len(hist) <= 1440
-        assert len({h.hora for h in hist}) == len(hist)
+        hist = r.document.historico_dados
+        assert 1 <= len(hist) <= 1440
+        assert len({h.data_hora for h in hist}) == len(hist)
+        cards = r.document.dashboard.cards
+        last = latest[r.display_id]
+        assert (cards.cpu.percentual, cards.ram.percentual) == (last.cpu_pct, last.ram_pct)
 
 
 def test_network_report_matches_kpis_on_latest_day(spark, sf_dir):
