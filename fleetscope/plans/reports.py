@@ -174,30 +174,40 @@ def report_network(t: Tables, day: dt.date | None = None) -> DataFrame:
     recent = ns.join(day_last, ["display_id", "day"]).where(F.col("ts") >= F.col("_last") - F.expr("INTERVAL 60 MINUTES"))
     series = recent.groupBy("display_id", "day").agg(sorted_list(F.struct(
         F.col("ts"), F.date_format("ts", "HH:mm:ss").alias("timestamp"),
-        F.col("download_rate").alias("download"), F.col("upload_rate").alias("upload"),
+        F.col("download_rate").alias("download_mbs"), F.col("upload_rate").alias("upload_mbs"),
         round_binary_exact(F.col("latencia"), 1).alias("latencia")), "ts").alias("fluxo"))
     kp = (ns.where(rates_ok).groupBy("display_id", "day")
           .agg(F.count("*").alias("minutes"),
                F.max_by(F.struct("ts", "download_rate", "upload_rate", "dropin_delta", "errin_delta", "latencia"), "ts").alias("k")))
     diag = (ns.groupBy("display_id", "day")
-            .agg(F.max_by(F.struct("ts", "mtu", "download", "latencia", *network.CONN_COLS), "ts").alias("g")))
+            .agg(F.max_by(F.struct("ts", "mtu", "download", "latencia", "dropin_delta", "errin_delta",
+                                   *network.CONN_COLS), "ts").alias("g")))
     cov = F.least(round_binary_exact(F.col("minutes") / F.lit(1440.0) * 100.0, 1), F.lit(100.0))
     out = (diag.join(owner, ["display_id", "day"]).join(kp, ["display_id", "day"], "left")
            .join(series, ["display_id", "day"], "left").join(hourly_list, ["display_id", "day"], "left"))
+    def series_of(*fields: Column) -> Column:
+        return F.transform("fluxo", lambda x: F.struct(x["timestamp"].alias("timestamp"),
+                                                       *[x[f].alias(f) for f in fields]))
+
     doc = F.struct(
-        F.col("display_id").alias("idDisplay"), F.col("o.mac").alias("mac"), F.col("o.ip").alias("ip"),
-        F.date_format("g.ts", "HH:mm:ss").alias("ultimoRegistro"),
-        F.struct(F.col("k.download_rate").alias("downloadMBs"), F.col("k.upload_rate").alias("uploadMBs"),
-                 network.speed_text(F.col("k.download_rate")).alias("download"),
-                 network.speed_text(F.col("k.upload_rate")).alias("upload"),
-                 F.col("k.dropin_delta").alias("dropin"), F.col("k.errin_delta").alias("errin"),
-                 F.col("k.latencia").alias("latencia")).alias("kpis"),
-        F.transform("fluxo", lambda x: x.dropFields("ts")).alias("fluxoDados"),
-        F.struct(network.interface_type(F.col("g.mtu")).alias("interface"), (F.col("g.download") > 0).alias("trafego"),
-                 (F.col("g.latencia") < 100).alias("latenciaOk"), (F.col("g.mtu") == network.STANDARD_MTU).alias("mtuPadrao"),
-                 *[F.col(f"g.{c}").alias(c) for c in network.CONN_COLS]).alias("diagnostico"),
+        F.col("display_id").alias("idDisplay"), F.col("o.company_id").alias("idEmpresa"),
+        F.col("o.mac").alias("mac"), F.col("o.ip").alias("ip"),
+        F.date_format("g.ts", "dd-MM-yyyy HH:mm:ss").alias("dataHora"),
+        F.struct(F.col("k.download_rate").alias("download_mbs"),
+                 network.speed_text(F.col("k.download_rate")).alias("download_formatado"),
+                 F.col("k.upload_rate").alias("upload_mbs"),
+                 network.speed_text(F.col("k.upload_rate")).alias("upload_formatado"),
+                 F.col("k.dropin_delta").alias("pacotes_descartados"), F.col("k.errin_delta").alias("erros_io"),
+                 round_binary_exact(F.col("k.latencia"), 1).alias("latencia_ms")).alias("kpis"),
+        series_of("download_mbs", "upload_mbs").alias("fluxoDados"),
+        series_of("latencia").alias("latenciaHistorico"),
+        F.struct(*[F.col(f"g.{c}").alias(c.replace("conn_", "")) for c in network.CONN_COLS]).alias("conexoes"),
+        F.struct(F.col("g.mtu").alias("valor"), network.interface_type(F.col("g.mtu")).alias("tipo")).alias("mtu"),
         F.struct(cov.alias("percentual"), network.coverage_status(cov).alias("status")).alias("disponibilidade"),
-        F.transform("estabilidade", lambda x: x.dropFields("h")).alias("estabilidadeHoras"))
+        F.transform("estabilidade", lambda x: x.dropFields("h")).alias("estabilidade"),
+        F.struct((F.col("g.download") > 0).alias("download_ativo"), F.col("g.dropin_delta").alias("pacotes_descartados"),
+                 F.col("g.errin_delta").alias("erros_pacote"), (F.col("g.latencia") < 100).alias("latencia_ok"),
+                 (F.col("g.mtu") == network.STANDARD_MTU).alias("mtu_padrao")).alias("diagnostico"))
     return out.select(F.col("o.company_id").alias("company_id"), "day", "display_id", doc.alias("document"))
 
 

@@ -110,8 +110,9 @@ def test_network_report_matches_kpis_on_latest_day(spark, sf_dir):
     last = rep.groupBy("display_id").agg(F.max("day").alias("day"))
     for r in rep.join(last, ["display_id", "day"]).collect():
         k = kpis[r.display_id]
-        assert r.document.kpis.downloadMBs == k.download_rate
-        assert r.document.kpis.download == k.download_text
+        assert r.document.kpis.download_mbs == k.download_rate
+        assert r.document.kpis.download_formatado == k.download_text
+        assert len(r.document.fluxoDados) == len(r.document.latenciaHistorico) <= 61
 
 
 @pytest.mark.parametrize("minutes,text,signed", [(62, "1h 02min", "+1h 2min"), (0, "0h 00min", "+0h 0min"),
