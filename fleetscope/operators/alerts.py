@@ -8,17 +8,25 @@ plain sum over the zone's samples.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.functions.parse import written_on
 from fleetscope.operators.gaps import ALERT_METRICS, gap_samples
 
 METRICS_WITH_TOTAL = ALERT_METRICS + ["total"]
 
 
-def zone_day_episodes(telemetry: DataFrame) -> DataFrame:
-    """Wide form: one row per (company_id, zone_id, day) with a column per metric and ``total``."""
-    s = gap_samples(telemetry, alerts=True)
+def zone_day_episodes(telemetry: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """Wide form: one row per (company_id, zone_id, day) with a column per metric and ``total``.
+    Runs are date-local, so with ``day`` only that date's lines are read (pushed to the scan)."""
+    if day is None:
+        s = gap_samples(telemetry, alerts=True)
+    else:
+        s = gap_samples(telemetry.where(written_on("data_hora", [day])), alerts=True,
+                        where=F.to_date("ts") == F.lit(day))
     per_metric = [F.count_if(f"{m}_start").alias(m) for m in ALERT_METRICS]
     out = s.groupBy("company_id", "zone_id", "day").agg(*per_metric)
     return out.withColumn("total", sum((F.col(m) for m in ALERT_METRICS), F.lit(0)).cast("long"))

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from fleetscope.functions.labels import hours_minutes, signed_hours_minutes, signed_percent
 from fleetscope.functions.parse import minute_of, written_on
 from fleetscope.functions.rounding import round_binary_exact, round_half_even
-from fleetscope.operators import availability, dimensions, network, offline, processes, scoring, tickets, zones
+from fleetscope.operators import (
+    alerts, availability, dimensions, network, offline, processes, scoring, tickets, zones,
+)
 from fleetscope.operators.gaps import gap_samples
 from fleetscope.operators.periods import company_anchor, row_uptime, tag_periods
 from fleetscope.plans.materialize import shared
@@ -214,31 +216,50 @@ def report_network(t: Tables, day: dt.date | None = None) -> DataFrame:
 # --- zones (per company, one day, with seven retained days) ----------------------------------------
 
 def report_zones(t: Tables, day: dt.date, contract_now: dt.datetime) -> DataFrame:
+    """Per company, the day's zone dashboard: KPIs with the critical and the stable zone, hourly zone
+    availability by zone name, each zone's status against the contract target with its alert episodes,
+    and the seven latest daily uptimes per zone name.  Everything day-scoped reads only that day."""
     tel = t.telemetry_samples
     names = dimensions.zone_names(t.zone_catalog, tel)
     status = zones.zone_status(tel, t.service_contracts, t.zone_catalog, day)
     kpis = zones.company_kpis(status)
-    extreme = zones.extreme_zones(status)
+    extreme = (zones.extreme_zones(status)
+               .join(names.withColumnRenamed("zone_id", "critical_zone_id").withColumnRenamed("zone_name", "critical_name"),
+                     "critical_zone_id", "left")
+               .join(names.withColumnRenamed("zone_id", "stable_zone_id").withColumnRenamed("zone_name", "stable_name"),
+                     "stable_zone_id", "left"))
     hourly = (availability.availability_hourly_zone(tel, day)
               .join(names, "zone_id", "left")
               .groupBy("company_id", "zone_name")
               .agg(F.map_from_entries(sorted_list(F.struct("hour", "availability"), "hour")).alias("h"))
               .groupBy("company_id").agg(F.map_from_entries(F.collect_list(F.struct("zone_name", "h"))).alias("historico24h")))
-    zone_map = status.groupBy("company_id").agg(F.map_from_entries(F.collect_list(F.struct(
-        F.col("zone_id").cast("string"),
-        F.struct(F.col("zone_name").alias("nome"), F.col("displays").alias("quantidadeDisplays"),
-                 F.col("uptime"), F.col("target").alias("meta"), F.col("status"), F.col("alerts").alias("alertas"))))).alias("zonas"))
+    episodes = alerts.zone_day_episodes(tel, day).drop("day")
+    zone_rows = status.join(episodes, ["company_id", "zone_id"], "left")
+    zone_entry = F.struct(
+        F.col("zone_id").alias("idZona"), F.col("zone_name").alias("nomeZona"), F.col("displays").alias("totalDisplays"),
+        F.col("uptime"), F.col("target").alias("metaDisponibilidade"), F.col("status"),
+        F.struct(*[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in alerts.METRICS_WITH_TOTAL])
+        .alias("alertas"))
+    zone_map = zone_rows.groupBy("company_id").agg(F.map_from_entries(F.collect_list(F.struct(
+        F.col("zone_id").cast("string"), zone_entry))).alias("zonas"))
     history = zones.zone_uptime_history(zones.zone_day_status(tel), names)
     hist_map = (history.groupBy("company_id", "zone_name")
                 .agg(F.map_from_entries(sorted_list(F.struct(F.col("day"), F.col("uptime")), "day")).alias("d"))
+                .select("company_id", "zone_name",
+                        F.transform_keys("d", lambda k, v: F.date_format(k, "dd-MM")).alias("d"))
                 .groupBy("company_id").agg(F.map_from_entries(F.collect_list(F.struct("zone_name", "d"))).alias("historico7dias")))
     out = (kpis.join(extreme, "company_id").join(hourly, "company_id", "left").join(zone_map, "company_id", "left")
            .join(hist_map, "company_id", "left"))
-    doc = F.struct(F.lit(day).alias("data"), F.col("company_id").alias("idEmpresa"),
-                   F.struct(F.col("displays").alias("totalDisplays"), F.col("zones").alias("totalZonas"),
-                            F.col("zones_with_alerts").alias("zonasComAlerta"), F.col("uptime").alias("uptimeMedio"),
-                            F.col("critical_zone_id").alias("zonaCritica"), F.col("stable_zone_id").alias("zonaEstavel")).alias("kpis"),
-                   "historico24h", "zonas", "historico7dias")
+    label = day.strftime("%d-%m-%Y")
+    entry = F.struct(
+        F.lit(label).alias("data"), F.col("company_id").alias("idEmpresa"),
+        F.struct(F.col("displays").alias("totalDisplays"), F.col("zones").alias("totalZonas"),
+                 F.col("zones_with_alerts").alias("zonasComAlerta"), F.col("uptime").alias("uptimeGeral"),
+                 F.struct(F.col("critical_zone_id").alias("idZona"), F.col("critical_name").alias("nomeZona")).alias("zonaCritica"),
+                 F.struct(F.col("stable_zone_id").alias("idZona"), F.col("stable_name").alias("nomeZona")).alias("zonaEstavel"))
+        .alias("kpis"),
+        "historico24h", "zonas")
+    doc = F.struct(F.create_map(F.lit(label), entry).alias("dias"), F.col("historico7dias"))
     return out.select("company_id", F.lit(day).alias("day"), doc.alias("document"))
 
 

@@ -25,12 +25,20 @@ def test_zone_report_matches_zone_status(spark, data_root, tmp_path):
     status = {(r.company_id, r.zone_id): r for r in queries.zone_status(spark, base).collect()}
     kpis = {r.company_id: r for r in queries.company_kpis(spark, base).collect()}
     assert docs and len(docs) == len(kpis)
+    alerts = {(r.company_id, r.zone_id, r.metric): r.episodes
+              for r in queries.alert_episodes(spark, base).where(F.col("day") == F.lit(queries.REPORT_DAY)).collect()}
+    entries = []
     for d in docs:
-        k = kpis[d["idEmpresa"]]
-        assert d["kpis"]["uptimeMedio"] == k.uptime and d["kpis"]["totalZonas"] == k.zones
-        for zid, z in d["zonas"].items():
-            s = status[(d["idEmpresa"], int(zid))]
-            assert (z["uptime"], z["status"], z["alertas"], z["nome"]) == (s.uptime, s.status, s.alerts, s.zone_name)
+        (entry,) = d["dias"].values()
+        entries.append(entry)
+        k = kpis[entry["idEmpresa"]]
+        assert entry["kpis"]["uptimeGeral"] == k.uptime and entry["kpis"]["totalZonas"] == k.zones
+        for zid, z in entry["zonas"].items():
+            s = status[(entry["idEmpresa"], int(zid))]
+            assert (z["uptime"], z["status"], z["nomeZona"]) == (s.uptime, s.status, s.zone_name)
+            assert z["alertas"]["total"] == s.alerts
+            for metric, n in z["alertas"].items():
+                assert n == alerts.get((entry["idEmpresa"], int(zid), metric), 0)
         for days in d["historico7dias"].values():
             assert 1 <= len(days) <= 7
     hourly = queries.availability_hourly_zone(spark, base).where(F.col("day") == F.lit(queries.REPORT_DAY))
@@ -38,7 +46,7 @@ def test_zone_report_matches_zone_status(spark, data_root, tmp_path):
     want = {}
     for r in hourly.collect():
         want.setdefault((r.company_id, names[r.zone_id]), {})[r.hour] = r.availability
-    got = {(d["idEmpresa"], z): h for d in docs for z, h in (d["historico24h"] or {}).items()}
+    got = {(e["idEmpresa"], z): h for e in entries for z, h in (e["historico24h"] or {}).items()}
     assert got == want
 
 
