@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import byte_shards, language, line_frequency, packing, token_archive, warc, water_filling
+from fleetscope.llm import byte_shards, language, line_frequency, near_duplicates, packing, token_archive, warc, water_filling
 from fleetscope.llm.storage import new_folder, written
 from fleetscope.llm.text import word_count
 
@@ -76,3 +76,8 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     page = lambda c: F.regexp_extract(c, "([0-9-]+)>$", 1).try_cast("long")
     return warc.read_archives(spark, path, payloads=False).where("gap is null").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their 4-word shingles."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), width=4, percent=85)
