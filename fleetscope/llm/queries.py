@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import byte_shards, language, line_frequency, near_duplicates, packing, token_archive, warc, water_filling
+from fleetscope.llm import (
+    byte_shards,
+    curve_search,
+    language,
+    line_frequency,
+    near_duplicates,
+    packing,
+    personal_data,
+    token_archive,
+    warc,
+    water_filling,
+)
 from fleetscope.llm.storage import new_folder, written
 from fleetscope.llm.text import word_count
 
@@ -81,3 +92,19 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their 4-word shingles."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), width=4, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return curve_search.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, and how many checked finds of each kind."""
+    found = personal_data.with_spans(table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda x: x["base"])
+    text = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+    kinds = F.transform(base, lambda x: x["kind"])
+    count = lambda kind: F.size(kinds) - F.size(F.array_remove(kinds, kind))
+    return found.select("row.doc_id", *(count(kind).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+                        F.sha2(text(base), 256).alias("base_sha256"), text("spans").alias("spans"))

@@ -71,25 +71,33 @@ def sample_plan(docs: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
         "p.*", F.coalesce(F.col("t.last"), everything, F.lit(-2**63)).alias("last"))
 
 
+def mix_plan(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: float, seed: int) -> DataFrame:
+    """A row per source: source, source_size, weight, target and how its documents are drawn.
+
+    ``sizes`` has doc_id, source and size (words or tokens, not null); ``weights`` has source and weight.
+    """
+    s, w = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).alias("s"), weights.alias("w")
+    sources = written(s.join(w, F.col("s.source").eqNullSafe(F.col("w.source")), "left")
+                      .select("s.*", F.coalesce(F.col("w.weight"), F.lit(0)).alias("weight")), "sources")
+    total = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
+    return written(sample_plan(sizes, fill_targets(sources, total, max_epochs), seed), "plan")
+
+
 def mixed(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: float = 2.0,
-          seed: int = 17) -> DataFrame:
+          seed: int = 17, sizes: DataFrame | None = None) -> DataFrame:
     """Add source_size, target and ``copies``, how often the mix takes a document, to ``docs``.
 
-    ``docs`` has doc_id, source and size (words or tokens, not null) and may have more columns.
-    ``weights`` has a row per source: source and weight; a source without a weight is not taken.  The
-    mix holds ``share`` times all sizes, as far as the limits of ``max_epochs`` allow.
+    ``docs`` has doc_id, source and size (words or tokens, not null) and may have more columns; with
+    long ones such as texts, give doc_id, source and size in ``sizes`` instead.  ``weights`` has a row per
+    source: source and weight; a source without a weight is not taken.  The mix holds ``share`` times all
+    sizes, as far as the limits of ``max_epochs`` allow.
 
     Null is a source like any other.  Rows with equal doc_id are taken equally often.  Documents of size
     0 are taken as their draw says and add nothing.  An empty table gives an empty table.  Columns named
     source_size, target or copies are replaced.  A source may hold any share of the rows: totals are
     formed before the shuffle, and the table of sources is joined by the size it turns out to have.
     """
-    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
-    s, w = sizes.alias("s"), weights.alias("w")
-    sources = written(s.join(w, F.col("s.source").eqNullSafe(F.col("w.source")), "left")
-                      .select("s.*", F.coalesce(F.col("w.weight"), F.lit(0)).alias("weight")), "sources")
-    total = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
-    plan = written(sample_plan(docs, fill_targets(sources, total, max_epochs), seed), "plan")
+    plan = mix_plan(docs if sizes is None else sizes, weights, share, max_epochs, seed)
     keep = [c for c in docs.columns if c not in ("source_size", "target", "copies")]
     d, p = docs.select(*keep).alias("d"), plan.alias("p")
     more = (_draw(F.col("d.doc_id"), seed) <= F.col("p.last")).cast("int")
@@ -97,6 +105,13 @@ def mixed(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: f
         "d.*", "p.source_size", "p.target", (F.col("p.whole") + more).alias("copies"))
 
 
+def repeated(docs: DataFrame, sizes: DataFrame, weights: DataFrame, **settings) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as the mix takes it."""
+    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
+    mix = mixed(rows, weights, sizes=sizes, **settings).where("copies > 0")
+    return mix.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
 def cyclic_weights(docs: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     """A weight per source: ``weights`` in turn over the sources by code point, null last."""
     rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
