@@ -139,8 +139,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str =
     as often as they occur.  ``date`` is the capture time to state.
     """
     again = written(revisits(pages, min_bytes), "revisits").withColumnRenamed("page_id", "_id")
-    rows = pages.join(again, pages["page_id"] == again["_id"], "left").select(
-        pages["page_id"], pages["url"].cast("string").alias("url"), pages["html"], "refers_to")
+    rows = pages.select("page_id", F.col("url").cast("string").alias("url"), "html").join(
+        again, F.col("page_id") == F.col("_id"), "left").drop("_id")
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
