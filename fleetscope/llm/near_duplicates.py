@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.llm import signature_tree
@@ -15,7 +15,7 @@ from fleetscope.llm.links import components
 from fleetscope.llm.storage import written
 
 #: Shingles whose sets one task compares; larger families of candidates are cut.
-FAMILY_SHINGLES = 2_000_000
+FAMILY_SHINGLES = 4_000_000
 #: Bytes of text hashed at once.
 CHUNK = 1 << 20
 _rng = np.random.default_rng(7)
@@ -79,8 +79,11 @@ def _missing(n: int, percent: int) -> int:
 
 
 def _extra(n: int) -> int:
-    """Shingles beyond the necessary prefix that a set shows, to tell near copies from shared passages."""
-    return n // 20
+    """Shingles that a set shows beyond the ``_missing`` + 1 that any partner must share one of.
+
+    A partner shares that many more, so as many of the most common ones need not tie documents.
+    """
+    return max(n // 10, min(n // 3, 30))
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -93,25 +96,22 @@ def _bytes(column: pa.Array) -> list[bytes]:
 
 
 def summaries(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: n, a 128-bit key of its set, its smallest shingles, and the last of the prefix.
-
-    Similar sets share a shingle among the ``_missing`` + 1 smallest of each.
-    """
+    """Per document: n, a 128-bit key of its set, its smallest shingles, and how many of those it has in
+    common with any similar document."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(_bytes(batch["text"]), width)
-            n = np.asarray([len(s) for s in sets], np.int64)
+            n = [len(s) for s in sets]
             low = [int(s.sum(dtype=np.int64)) for s in sets]
             high = [int(_mix(s.view(np.uint64)).sum(dtype=np.uint64).view(np.int64)) for s in sets]
-            prefix = [_missing(len(s), percent) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(n), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
-                 _lists([s[: p + 1 + _extra(len(s))] for s, p in zip(sets, prefix, strict=True)]),
-                 pa.array([int(s[p]) if len(s) else None for s, p in zip(sets, prefix, strict=True)], pa.int64())],
-                names=["doc_id", "n", "low", "high", "smallest", "last"])
+                [batch["doc_id"], *(pa.array(x, pa.int64()) for x in (n, low, high)),
+                 _lists([s[: _missing(k, percent) + 1 + _extra(k)] for s, k in zip(sets, n, strict=True)]),
+                 pa.array([1 + _extra(-(-percent * k // 100)) for k in n], pa.int64())],
+                names=["doc_id", "n", "low", "high", "smallest", "common"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        summarise, "doc_id long, n long, low long, high long, smallest array<long>, last long")
+        summarise, "doc_id long, n long, low long, high long, smallest array<long>, common long")
 
 
 def _in_several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,21 +132,25 @@ def _in_several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"shingle": held[0], "doc_id": held[1]})
 
 
-def candidate_families(summary: DataFrame, percent: int) -> DataFrame:
+def candidate_families(summary: DataFrame) -> DataFrame:
     """Documents (doc_id, n, family) that may be similar to another; similar ones are in one family.
 
-    Of the shingles that a document shows, a similar one has all but those it may lack.  So a document
-    that shares fewer than ``_extra`` + 1 with any others has no partner: a passage that stands in many
-    documents does not tie them together.  The rest are tied by the shingles of their prefixes.
+    Two similar documents have at least ``common`` of the shingles that they show in common.  So a
+    document that shares fewer with all others has no partner.  Of the rest, each leaves out its
+    ``common`` - 1 most frequent shingles, and the two still share one.  A passage that stands in many
+    documents is among those left out, and does not tie them together.
     """
     shown = summary.where("n > 0").select(F.explode("smallest").alias("shingle"), "doc_id")
     shared = written(shown.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(
         _in_several, "shingle long, doc_id long"), "shared")
-    need = F.floor(F.ceil(F.col("n") * percent / 100) / 20) + 1  # of the smallest partner
     likely = shared.groupBy("doc_id").agg(F.count("*").alias("shared")).join(
-        summary.select("doc_id", "n", "last"), "doc_id").where(F.col("shared") >= need).select("doc_id", "n", "last")
+        summary.select("doc_id", "n", "common"), "doc_id").where("shared >= common").select("doc_id", "n", "common")
     likely = written(likely, "likely")
-    ties = written(shared.join(sized(likely), "doc_id").where("shingle <= last").select("shingle", "doc_id"), "ties")
+    rows = written(shared.join(sized(likely.select("doc_id", "common")), "doc_id"), "shared")
+    often = rows.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
+    rarest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("documents"), "shingle"))
+    known = written(join_spread(rows, often, ["shingle"], F.col("doc_id")), "shared")
+    ties = written(known.withColumn("place", rarest).where("place >= common").select("shingle", "doc_id"), "ties")
     first = ties.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("other")).where("first < other")
     tied = join_spread(ties, first.drop("other"), ["shingle"], F.col("doc_id"))
     family = components(tied.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct())
@@ -232,7 +236,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, family_s
     copies = written(join_spread(summary.where("n > 0").select("doc_id", "low", "high"), classes, ["low", "high"], F.col("doc_id"))
                      .where("doc_id <> first").select("doc_id", "first").distinct(), "copies")
     alone = summary.join(sized(copies.select("doc_id").distinct()), "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    families = written(candidate_families(alone, percent), "families")
+    families = written(candidate_families(alone), "families")
     links = similar_links(docs, families, width, percent, family_shingles)
     group = components(links.union(copies))
     return summary.select("doc_id", F.col("n").alias("n_shingles")).join(
