@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
 #: Characters worked on at once; long batches are cut at documents.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 UNDETERMINED = "und"
 
 

@@ -17,7 +17,7 @@ from fleetscope.llm.storage import written
 #: Shingles whose sets one task compares; larger families of candidates are cut.
 FAMILY_SHINGLES = 4_000_000
 #: Bytes of text hashed at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 _rng = np.random.default_rng(7)
 _BYTE = _rng.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _TURN = np.uint64(0x9E3779B97F4A7C15)
@@ -91,6 +91,12 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *arrays]))
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, whose sets are in memory at once."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def _bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
@@ -99,7 +105,7 @@ def summaries(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: n, a 128-bit key of its set, its smallest shingles, and how many of those it has in
     common with any similar document."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sets = shingle_sets(_bytes(batch["text"]), width)
             n = [len(s) for s in sets]
             low = [int(s.sum(dtype=np.int64)) for s in sets]
@@ -188,7 +194,7 @@ def similar_links(docs: DataFrame, families: DataFrame, width: int, percent: int
         "part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))), "dealt")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             yield pa.RecordBatch.from_arrays([batch["family"], batch["part"], batch["doc_id"], batch["known"],
                                               _lists(shingle_sets(_bytes(batch["text"]), width))],
                                              names=[x.split()[0] for x in _SET.split(", ")])
