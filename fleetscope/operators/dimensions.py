@@ -40,12 +40,26 @@ def companies(telemetry: DataFrame, contracts: DataFrame) -> DataFrame:
     return seen.union(contracts.select(F.col("fkEmpresa").alias("company_id"))).distinct()
 
 
+def contracts_on(company_days: DataFrame, contracts: DataFrame) -> DataFrame:
+    """(company_id, day, target): the contract valid at noon of each of a company's days, as far as it has one."""
+    noon = F.col("day").cast("timestamp") + F.expr("INTERVAL 12 HOURS")
+    return (company_days.join(contracts, F.col("company_id") == F.col("fkEmpresa"))
+            .where((F.col("periodo_inicial") <= noon) & (noon <= F.col("periodo_final")))
+            .groupBy("company_id", "day")
+            .agg(F.max_by("metaDisponibilidade", F.struct("ultima_referencia", "metaDisponibilidade")).alias("target")))
+
+
+def valid_contracts(contracts: DataFrame, now: dt.datetime) -> DataFrame:
+    """(company_id, c): the contract valid at ``now`` with the latest revision (ties: larger target)."""
+    return (contracts.where((F.col("periodo_inicial") <= F.lit(now)) & (F.lit(now) <= F.col("periodo_final")))
+            .groupBy(F.col("fkEmpresa").alias("company_id"))
+            .agg(F.max_by(F.struct(F.col("metaDisponibilidade").alias("target"), F.col("sla").alias("sla_minutes")),
+                          F.struct("ultima_referencia", "metaDisponibilidade")).alias("c")))
+
+
 def active_contract(contracts: DataFrame, telemetry: DataFrame, now: dt.datetime) -> DataFrame:
-    """Per company, the contract valid at ``now`` with the latest revision (ties: larger target)."""
-    valid = (contracts.where((F.col("periodo_inicial") <= F.lit(now)) & (F.lit(now) <= F.col("periodo_final")))
-             .groupBy(F.col("fkEmpresa").alias("company_id"))
-             .agg(F.max_by(F.struct(F.col("metaDisponibilidade").alias("target"), F.col("sla").alias("sla_minutes")),
-                           F.struct("ultima_referencia", "metaDisponibilidade")).alias("c")))
+    """Per company seen in telemetry or with a contract: its valid contract, or the default target."""
+    valid = valid_contracts(contracts, now)
     return (companies(telemetry, contracts).join(valid, "company_id", "left")
             .select("company_id",
                     F.coalesce(F.col("c.target"), F.lit(DEFAULT_TARGET)).alias("target"),
@@ -70,10 +84,14 @@ def zone_names(zone_catalog: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Every zone id in use or in the catalog with its catalog name, or ``Zona <id>`` when unknown."""
     ids = (telemetry.select(F.col("id_zona").alias("zone_id")).where(F.col("zone_id").isNotNull())
            .union(zone_catalog.select(F.col("idZona").alias("zone_id"))).distinct())
-    names = zone_catalog.select(F.col("idZona").alias("zone_id"), F.col("nome").alias("zone_name"))
-    return (ids.join(names, "zone_id", "left")
-            .select("zone_id", F.coalesce("zone_name", F.concat(F.lit("Zona "), F.col("zone_id").cast("string")))
-                    .alias("zone_name")))
+    return with_zone_name(ids, zone_catalog)
+
+
+def with_zone_name(rows: DataFrame, zone_catalog: DataFrame, zone_id: str = "zone_id", name: str = "zone_name") -> DataFrame:
+    """Add the catalog name of ``zone_id``, or ``Zona <id>`` when the catalog lacks it."""
+    names = zone_catalog.select(F.col("idZona").alias(zone_id), F.col("nome").alias("_name"))
+    fallback = F.concat(F.lit("Zona "), F.col(zone_id).cast("string"))
+    return rows.join(names, zone_id, "left").withColumn(name, F.coalesce("_name", fallback)).drop("_name")
 
 
 def registry_reconciliation(telemetry: DataFrame, registry: DataFrame) -> DataFrame:

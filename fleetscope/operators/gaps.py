@@ -49,13 +49,15 @@ def series_samples(telemetry: DataFrame, *extra: Column | str) -> DataFrame:
 
 def gap_samples(telemetry: DataFrame, carry: Sequence[str] = (), alerts: bool = False,
                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                extra: Sequence[Column | str] = (), where: Column | None = None) -> DataFrame:
+                extra: Sequence[Column | str] = (), where: Column | None = None,
+                anchor: bool = False) -> DataFrame:
     """One row per distinct sample with its gap, downtime and outage flag.
 
     Columns: arquivo, linha, company_id, zone_id, display_id, ts, day, prev_ts, gap_minutes, downtime,
     is_outage, day_gap (the gap to the previous sample of the same date, null on a date's first sample),
     ``prev_<c>`` for each ``carry`` column, and with ``alerts`` one ``<metric>_start`` flag per alert
-    metric that marks the first sample of a run over the limit within the display's date.
+    metric that marks the first sample of a run over the limit within the display's date.  ``anchor``
+    adds the time of the company's latest sample.
     """
     alert_cols = []
     if alerts:
@@ -66,9 +68,10 @@ def gap_samples(telemetry: DataFrame, carry: Sequence[str] = (), alerts: bool =
         # Only safe for date-local results (span, alerts): a filtered-out sample can close no gap.
         base = base.where(where)
     # Copies of a line collapse in a partial aggregation before any shuffle, on the narrow projection.
-    base = base.dropDuplicates(["arquivo", "linha"]).withColumn("_bucket", time_bucket("ts", bucket_seconds))
+    base = base.withColumn("_bucket", time_bucket("ts", bucket_seconds))
     values = ["ts"] + list(carry) + ([f"{m}_over" for m in ALERT_METRICS] if alerts else [])
-    s = with_previous(base, SERIES, SAMPLE_ORDER, values, "_bucket")
+    s = with_previous(base.dropDuplicates(["arquivo", "linha"]), SERIES, SAMPLE_ORDER, values, "_bucket",
+                      summary_of=base, latest=("company_id", "ts") if anchor else None)
     gap = _minutes_between(F.col("prev_ts"), F.col("ts"))
     day = F.to_date("ts")
     same_day = F.to_date("prev_ts") == day

@@ -10,6 +10,8 @@ and zero on rebooted samples.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,14 @@ def first_per_minute(telemetry: DataFrame, where: Column | None = None,
     return first.withColumn("_bucket", time_bucket("ts", bucket_seconds))
 
 
+def last_lines_before(telemetry: DataFrame, day: dt.date) -> DataFrame:
+    """The lines of each display's last minute before ``day``.  One row per display finds that minute."""
+    minute = minute_of("data_hora")
+    past = telemetry.where(minute < F.lit(dt.datetime.combine(day, dt.time()))).withColumn("_minute", minute)
+    last = past.groupBy("id_display").agg(F.max("_minute").alias("_minute"))
+    return past.join(last, ["id_display", "_minute"], "left_semi").select(telemetry.columns)
+
+
 def network_samples(telemetry: DataFrame, where: Column | None = None) -> DataFrame:
     """Network samples with boot key, reboot flag, rates and counter deltas."""
     s = first_per_minute(telemetry, where).withColumn("boot_key", boot_key("boot_time"))
@@ -106,10 +116,13 @@ def _last_minute(telemetry: DataFrame) -> DataFrame:
 def trailing_hour_series(telemetry: DataFrame) -> DataFrame:
     """Latency points of each display's last hour (both ends inclusive), labelled ``HH:mm:ss``.
 
-    Only the last hour's lines are windowed: the display's latest minute comes from a partial
-    aggregation, and the first-line-per-minute rule only looks inside a minute."""
-    recent = (telemetry.join(_last_minute(telemetry).withColumnRenamed("display_id", "id_display"), "id_display")
-              .where(minute_of("data_hora") >= F.col("_last") - F.expr(f"INTERVAL {TRAILING_MINUTES} MINUTES")))
+    The display's latest minute comes from a partial aggregation.  Lines meet it by display and clock
+    hour, of which the last hour touches two, so a display's lines are not gathered in one task."""
+    start = F.col("_last") - F.expr(f"INTERVAL {TRAILING_MINUTES} MINUTES")
+    hours = F.array_distinct(F.array(F.date_trunc("hour", start), F.date_trunc("hour", "_last")))
+    last = _last_minute(telemetry).select(F.col("display_id").alias("id_display"), "_last", F.explode(hours).alias("_hour"))
+    recent = (telemetry.withColumn("_hour", F.date_trunc("hour", minute_of("data_hora")))
+              .join(last, ["id_display", "_hour"]).where(minute_of("data_hora") >= start))
     s = first_per_minute(recent)
     return s.select("display_id", "ts", F.date_format("ts", "HH:mm:ss").alias("label"),
                     round_binary_exact(F.col("latencia"), 1).alias("latency_ms"))

@@ -4,8 +4,8 @@ A display's samples form a time series; most operators need the previous sample'
 plain ``Window.partitionBy(display)`` sends a whole series to one task, and one misconfigured display can
 hold a large share of all rows.  Here the window runs per (series, time bucket).  Each bucket's first row
 takes its predecessor from a small per-bucket summary: the last row of the nearest earlier non-empty
-bucket of the same series.  The summary has one row per bucket, and the join back to the rows is on the
-window's own partitioning, so the rows are shuffled once.
+bucket of the same series.  The summary is a partial aggregation, so one row per bucket and task moves for
+it, and the join back is on the window's own partitioning: the rows themselves are shuffled once.
 """
 
 from __future__ import annotations
@@ -25,27 +25,26 @@ def time_bucket(ts: Column | str, seconds: int = DEFAULT_BUCKET_SECONDS) -> Colu
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
-                  bucket: str, prefix: str = "prev_") -> DataFrame:
+                  bucket: str, prefix: str = "prev_", summary_of: DataFrame | None = None,
+                  latest: tuple[str, str] | None = None) -> DataFrame:
     """Add ``prefix + v`` holding ``v`` of the preceding row of the same ``keys`` series in ``order``.
 
     ``bucket`` names a column that never decreases along ``order`` within a series (a time bucket of the
-    first order column).  ``keys`` must be non-null.
+    first order column).  ``keys`` must be non-null.  ``summary_of`` may give the same rows with copies,
+    where removing those needs a shuffle that the summary can do without.  ``latest`` is a key and one of
+    the values: ``anchor`` then holds the greatest such value of all rows with that key.  It travels with
+    the summary, so a key with very many rows does not gather them.
     """
-    keys = list(keys)
-    order_cols = [F.col(c) for c in order]
-    w = Window.partitionBy(*keys, bucket).orderBy(*order_cols)
-    lags = {prefix + v: F.lag(v).over(w) for v in values}
-    out = df.withColumns({"_pos": F.row_number().over(w), **lags})
-    if not values:
-        return out.drop("_pos")
-
-    # The last row of each bucket, read off the same sorted window (no extra shuffle or sort of the rows).
-    last = (out.withColumn("_next", F.lead(F.lit(1)).over(w))
-               .where(F.col("_next").isNull())
-               .select(*keys, bucket, F.struct(*values).alias("_last")))
-    carry = last.select(*keys, bucket,
-                        F.lag("_last").over(Window.partitionBy(*keys).orderBy(bucket)).alias("_carry"))
-    out = out.join(carry, [*keys, bucket], "left")
+    keys, values = list(keys), list(values)
+    w = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c) for c in order])
+    out = df.withColumns({"_pos": F.row_number().over(w), **{prefix + v: F.lag(v).over(w) for v in values}})
+    last = ((df if summary_of is None else summary_of).groupBy(*keys, bucket)
+            .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last")))
+    carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy(bucket)))
+    if latest:
+        key, value = latest
+        carry = carry.join(last.groupBy(key).agg(F.max(f"_last.{value}").alias("anchor")), key)
+    out = out.join(carry.drop("_last"), [*keys, bucket], "left")
     first = F.col("_pos") == 1
     out = out.withColumns({prefix + v: F.when(first, F.col("_carry")[v]).otherwise(F.col(prefix + v))
                            for v in values})

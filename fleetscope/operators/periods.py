@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.rounding import round_binary_exact, round_half_even
-from fleetscope.operators.gaps import gap_samples, series_samples
+from fleetscope.operators.gaps import gap_samples
 
 PERIOD_DAYS = (7, 14, 30)
 MINUTES_PER_DAY = 1440
@@ -24,32 +24,37 @@ def days_before(ts: Column | str, days: int) -> Column:
     return c - F.expr(f"INTERVAL {int(days)} DAYS")
 
 
-def company_anchor(telemetry: DataFrame, samples: DataFrame | None = None) -> DataFrame:
-    """(company_id, anchor): each company's latest sample minute.  One row per company, read with a
-    partial aggregation, so joining it back is a broadcast when the planner finds it small.  With
-    ``samples`` (gap samples computed once) it is read from them instead of the raw lines."""
-    base = samples if samples is not None else series_samples(telemetry)
-    return base.groupBy("company_id").agg(F.max("ts").alias("anchor"))
+def tag_periods(samples: DataFrame, days: Sequence[int] = PERIOD_DAYS) -> DataFrame:
+    """Add ``days`` and ``side`` ('current' or 'previous'), one row per (sample, period) that holds it.
 
-
-def tag_periods(samples: DataFrame, anchor: DataFrame, days: Sequence[int] = PERIOD_DAYS) -> DataFrame:
-    """Add ``days`` and ``side`` ('current' or 'previous'), one row per (sample, period) that holds it."""
+    ``samples`` are gap samples with their company's ``anchor``."""
     tags = F.array(*[
         F.struct(F.lit(d).alias("days"),
                  F.when(F.col("ts") >= days_before("anchor", d), F.lit("current"))
                   .when(F.col("ts") >= days_before("anchor", 2 * d), F.lit("previous")).alias("side"))
         for d in days])
-    return (samples.join(anchor, "company_id")
-                   .withColumn("_tag", F.explode(tags))
+    return (samples.withColumn("_tag", F.explode(tags))
                    .where(F.col("_tag.side").isNotNull())
                    .withColumns({"days": F.col("_tag.days"), "side": F.col("_tag.side")})
                    .drop("_tag"))
 
 
-def tagged_gap_samples(telemetry: DataFrame, days: Sequence[int] = PERIOD_DAYS,
-                       samples: DataFrame | None = None) -> DataFrame:
-    s = samples if samples is not None else gap_samples(telemetry)
-    return tag_periods(s, company_anchor(telemetry, samples), days)
+def period_sums(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per (``keys``, days): downtime, rows and outages of the current and the previous period.
+
+    Every sample is read once for all periods; only the sums are unfolded to a row per period."""
+    def sums(d: int) -> Column:
+        cur = F.col("ts") >= days_before("anchor", d)
+        prev = (F.col("ts") >= days_before("anchor", 2 * d)) & ~cur
+        fields = {"days": F.lit(d)}
+        for side, inside in (("cur", cur), ("prev", prev)):
+            fields[f"down_{side}"] = F.sum(F.when(inside, F.col("downtime")).otherwise(0))
+            fields[f"rows_{side}"] = F.count_if(inside)
+            fields[f"out_{side}"] = F.count_if(inside & F.col("is_outage"))
+        return F.struct(*[c.alias(n) for n, c in fields.items()])
+
+    wide = samples.groupBy(*keys).agg(F.array(*[sums(d) for d in PERIOD_DAYS]).alias("_p"))
+    return wide.select(*keys, F.explode("_p").alias("_p")).select(*keys, "_p.*")
 
 
 def calendar_availability(downtime: Column, displays: Column, days: Column | int) -> Column:
@@ -62,7 +67,7 @@ def calendar_availability(downtime: Column, displays: Column, days: Column | int
 
 
 def period_split(telemetry: DataFrame) -> DataFrame:
-    return (tagged_gap_samples(telemetry)
+    return (tag_periods(gap_samples(telemetry, anchor=True))
             .select("arquivo", "linha", F.col("days").cast("int").alias("days"), "company_id", "display_id",
                     "ts", "downtime", "side"))
 
@@ -76,15 +81,8 @@ def period_totals(telemetry: DataFrame, samples: DataFrame | None = None) -> Dat
 
     Every company with samples gets all three periods without a join: its latest sample is the anchor
     itself, so it is current in every period."""
-    tagged = tagged_gap_samples(telemetry, samples=samples)
-    cur = F.col("side") == "current"
-    prev = F.col("side") == "previous"
-    per_display = (tagged.groupBy("company_id", "days", "display_id")
-                   .agg(F.sum(F.when(cur, F.col("downtime")).otherwise(0)).alias("down_cur"),
-                        F.sum(F.when(prev, F.col("downtime")).otherwise(0)).alias("down_prev"),
-                        F.count_if(cur).alias("rows_cur"), F.count_if(prev).alias("rows_prev"),
-                        F.count_if(cur & F.col("is_outage")).alias("out_cur"),
-                        F.count_if(prev & F.col("is_outage")).alias("out_prev")))
+    per_display = period_sums(samples if samples is not None else gap_samples(telemetry, anchor=True),
+                              ["company_id", "display_id"])
     totals = (per_display.groupBy("company_id", "days")
               .agg(F.sum("down_cur").alias("downtime"), F.sum("down_prev").alias("downtime_previous"),
                    F.sum("rows_cur").alias("rows"), F.sum("rows_prev").alias("rows_previous"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.labels import hours_minutes
 from fleetscope.functions.rounding import round_binary_exact, round_half_even
-from fleetscope.operators.dimensions import active_contract
+from fleetscope.operators.dimensions import valid_contracts
 from fleetscope.operators.periods import MINUTES_PER_DAY, PERIOD_DAYS, calendar_availability, period_totals
 from fleetscope.operators.tickets import with_repair
 from fleetscope.operators.zones import company_display_counts
@@ -89,7 +89,7 @@ def company_period_facts(telemetry: DataFrame, tickets: DataFrame, contracts: Da
     computed once by the caller, when several results share them."""
     totals = period_totals(telemetry, samples)
     fleet = company_display_counts(telemetry, samples)
-    target = active_contract(contracts, telemetry, contract_now).select("company_id", "target")
+    target = valid_contracts(contracts, contract_now).select("company_id", "c.target")
     facts = (totals.join(fleet, "company_id").join(target, "company_id", "left")
              .join(window_mttr(tickets, ticket_now), "days", "left"))
     capacity = (F.col("fleet_displays") * F.col("days") * F.lit(MINUTES_PER_DAY)).cast("double")

@@ -73,14 +73,24 @@ def ticket_mttr(tickets: DataFrame, now: dt.datetime, days: Sequence[int] = WIND
                  {"resolved_count": "long", "mttr_mean": "double", "mttr_min": "double", "mttr_max": "double"})
 
 
-def ticket_sla_compliance(tickets: DataFrame, now: dt.datetime, sla_minutes: float = 45,
-                          days: Sequence[int] = WINDOW_DAYS) -> DataFrame:
-    """Share of tickets resolved in each window whose repair met the SLA (exact binary, 1 dp; 0 when none)."""
+def sla_compliance(tickets: DataFrame, now: dt.datetime, limits: Sequence[int],
+                   days: Sequence[int] = WINDOW_DAYS) -> DataFrame:
+    """Per repair-time limit (``sla_minutes``) and window: share of the tickets resolved in the window whose
+    repair met the limit (exact binary, 1 dp; 0 when there are none).  One pass for all limits."""
     t = with_repair(tickets).where(F.col("repair").isNotNull())
-    ok = F.col("repair") <= F.lit(float(sla_minutes))
-    aggs = [F.coalesce(round_binary_exact(F.count_if(cond & ok) / F.count_if(cond) * 100.0, 1), F.lit(0.0))
-            .alias(f"compliance_{d}") for d, cond in _windows(now, days, all_time=False)]
-    return _rows(t.agg(*aggs), days, {"compliance": "double"})
+
+    def share(cond: Column, limit: int) -> Column:
+        met = F.count_if(cond & (F.col("repair") <= F.lit(float(limit))))
+        return F.coalesce(round_binary_exact(F.try_divide(met, F.count_if(cond)) * 100.0, 1), F.lit(0.0))
+
+    rows = [F.struct(F.lit(int(limit)).alias("sla_minutes"), F.lit(d).alias("days"), share(cond, limit).alias("compliance"))
+            for limit in limits for d, cond in _windows(now, days, all_time=False)]
+    return t.agg(F.array(*rows).alias("r")).select(F.explode("r").alias("r")).select("r.*")
+
+
+def ticket_sla_compliance(tickets: DataFrame, now: dt.datetime, sla_minutes: int = 45,
+                          days: Sequence[int] = WINDOW_DAYS) -> DataFrame:
+    return sla_compliance(tickets, now, [sla_minutes], days).select("days", "compliance")
 
 
 def ticket_zone_ranking(tickets: DataFrame, now: dt.datetime, days: Sequence[int] = WINDOW_DAYS) -> DataFrame:

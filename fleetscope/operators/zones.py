@@ -4,6 +4,7 @@ fortnight comparisons, fleet share and the company roll-ups built on them."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,11 +12,9 @@ from pyspark.sql import functions as F
 from fleetscope.functions.parse import written_on
 from fleetscope.functions.rounding import round_binary_exact
 from fleetscope.operators.availability import display_day_stats, mean_of_rounded
-from fleetscope.operators.dimensions import active_contract, zone_names
+from fleetscope.operators.dimensions import DEFAULT_TARGET, contracts_on, with_zone_name
 from fleetscope.operators.gaps import gap_samples, series_samples
-from fleetscope.operators.periods import (
-    calendar_availability, company_anchor, days_before, tag_periods,
-)
+from fleetscope.operators.periods import calendar_availability, days_before, period_sums
 
 FORTNIGHT_DAYS = 14
 FORTNIGHT_MINUTES = 20160
@@ -48,42 +47,40 @@ def status_band(uptime: Column, target: Column) -> Column:
              .when(uptime >= target, F.lit("Em Risco")).otherwise(F.lit("Crítico")))
 
 
-def zone_status(telemetry: DataFrame, contracts: DataFrame, zone_catalog: DataFrame, day: dt.date) -> DataFrame:
-    noon = dt.datetime.combine(day, dt.time(12, 0))
-    targets = active_contract(contracts, telemetry, noon).select("company_id", "target")
-    zs = zone_day_status(telemetry, day)
-    return (zs.join(targets, "company_id", "left")
-            .join(zone_names(zone_catalog, telemetry), "zone_id", "left")
-            .select("company_id", "zone_id", "zone_name", "displays", "uptime",
-                    F.coalesce("target", F.lit(95.0)).alias("target"),
-                    status_band(F.col("uptime"), F.coalesce("target", F.lit(95.0))).alias("status"),
+def status_of_days(zone_days: DataFrame, contracts: DataFrame, zone_catalog: DataFrame) -> DataFrame:
+    """Zone days (see ``zone_day_status``) with zone name, the target of that day's contract and the status."""
+    targets = contracts_on(zone_days.select("company_id", "day").distinct(), contracts)
+    target = F.coalesce("target", F.lit(DEFAULT_TARGET))
+    return (with_zone_name(zone_days, zone_catalog).join(targets, ["company_id", "day"], "left")
+            .select("company_id", "day", "zone_id", "zone_name", "displays", "uptime", target.alias("target"),
+                    status_band(F.col("uptime"), target).alias("status"),
                     F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts")))
 
 
-def company_kpis(zone_status_rows: DataFrame) -> DataFrame:
-    return (zone_status_rows.groupBy("company_id")
+def zone_status(telemetry: DataFrame, contracts: DataFrame, zone_catalog: DataFrame, day: dt.date) -> DataFrame:
+    return status_of_days(zone_day_status(telemetry, day), contracts, zone_catalog).drop("day")
+
+
+def company_kpis(zone_status_rows: DataFrame, by: Sequence[str] = ("company_id",)) -> DataFrame:
+    return (zone_status_rows.groupBy(*by)
             .agg(F.sum("displays").cast("long").alias("displays"), F.count("*").alias("zones"),
                  F.count_if(F.col("alerts") > 0).alias("zones_with_alerts"),
                  mean_of_rounded(F.col("uptime")).alias("uptime")))
 
 
-def extreme_zones(zone_status_rows: DataFrame) -> DataFrame:
+def extreme_zones(zone_status_rows: DataFrame, by: Sequence[str] = ("company_id",)) -> DataFrame:
     """Zones with the most and the fewest alert episodes; ties go to the lowest zone id."""
-    return (zone_status_rows.groupBy("company_id")
+    return (zone_status_rows.groupBy(*by)
             .agg(F.max_by("zone_id", F.struct(F.col("alerts"), -F.col("zone_id"))).alias("critical_zone_id"),
                  F.min_by("zone_id", F.struct(F.col("alerts"), F.col("zone_id"))).alias("stable_zone_id")))
 
 
-def _with_anchor(samples: DataFrame, telemetry: DataFrame) -> DataFrame:
-    return samples.join(company_anchor(telemetry), "company_id")
-
-
 def recurrence_risk(outages: Column) -> Column:
     return (F.when(outages >= 5, F.lit("alto")).when(outages >= 3, F.lit("médio")).otherwise(F.lit("baixo")))
 
 
 def zone_recurrences(telemetry: DataFrame) -> DataFrame:
-    s = _with_anchor(gap_samples(telemetry), telemetry)
+    s = gap_samples(telemetry, anchor=True)
     recent = s.where(F.col("is_outage") & (F.col("ts") >= days_before("anchor", RECURRENCE_DAYS)))
     return (recent.groupBy("company_id", "zone_id").agg(F.count("*").alias("outages"))
             .select("company_id", "zone_id", "outages", recurrence_risk(F.col("outages")).alias("risk")))
@@ -95,19 +92,14 @@ def zone_outage_trend(telemetry: DataFrame) -> DataFrame:
 
 
 def zone_period_metrics(telemetry: DataFrame, samples: DataFrame | None = None) -> DataFrame:
-    s = samples if samples is not None else gap_samples(telemetry)
-    tagged = tag_periods(s, company_anchor(telemetry, samples))
-    cur = F.col("side") == "current"
-    per_display = (tagged.groupBy("company_id", "zone_id", "days", "display_id")
-                   .agg(F.sum(F.when(cur, F.col("downtime")).otherwise(0)).alias("down"),
-                        F.sum(F.when(~cur, F.col("downtime")).otherwise(0)).alias("down_prev"),
-                        F.count_if(cur).alias("rows"),
-                        F.count_if(cur & F.col("is_outage")).alias("outages")))
+    s = samples if samples is not None else gap_samples(telemetry, anchor=True)
+    per_display = period_sums(s, ["company_id", "zone_id", "display_id"])
     z = (per_display.groupBy("company_id", "zone_id", "days")
-         .agg(F.sum("down").cast("long").alias("downtime"), F.sum("down_prev").cast("long").alias("downtime_previous"),
-              F.count_if(F.col("rows") > 0).alias("displays"),
-              F.count_if(F.col("outages") > 0).alias("displays_with_outage"),
-              F.sum("outages").cast("long").alias("outages"))
+         .agg(F.sum("down_cur").cast("long").alias("downtime"),
+              F.sum("down_prev").cast("long").alias("downtime_previous"),
+              F.count_if(F.col("rows_cur") > 0).alias("displays"),
+              F.count_if(F.col("out_cur") > 0).alias("displays_with_outage"),
+              F.sum("out_cur").cast("long").alias("outages"))
          .where(F.col("displays") > 0))
     a = calendar_availability(F.col("downtime"), F.col("displays"), F.col("days"))
     ap = calendar_availability(F.col("downtime_previous"), F.col("displays"), F.col("days"))
@@ -123,7 +115,7 @@ def _fortnight_availability(down: Column, capacity: Column) -> Column:
 
 
 def zone_fortnight_comparison(telemetry: DataFrame) -> DataFrame:
-    s = _with_anchor(gap_samples(telemetry), telemetry)
+    s = gap_samples(telemetry, anchor=True)
     cur = F.col("ts") >= days_before("anchor", FORTNIGHT_DAYS)
     prev = (F.col("ts") >= days_before("anchor", 2 * FORTNIGHT_DAYS)) & ~cur
     per_display = (s.groupBy("company_id", "zone_id", "display_id")
@@ -161,7 +153,7 @@ def company_display_counts(telemetry: DataFrame, samples: DataFrame | None = Non
 
 
 def zone_fleet_share(telemetry: DataFrame) -> DataFrame:
-    s = _with_anchor(gap_samples(telemetry), telemetry).where(F.col("ts") >= days_before("anchor", RECURRENCE_DAYS))
+    s = gap_samples(telemetry, anchor=True).where(F.col("ts") >= days_before("anchor", RECURRENCE_DAYS))
     per_display = s.groupBy("company_id", "zone_id", "display_id").agg(F.sum("downtime").alias("down"))
     z = (per_display.groupBy("company_id", "zone_id")
          .agg(F.sum("down").cast("long").alias("downtime"), F.count("*").alias("reporting")))

@@ -49,8 +49,8 @@ def run_day(tables: Tables, out_dir: str, state_dir: str, day: dt.date, ticket_n
     trusted_daily(tel, tables.process_samples, out_dir, days=[day])
     history.run_zone_history_day(tables.spark, tel, tables.zone_catalog, state_dir, day)
     client = f"{out_dir}/client"
-    write_documents(reports.report_zones(tables, day, contract_now), f"{client}/zones", ["company_id", "day"])
+    write_documents(reports.report_zones(tables, day), f"{client}/zones", ["company_id", "day"])
     write_documents(reports.report_incidents(tables, day), f"{client}/incidents", ["company_id", "day", "snapshot"])
-    write_documents(reports.report_network(tables, day), f"{client}/network", ["company_id", "day", "display_id"])
+    write_documents(reports.report_network(tables, day), f"{client}/network", ["company_id", "day"])
     tops = reports.report_top_processes(tables)
     write_documents(tops.where(tops.day == day), f"{client}/top_processes", ["company_id", "day"])

@@ -264,7 +264,7 @@ def ticket_mttr(spark: SparkSession, base_dir: str, now: dt.datetime = TICKET_MO
 
 
 def ticket_sla_compliance(spark: SparkSession, base_dir: str, now: dt.datetime = TICKET_MOMENT,
-                          sla_minutes: float = 45) -> DataFrame:
+                          sla_minutes: int = 45) -> DataFrame:
     return tickets.ticket_sla_compliance(_tickets(spark, base_dir), now, sla_minutes)
 
 
@@ -359,7 +359,7 @@ def report_network(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_zones(spark: SparkSession, base_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
-    return reports.report_zones(_t(spark, base_dir), day, CONTRACT_MOMENT)
+    return reports.report_zones(_t(spark, base_dir), day)
 
 
 def report_incidents(spark: SparkSession, base_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.labels import hours_minutes, signed_hours_minutes, signed_percent
@@ -20,7 +20,8 @@ from fleetscope.operators import (
     alerts, availability, dimensions, network, offline, processes, scoring, tickets, zones,
 )
 from fleetscope.operators.gaps import gap_samples
-from fleetscope.operators.periods import company_anchor, row_uptime, tag_periods
+from fleetscope.operators.periods import calendar_availability, row_uptime, tag_periods
+from fleetscope.plans.history import KEEP_ENTRIES
 from fleetscope.plans.materialize import shared
 from fleetscope.sources.catalog import Tables
 from fleetscope.sources.tickets import ticket_ingest
@@ -92,7 +93,7 @@ def report_top_processes(t: Tables) -> DataFrame:
 
 def report_hardware(t: Tables) -> DataFrame:
     """Per display, its latest day: cards and CPU and RAM charts from the latest line, the day's history
-    of nine readings with one point per minute, and the day's process list (empty when there is none).
+    with nine readings of every line, and the day's process list (empty when there is none).
     Frequencies are in GHz and RAM in GB, as in the trusted layer."""
     tel = t.telemetry_samples
     s = (tel.select("arquivo", "linha", F.col("id_display").alias("display_id"), minute_of("data_hora").alias("ts"),
@@ -102,23 +103,20 @@ def report_hardware(t: Tables) -> DataFrame:
                     round_half_even(F.col("frequencia_max") / F.lit(1000.0), 2).alias("freq_max"),
                     round_half_even(F.col("ram_total") / F.lit(1024.0 ** 3), 2).alias("ram_total"),
                     F.col("temperatura_atual").alias("temp"), F.col("temperatura_alta").alias("temp_high"))
-         .where(F.col("ts").isNotNull()))
+         .where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts")))
     readings = ["cpu", "ram", "disco", "freq", "freq_max", "ram_total", "temp", "temp_high"]
     last_day = s.groupBy("display_id").agg(F.to_date(F.max("ts")).alias("day"))
-    day_lines = s.join(last_day, "display_id").where(F.to_date("ts") == F.col("day"))
+    # Lines meet their display's latest day by display and date, so a display's lines are not gathered;
+    # lines uploaded twice count once.
+    day_lines = s.join(last_day, ["display_id", "day"]).dropDuplicates(["display_id", "day", "arquivo", "linha"])
     latest = (day_lines.groupBy("display_id", "day")
               .agg(F.max_by(F.struct("ts", *readings), F.struct("ts", "arquivo", "linha")).alias("l")))
-    # The history holds one point per minute (the minute's first line), so a document is bounded by the
-    # 1440 minutes of a day however often an agent reports.
-    per_minute = (day_lines.groupBy("display_id", "day", "ts")
-                  .agg(F.min_by(F.struct(*readings), F.struct("arquivo", "linha")).alias("m"))
-                  .select("display_id", "day", "ts", "m.*"))
-    point = F.struct(F.col("ts"), F.col("cpu").alias("cpu_porcentagem"), F.col("ram").alias("ram_porcentagem"),
+    point = F.struct(F.struct("ts", "arquivo", "linha").alias("at"), F.col("cpu").alias("cpu_porcentagem"), F.col("ram").alias("ram_porcentagem"),
                      F.col("disco").alias("disco_porcentagem"),
                      F.date_format("ts", "dd-MM-yyyy HH:mm").alias("data_hora"), F.col("freq").alias("cpu_freq"),
                      F.col("freq_max").alias("cpu_freq_max"), F.col("ram_total").alias("ram_total"),
                      F.col("temp").alias("temp_atual"), F.col("temp_high").alias("temp_alta"))
-    hist = per_minute.groupBy("display_id", "day").agg(sorted_list(point, "ts").alias("hist"))
+    hist = day_lines.groupBy("display_id", "day").agg(F.sort_array(F.collect_list(point)).alias("hist"))
     procs = processes.process_lines(t.process_samples).select(
         F.col("id_display").alias("display_id"), F.to_date("ts").alias("day"), "pid",
         F.col("nome").alias("nomeProcesso"), round_half_even(F.col("memoria") / F.lit(1024.0 ** 2), 2).alias("consumo_ram"),
@@ -140,7 +138,7 @@ def report_hardware(t: Tables) -> DataFrame:
                      F.col("l.temp_high").alias("temperatura_alta")).alias("grafico_cpu"),
             F.struct(when.alias("data_hora"), F.col("l.ram").alias("consumo"),
                      F.col("l.ram_total").alias("limite")).alias("grafico_ram")).alias("dashboard"),
-        F.transform("hist", lambda x: x.dropFields("ts")).alias("historico_dados"),
+        F.transform("hist", lambda x: x.dropFields("at")).alias("historico_dados"),
         F.coalesce(F.col("p"), empty).alias("historico_processos"))
     return out.select("display_id", "day", doc.alias("document"))
 
@@ -149,11 +147,11 @@ def report_hardware(t: Tables) -> DataFrame:
 
 def report_network(t: Tables, day: dt.date | None = None) -> DataFrame:
     """Per company, day and display: latest rates and their text, counters, diagnostics, the last hour's
-    series, coverage and hourly stability.  With ``day`` only that day's documents are built; the day
-    before is read too, so the day's first sample keeps its true predecessor."""
+    series, coverage and hourly stability.  With ``day`` only that day's documents are built; each display's
+    last sample before it is found too, however long ago, so the day's first sample has its true predecessor."""
     tel = t.telemetry_samples
     if day is not None:
-        tel = tel.where(written_on("data_hora", [day - dt.timedelta(days=1), day]))
+        tel = tel.where(written_on("data_hora", [day])).unionByName(network.last_lines_before(tel, day))
     ns = network.network_samples(tel)
     if day is not None:
         ns = ns.where(F.to_date("ts") == F.lit(day))
@@ -215,52 +213,60 @@ def report_network(t: Tables, day: dt.date | None = None) -> DataFrame:
 
 # --- zones (per company, one day, with seven retained days) ----------------------------------------
 
-def report_zones(t: Tables, day: dt.date, contract_now: dt.datetime) -> DataFrame:
-    """Per company, the day's zone dashboard: KPIs with the critical and the stable zone, hourly zone
-    availability by zone name, each zone's status against the contract target with its alert episodes,
-    and the seven latest daily uptimes per zone name.  Everything day-scoped reads only that day."""
-    tel = t.telemetry_samples
-    names = dimensions.zone_names(t.zone_catalog, tel)
-    status = zones.zone_status(tel, t.service_contracts, t.zone_catalog, day)
-    kpis = zones.company_kpis(status)
-    extreme = (zones.extreme_zones(status)
-               .join(names.withColumnRenamed("zone_id", "critical_zone_id").withColumnRenamed("zone_name", "critical_name"),
-                     "critical_zone_id", "left")
-               .join(names.withColumnRenamed("zone_id", "stable_zone_id").withColumnRenamed("zone_name", "stable_name"),
-                     "stable_zone_id", "left"))
-    hourly = (availability.availability_hourly_zone(tel, day)
-              .join(names, "zone_id", "left")
-              .groupBy("company_id", "zone_name")
+def report_zones(t: Tables, day: dt.date, keep: int = KEEP_ENTRIES) -> DataFrame:
+    """Per company with samples on ``day``, its zone dashboard as of that day.
+
+    ``dias`` holds the company's ``keep`` latest days up to ``day``: KPIs with the critical and the stable
+    zone, hourly zone availability by zone name, and each zone's status against that day's contract with
+    its alert episodes.  ``historico7dias`` holds the latest daily uptimes per zone name.  Nothing after
+    ``day`` is read, so a document built later equals the one built on the day."""
+    until = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
+    past = t.telemetry_samples.where(minute_of("data_hora") < until)
+    zone_days = shared(zones.zone_day_status(past))
+    latest = Window.partitionBy("company_id").orderBy(F.col("day").desc())
+    kept = (zone_days.select("company_id", "day").distinct()
+            .withColumns({"_r": F.row_number().over(latest), "_last": F.max("day").over(Window.partitionBy("company_id"))})
+            .where((F.col("_r") <= keep) & (F.col("_last") == F.lit(day))).select("company_id", "day"))
+    recent = past.withColumns({"company_id": F.col("id_empresa"), "day": F.to_date(minute_of("data_hora"))}).join(
+        kept, ["company_id", "day"], "left_semi").drop("company_id", "day")
+    by = ["company_id", "day"]
+    status = zones.status_of_days(zone_days.join(kept, by), t.service_contracts, t.zone_catalog)
+    extreme = zones.extreme_zones(status, by)
+    for kind in ("critical", "stable"):
+        extreme = dimensions.with_zone_name(extreme, t.zone_catalog, f"{kind}_zone_id", f"{kind}_name")
+    # Zones of a company can share a name; the higher id speaks for it, as in the history.
+    hourly = (dimensions.with_zone_name(availability.availability_hourly_zone(recent), t.zone_catalog)
+              .groupBy(*by, "zone_name", "hour").agg(F.max_by("availability", "zone_id").alias("availability"))
+              .groupBy(*by, "zone_name")
               .agg(F.map_from_entries(sorted_list(F.struct("hour", "availability"), "hour")).alias("h"))
-              .groupBy("company_id").agg(F.map_from_entries(F.collect_list(F.struct("zone_name", "h"))).alias("historico24h")))
-    episodes = alerts.zone_day_episodes(tel, day).drop("day")
-    zone_rows = status.join(episodes, ["company_id", "zone_id"], "left")
+              .groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("zone_name", "h"))).alias("historico24h")))
+    zone_rows = status.join(alerts.zone_day_episodes(recent), [*by, "zone_id"], "left")
     zone_entry = F.struct(
         F.col("zone_id").alias("idZona"), F.col("zone_name").alias("nomeZona"), F.col("displays").alias("totalDisplays"),
         F.col("uptime"), F.col("target").alias("metaDisponibilidade"), F.col("status"),
         F.struct(*[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in alerts.METRICS_WITH_TOTAL])
         .alias("alertas"))
-    zone_map = zone_rows.groupBy("company_id").agg(F.map_from_entries(F.collect_list(F.struct(
+    zone_map = zone_rows.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct(
         F.col("zone_id").cast("string"), zone_entry))).alias("zonas"))
-    history = zones.zone_uptime_history(zones.zone_day_status(tel), names)
-    hist_map = (history.groupBy("company_id", "zone_name")
-                .agg(F.map_from_entries(sorted_list(F.struct(F.col("day"), F.col("uptime")), "day")).alias("d"))
-                .select("company_id", "zone_name",
-                        F.transform_keys("d", lambda k, v: F.date_format(k, "dd-MM")).alias("d"))
-                .groupBy("company_id").agg(F.map_from_entries(F.collect_list(F.struct("zone_name", "d"))).alias("historico7dias")))
-    out = (kpis.join(extreme, "company_id").join(hourly, "company_id", "left").join(zone_map, "company_id", "left")
-           .join(hist_map, "company_id", "left"))
-    label = day.strftime("%d-%m-%Y")
+    label = F.date_format("day", "dd-MM-yyyy")
     entry = F.struct(
-        F.lit(label).alias("data"), F.col("company_id").alias("idEmpresa"),
+        label.alias("data"), F.col("company_id").alias("idEmpresa"),
         F.struct(F.col("displays").alias("totalDisplays"), F.col("zones").alias("totalZonas"),
                  F.col("zones_with_alerts").alias("zonasComAlerta"), F.col("uptime").alias("uptimeGeral"),
                  F.struct(F.col("critical_zone_id").alias("idZona"), F.col("critical_name").alias("nomeZona")).alias("zonaCritica"),
                  F.struct(F.col("stable_zone_id").alias("idZona"), F.col("stable_name").alias("nomeZona")).alias("zonaEstavel"))
         .alias("kpis"),
         "historico24h", "zonas")
-    doc = F.struct(F.create_map(F.lit(label), entry).alias("dias"), F.col("historico7dias"))
-    return out.select("company_id", F.lit(day).alias("day"), doc.alias("document"))
+    days = (zones.company_kpis(status, by).join(extreme, by).join(hourly, by, "left").join(zone_map, by, "left")
+            .groupBy("company_id").agg(sorted_list(F.struct("day", label.alias("k"), entry.alias("v")), "day").alias("d"))
+            .select("company_id", F.map_from_entries(F.transform("d", lambda x: F.struct(x["k"], x["v"]))).alias("dias")))
+    names = dimensions.with_zone_name(zone_days.select("zone_id").distinct(), t.zone_catalog)
+    history = (zones.zone_uptime_history(zone_days, names, keep).groupBy("company_id", "zone_name")
+               .agg(sorted_list(F.struct("day", label.alias("k"), "uptime"), "day").alias("d"))
+               .select("company_id", "zone_name", F.map_from_entries(F.transform("d", lambda x: F.struct(x["k"], x["uptime"]))).alias("d"))
+               .groupBy("company_id").agg(F.map_from_entries(F.collect_list(F.struct("zone_name", "d"))).alias("historico7dias")))
+    return days.join(history, "company_id", "left").select(
+        "company_id", F.lit(day).alias("day"), F.struct("dias", "historico7dias").alias("document"))
 
 
 # --- incidents (per company, one day of hourly snapshots) ------------------------------------------
@@ -280,9 +286,10 @@ def report_incidents(t: Tables, day: dt.date) -> DataFrame:
     inc = offline.incidents_day_over_day(tel, reg, day)
     rows = (per_snap.join(newly, ["company_id", "snapshot"], "left").join(dod, ["company_id", "snapshot"], "left")
             .join(inc, "company_id", "left"))
-    label = F.date_format("snapshot", "HH:mm")
+    # The day's last snapshot is taken at midnight and carries the next date.
+    label = F.date_format("snapshot", "yyyy-MM-dd HH:mm")
     value = F.struct(
-        F.lit(day).alias("Data"), label.alias("Hora"), F.col("registered").alias("quantidadeDisplays"),
+        F.to_date("snapshot").alias("Data"), F.date_format("snapshot", "HH:mm").alias("Hora"), F.col("registered").alias("quantidadeDisplays"),
         F.col("offline").alias("quantidadeOffline"), F.col("macs").alias("displaysOffline"),
         F.col("delta").alias("comparacaoQtdOff"),
         F.struct(F.col("incidents_yesterday").alias("incidentesOntem"), F.col("incidents_today").alias("incidentesHoje"),
@@ -295,13 +302,12 @@ def report_incidents(t: Tables, day: dt.date) -> DataFrame:
 
 # --- operations (per company, three periods) -------------------------------------------------------
 
-def _period_daily_series(tel: DataFrame, samples: DataFrame) -> DataFrame:
+def _period_daily_series(samples: DataFrame) -> DataFrame:
     """Per (company, days): the current period's calendar availability per date (one day at a time),
     ascending, and its clamped projection."""
-    tagged = tag_periods(samples, company_anchor(tel, samples)).where(F.col("side") == "current")
+    tagged = tag_periods(samples).where(F.col("side") == "current")
     per_day = (tagged.groupBy("company_id", "days", "day", "display_id").agg(F.sum("downtime").alias("d"))
                .groupBy("company_id", "days", "day").agg(F.sum("d").alias("down"), F.count("*").alias("n")))
-    from fleetscope.operators.periods import calendar_availability
     per_day = per_day.withColumn("a", calendar_availability(F.col("down"), F.col("n"), 1))
     series = per_day.groupBy("company_id", "days").agg(sorted_list(F.struct("day", "a"), "day").alias("s"))
     return series.select("company_id", "days",
@@ -310,18 +316,23 @@ def _period_daily_series(tel: DataFrame, samples: DataFrame) -> DataFrame:
                          linear_projection(F.transform("s", lambda x: x["a"]), clamp=True, digits=2).alias("projecao"))
 
 
-def _ticket_windows(tk: DataFrame, now: dt.datetime, sla: float) -> DataFrame:
+def _ticket_windows(tk: DataFrame, now: dt.datetime) -> DataFrame:
     flow = tickets.ticket_flow(tk, now)
     mttr = tickets.ticket_mttr(tk, now).where(F.col("days") > 0)
-    sla_c = tickets.ticket_sla_compliance(tk, now, sla)
     rank = tickets.ticket_zone_ranking(tk, now).where(F.col("days") > 0)
-    return flow.join(mttr, "days").join(sla_c, "days").join(rank, "days")
+    return flow.join(mttr, "days").join(rank, "days")
+
+
+def _company_sla(contracts: DataFrame, companies: DataFrame, now: dt.datetime) -> DataFrame:
+    """(company_id, sla_minutes): the repair time that the company's valid contract allows."""
+    valid = dimensions.valid_contracts(contracts, now).select("company_id", "c.sla_minutes")
+    return (companies.join(valid, "company_id", "left")
+            .select("company_id", F.coalesce("sla_minutes", F.lit(dimensions.DEFAULT_SLA_MINUTES)).alias("sla_minutes")))
 
 
-def report_operations(t: Tables, ticket_now: dt.datetime, contract_now: dt.datetime,
-                      sla_minutes: float = 45) -> DataFrame:
+def report_operations(t: Tables, ticket_now: dt.datetime, contract_now: dt.datetime) -> DataFrame:
     tel = t.telemetry_samples
-    samples = shared(gap_samples(tel))
+    samples = shared(gap_samples(tel, anchor=True))
     tk = ticket_ingest(t.ticket_exports)
     facts = scoring.with_breach(scoring.company_period_facts(tel, tk, t.service_contracts, ticket_now, contract_now,
                                                              samples))
@@ -333,10 +344,15 @@ def report_operations(t: Tables, ticket_now: dt.datetime, contract_now: dt.datet
                       "delta", "trend", "displays", "displays_with_outage", "outages",
                       zones.recurrence_risk(F.col("outages")).alias("risco")))
     zone_lists = zone_rows.groupBy("company_id", "days").agg(sorted_list(F.col("z"), "idZona").alias("zonas"))
+    sla = _company_sla(t.service_contracts, facts.select("company_id").distinct(), contract_now)
+    # Whole minutes in contracts: a short list, whatever the number of companies.
+    limits = {r[0] for r in t.service_contracts.select("sla").distinct().collect() if r[0] is not None}
+    compliance = tickets.sla_compliance(tk, ticket_now, sorted(limits | {dimensions.DEFAULT_SLA_MINUTES}))
     f = (facts.where(F.col("rows") > 0)
          .join(health, ["company_id", "days"]).join(risk.withColumnRenamed("score", "risk_score"), ["company_id", "days"])
-         .join(labels, ["company_id", "days"]).join(_period_daily_series(tel, samples), ["company_id", "days"], "left")
-         .join(zone_lists, ["company_id", "days"], "left").join(_ticket_windows(tk, ticket_now, sla_minutes), "days", "left"))
+         .join(labels, ["company_id", "days"]).join(_period_daily_series(samples), ["company_id", "days"], "left")
+         .join(zone_lists, ["company_id", "days"], "left").join(_ticket_windows(tk, ticket_now), "days", "left")
+         .join(sla, "company_id").join(compliance, ["sla_minutes", "days"], "left"))
     diff = F.col("downtime") - F.col("downtime_previous")
     period = F.struct(
         F.struct(F.col("score").alias("nota"), F.col("status"), F.col("change").alias("variacao_pts"),
@@ -350,7 +366,7 @@ def report_operations(t: Tables, ticket_now: dt.datetime, contract_now: dt.datet
         F.struct(F.col("level").alias("nivel"), F.col("days_to_breach").alias("dias_para_violacao"),
                  F.col("breach_label").alias("label")).alias("risco_operacional"),
         F.struct(F.col("mttr_mean").alias("medio_min"), F.col("mttr_min").alias("melhor_min"),
-                 F.col("mttr_max").alias("pior_min"), F.lit(sla_minutes).alias("meta_min"),
+                 F.col("mttr_max").alias("pior_min"), F.col("sla_minutes").cast("double").alias("meta_min"),
                  F.struct(F.col("best_zone_id").alias("zona"), F.col("best_mttr").alias("mttr_min")).alias("melhor_zona"),
                  F.struct(F.col("worst_zone_id").alias("zona"), F.col("worst_mttr").alias("mttr_min")).alias("pior_zona")).alias("mttr"),
         F.struct(F.col("opened").alias("abertos"), F.col("closed").alias("fechados"),
@@ -359,7 +375,7 @@ def report_operations(t: Tables, ticket_now: dt.datetime, contract_now: dt.datet
         F.coalesce(F.col("zonas"), F.array()).alias("zonas"))
     summary = F.struct(F.col("opened").alias("abertos"), F.col("closed").alias("fechados"),
                        F.col("compliance").alias("percentual_dentro_sla"), F.col("mttr_mean").alias("mttr_medio_min"),
-                       F.lit(sla_minutes).alias("sla_min"))
+                       F.col("sla_minutes").cast("double").alias("sla_min"))
     docs = f.groupBy("company_id").agg(
         F.map_from_entries(F.collect_list(
             F.struct(_period_name(F.col("days")).alias("k"), period.alias("v")))).alias("periodos"),
@@ -426,7 +442,7 @@ def report_period(t: Tables, days: int, ticket_now: dt.datetime) -> DataFrame:
     override, ``medio`` unaccented as published) and zones (outages, risk band, outage dates and their
     projection, share of the company's all-time displays)."""
     tel = t.telemetry_samples
-    tagged = tag_periods(gap_samples(tel), company_anchor(tel), [days])
+    tagged = tag_periods(gap_samples(tel, anchor=True), [days])
     cur = F.col("side") == "current"
     tot = (tagged.groupBy("company_id", "days")
            .agg(F.count_if(cur).alias("rows"), F.count_if(~cur).alias("rows_prev"),

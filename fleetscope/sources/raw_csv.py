@@ -3,17 +3,15 @@
 Each file is read whole so that every line keeps its exact line number (``linha``; the header is line 1)
 and its file name (``arquivo``), which together identify a line across re-uploads.  Header names are
 trimmed and values skip leading spaces.  Agents of different versions write different headers (older
-ones have no temperature columns, and column order can change), so each distinct header layout is
-parsed by name and the layouts are unioned, with the declared schema's missing columns left null.
+ones have no temperature columns, and column order can change), so a value is found by the position of
+its column's name in the file's own header; columns that a file lacks are null.
 """
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
-import io
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,16 +20,20 @@ from fleetscope.sources.catalog import PROCESS_SAMPLES, TELEMETRY_SAMPLES
 FEED_SCHEMAS = {"dados": TELEMETRY_SAMPLES, "processos": PROCESS_SAMPLES}
 
 
-def _header_names(header: str) -> list[str]:
-    return [c.strip() for c in next(csv.reader(io.StringIO(header)))]
+#: Columns that a landed file may have, known or not.
+MAX_COLUMNS = 64
+
+
+def _files(spark: SparkSession, folder: str, feed: str, day: dt.date | None) -> DataFrame:
+    pattern = f"{feed}_*_{day.strftime('%d_%m_%Y')}_*.csv" if day else f"{feed}_*.csv"
+    return spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
 
 
 def raw_lines(spark: SparkSession, folder: str, feed: str, day: dt.date | None = None,
               landing_prefix: str = "raw/") -> DataFrame:
     """(arquivo, linha, header, text) for every non-empty data line of the feed's files (one day's when
     ``day`` is given, chosen by file name before anything is read)."""
-    pattern = f"{feed}_*_{day.strftime('%d_%m_%Y')}_*.csv" if day else f"{feed}_*.csv"
-    files = (spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
+    files = (_files(spark, folder, feed, day)
              .select(F.col("_metadata.file_name").alias("name"), F.split("value", r"\r?\n").alias("lines")))
     exploded = files.select("name", F.col("lines")[0].alias("header"), F.posexplode("lines").alias("pos", "text"))
     return (exploded.where((F.col("pos") > 0) & (F.length(F.trim("text")) > 0))
@@ -39,36 +41,31 @@ def raw_lines(spark: SparkSession, folder: str, feed: str, day: dt.date | None =
                     (F.col("pos") + 1).cast("long").alias("linha"), "header", "text"))
 
 
+def _cells(text: str) -> Column:
+    """The values of a CSV line, as many as the widest file may have."""
+    names = [f"c{i}" for i in range(MAX_COLUMNS)]
+    row = F.from_csv(text, ", ".join(f"{n} string" for n in names), {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"})
+    return F.transform(F.array(row), lambda r: F.array(*[r[n] for n in names]))[0]
+
+
 def read_raw_csv(spark: SparkSession, folder: str, feed: str, day: dt.date | None = None,
                  landing_prefix: str = "raw/") -> DataFrame:
-    """Raw lines of one feed parsed into the declared schema of its landed table."""
-    schema = FEED_SCHEMAS[feed]
+    """Raw lines of one feed parsed into the declared schema of its landed table.
+
+    Raises FileNotFoundError when the day (or the folder) has no file of the feed, so that a failed
+    upload is not taken for a quiet day.  Every file is read once, whatever its header."""
     lines = raw_lines(spark, folder, feed, day, landing_prefix)
-    # The distinct header layouts are a handful of short strings, whatever the number of files.
-    layouts = [r.header for r in lines.select("header").distinct().collect()]
-    parts = []
-    known = {f.name: f.dataType for f in schema.fields}
-    for layout in layouts:
-        names = _header_names(layout)
-        file_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        parsed = (lines.where(F.col("header") == F.lit(layout))
-                  .select("arquivo", "linha", F.from_csv("text", file_schema.simpleString(),
-                                                         {"ignoreLeadingWhiteSpace": "true"}).alias("r")))
-        cols = []
-        for f in schema.fields:
-            if f.name in ("arquivo", "linha"):
-                cols.append(F.col(f.name))
-            elif f.name in names:
-                cols.append(F.col(f"r.`{f.name}`").try_cast(known[f.name]).alias(f.name))
-            else:
-                cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        parts.append(parsed.select(*cols))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if _files(spark, folder, feed, day).isEmpty():
+        raise FileNotFoundError(f"no {feed} files in {folder}" + (f" for {day}" if day else ""))
+    parsed = lines.select("arquivo", "linha", _cells("text").alias("cells"), _cells("header").alias("names"))
+
+    def column(f: T.StructField) -> Column:
+        if f.name in ("arquivo", "linha"):
+            return F.col(f.name)
+        at = F.array_position("names", f.name).cast("int")  # 0 where the file lacks the column
+        return F.when(at > 0, F.get("cells", at - 1)).try_cast(f.dataType).alias(f.name)
+
+    return parsed.select(*[column(f) for f in FEED_SCHEMAS[feed].fields])
 
 
 def read_trusted(spark: SparkSession, path: str, days: list[dt.date] | None = None,

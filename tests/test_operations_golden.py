@@ -51,7 +51,7 @@ def week(spark, tmp_path_factory):
     spark.createDataFrame(contracts, SCHEMAS["service_contracts"]).write.parquet(str(folder / "service_contracts.parquet"))
     spark.createDataFrame([(1, "Zona Norte")], SCHEMAS["zone_catalog"]).write.parquet(str(folder / "zone_catalog.parquet"))
     spark.createDataFrame([(1, "AA", 1)], SCHEMAS["display_registry"]).write.parquet(str(folder / "display_registry.parquet"))
-    doc = reports.report_operations(Tables(spark, str(folder)), AS_OF, AS_OF, sla_minutes=45).collect()
+    doc = reports.report_operations(Tables(spark, str(folder)), AS_OF, AS_OF).collect()
     assert len(doc) == 1
     return doc[0].document.asDict(recursive=True)["periodos"]
 

@@ -1,5 +1,6 @@
 """Report documents checked against the flat queries they are built from, through a JSON round trip."""
 
+import datetime as dt
 import json
 import os
 
@@ -29,7 +30,9 @@ def test_zone_report_matches_zone_status(spark, data_root, tmp_path):
               for r in queries.alert_episodes(spark, base).where(F.col("day") == F.lit(queries.REPORT_DAY)).collect()}
     entries = []
     for d in docs:
-        (entry,) = d["dias"].values()
+        assert 1 <= len(d["dias"]) <= 7
+        assert max(dt.datetime.strptime(x, "%d-%m-%Y").date() for x in d["dias"]) == queries.REPORT_DAY
+        entry = d["dias"][f"{queries.REPORT_DAY:%d-%m-%Y}"]
         entries.append(entry)
         k = kpis[entry["idEmpresa"]]
         assert entry["kpis"]["uptimeGeral"] == k.uptime and entry["kpis"]["totalZonas"] == k.zones
@@ -41,6 +44,7 @@ def test_zone_report_matches_zone_status(spark, data_root, tmp_path):
                 assert n == alerts.get((entry["idEmpresa"], int(zid), metric), 0)
         for days in d["historico7dias"].values():
             assert 1 <= len(days) <= 7
+            assert all(dt.datetime.strptime(x, "%d-%m-%Y").date() <= queries.REPORT_DAY for x in days)
     hourly = queries.availability_hourly_zone(spark, base).where(F.col("day") == F.lit(queries.REPORT_DAY))
     names = {r.zone_id: r.zone_name for r in queries.zone_names(spark, base).collect()}
     want = {}
@@ -66,10 +70,10 @@ def test_fortnight_report_matches_comparison(spark, sf_dir, tmp_path):
 
 def test_incident_report_matches_snapshots(spark, sf_dir, tmp_path):
     docs = _docs(spark, queries.report_incidents(spark, sf_dir), ["company_id", "day", "snapshot"], tmp_path, "inc")
-    counts = {(r.company_id, f"{r.snapshot:%H:%M}"): r for r in queries.offline_day_over_day(spark, sf_dir).collect()}
+    counts = {(r.company_id, f"{r.snapshot:%Y-%m-%d %H:%M}"): r for r in queries.offline_day_over_day(spark, sf_dir).collect()}
     newly = {}
     for r in queries.newly_offline(spark, sf_dir).collect():
-        newly[(r.company_id, f"{r.snapshot:%H:%M}")] = newly.get((r.company_id, f"{r.snapshot:%H:%M}"), 0) + 1
+        newly[(r.company_id, f"{r.snapshot:%Y-%m-%d %H:%M}")] = newly.get((r.company_id, f"{r.snapshot:%Y-%m-%d %H:%M}"), 0) + 1
     assert len(docs) == len(counts)
     rows = queries.report_incidents(spark, sf_dir).select("company_id", "snapshot", F.to_json("document").alias("j"))
     for r in rows.collect():
@@ -101,15 +105,13 @@ def test_period_report_matches_row_uptime(spark, sf_dir):
         assert r.document.kpis.uptime.atual == up[r.company_id].uptime
 
 
-def test_hardware_history_is_one_point_per_minute(spark, sf_dir):
+def test_hardware_history_keeps_every_line(spark, sf_dir):
     latest = {r.display_id: r for r in queries.latest_sample(spark, sf_dir).collect()}
     for r in queries.report_hardware(spark, sf_dir).collect():
-        hist = r.document.historico_dados
-        assert 1 <= len(hist) <= 1440
-        assert len({h.data_hora for h in hist}) == len(hist)
-        cards = r.document.dashboard.cards
         last = latest[r.display_id]
+        cards, end = r.document.dashboard.cards, r.document.historico_dados[-1]
         assert (cards.cpu.percentual, cards.ram.percentual) == (last.cpu_pct, last.ram_pct)
+        assert (end.cpu_porcentagem, end.ram_porcentagem) == (last.cpu_pct, last.ram_pct)
 
 
 def test_network_report_matches_kpis_on_latest_day(spark, sf_dir):
