@@ -25,11 +25,9 @@ def shard_by_size(rows: DataFrame, order: Sequence[str], size: str, n_shards: in
         rows.select(F.struct(*keep).alias("_row"), *(F.col(c).alias(f"_key{i}") for i, c in enumerate(order)),
                     F.coalesce(F.col(size), F.lit(0)).cast("long").alias("_size"), F.lit(1).cast("long").alias("_one")),
         [*(f"_key{i}" for i in range(len(order))), "_size", "_row"], ["_size", "_one"])
-    total = ranked.agg(F.coalesce(F.sum("_size"), F.lit(0)).alias("_total"))
+    total = max(1, ranked.agg(F.sum("_size")).first()[0] or 0)
     middle = F.col("_size_before") + F.col("_size") / 2
-    placed = ranked.join(F.broadcast(total)).withColumn(  # a single row
-        "shard", F.when(F.col("_total") == 0, 0)
-        .otherwise(F.least(F.floor(middle * n_shards / F.greatest("_total", F.lit(1))), F.lit(n_shards - 1))).cast("int"))
+    placed = ranked.withColumn("shard", F.least(F.floor(middle * n_shards / total), F.lit(n_shards - 1)).cast("int"))
     first = placed.groupBy("shard").agg(F.min("_one_before").alias("_first"))
     return placed.join(F.broadcast(first), "shard").select(  # a row per shard
         "_row.*", "shard", (F.col("_one_before") - F.col("_first")).alias("slot"))
