@@ -6,7 +6,7 @@ lines whose ``data_hora`` parses day first (with or without seconds) are samples
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.parse import file_day, minute_of
@@ -20,7 +20,7 @@ def with_minute(raw: DataFrame, text_col: str = "data_hora") -> DataFrame:
     return raw.withColumn("ts", minute_of(text_col))
 
 
-def readable_samples(raw: DataFrame, *cols: str) -> DataFrame:
+def readable_samples(raw: DataFrame, *cols: Column | str) -> DataFrame:
     """Lines with a readable time, projected to ``arquivo, linha, ts`` and ``cols``; copies not removed."""
     return (raw.select(*LINE, minute_of("data_hora").alias("ts"), *cols)
                .where(F.col("ts").isNotNull()))

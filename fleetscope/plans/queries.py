@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import (
-    alerts, availability, dimensions, gaps, ingest, network, offline, periods, processes, scoring, sketches, tickets,
-    zones,
+    alerts, availability, dimensions, faults, gaps, ingest, network, offline, periods, processes, scoring, sketches,
+    statements, tickets, usage, zones,
 )
 from fleetscope.plans import history, reports
 from fleetscope.sources import tickets as ticket_source
@@ -376,3 +376,31 @@ def report_fortnight(spark: SparkSession, base_dir: str, now: dt.datetime = TICK
 
 def report_period(spark: SparkSession, base_dir: str, days: int = 7, now: dt.datetime = TICKET_MOMENT) -> DataFrame:
     return reports.report_period(_t(spark, base_dir), days, now)
+
+
+# --- costs, forecasts and shared faults ---------------------------------------------------------
+
+def data_volume_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return usage.data_volume_daily(_t(spark, base_dir).telemetry_samples)
+
+
+def disk_full_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return usage.disk_full_forecast(_t(spark, base_dir).telemetry_samples)
+
+
+def process_footprint_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return usage.process_footprint_daily(_t(spark, base_dir).process_samples)
+
+
+def monthly_contract_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return statements.monthly_contract_statement(t.telemetry_samples, t.service_contracts)
+
+
+def zone_blackouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return faults.zone_blackouts(_t(spark, base_dir).telemetry_samples)
+
+
+def outage_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return faults.outage_tickets(t.telemetry_samples, t.ticket_exports)
