@@ -157,3 +157,27 @@ SELECT mac, 'silent', registrations FROM reg WHERE mac NOT IN (SELECT mac FROM r
 UNION ALL
 SELECT mac, 'duplicate', registrations FROM reg WHERE ids > 1
 """
+
+DAILY_LOAD_SQL = f"""
+WITH landed AS (
+  SELECT 'dados' AS feed, arquivo, linha, id_empresa, {_TS} AS ts FROM telemetry_samples
+  UNION ALL SELECT 'processos', arquivo, linha, id_empresa, {_TS} FROM process_samples
+),
+per_line AS (
+  SELECT feed, arquivo, linha, count(*) AS copies, bool_and(id_empresa IS NOT NULL AND ts IS NOT NULL) AS good,
+         CAST(try_strptime(regexp_extract(arquivo, '_(\\d{{2}}_\\d{{2}}_\\d{{4}})_', 1), '%d_%m_%Y') AS DATE) AS file_day
+  FROM landed GROUP BY feed, arquivo, linha
+),
+per_day AS (
+  SELECT file_day, feed, count(DISTINCT arquivo) AS files, CAST(sum(copies) AS BIGINT) AS received,
+         count(*) AS lines, count(*) FILTER (WHERE good) AS written
+  FROM per_line WHERE file_day IS NOT NULL GROUP BY file_day, feed
+),
+dates AS (
+  SELECT CAST(unnest(generate_series(min(file_day), max(file_day), INTERVAL 1 DAY)) AS DATE) AS file_day FROM per_day
+)
+SELECT file_day, feed, CASE WHEN files > 0 THEN 'loaded' ELSE 'missing' END AS status, coalesce(files, 0) AS files,
+       coalesce(received, 0) AS received, coalesce(lines, 0) AS lines, coalesce(written, 0) AS written,
+       coalesce(lines - written, 0) AS rejected
+FROM dates CROSS JOIN (VALUES ('dados'), ('processos')) AS feeds(feed) LEFT JOIN per_day USING (file_day, feed)
+"""

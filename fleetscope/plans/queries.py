@@ -16,7 +16,9 @@ from fleetscope.operators import (
     alerts, availability, dimensions, faults, gaps, ingest, network, offline, periods, processes, scoring, sketches,
     statements, tickets, usage, zones,
 )
+from fleetscope.plans import daily_load as loads
 from fleetscope.plans import history, reports
+from fleetscope.session import new_folder
 from fleetscope.sources import tickets as ticket_source
 from fleetscope.sources.catalog import Tables
 
@@ -404,3 +406,12 @@ def zone_blackouts(spark: SparkSession, base_dir: str) -> DataFrame:
 def outage_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return faults.outage_tickets(t.telemetry_samples, t.ticket_exports)
+
+
+# --- loads --------------------------------------------------------------------------------------
+
+def daily_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load all landed files into a trusted layer in a new shared folder; the account of every day."""
+    t, out_dir = _t(spark, base_dir), new_folder(spark, "daily-load")
+    loads.load_days(t.telemetry_samples, t.process_samples, out_dir)
+    return loads.day_accounts(spark, out_dir)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+from functools import cache
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: timestamps are zone-less wall-clock times, so the session zone is UTC;
@@ -40,3 +44,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         return configured
     return spark.conf.get("spark.checkpoint.dir", None) or None
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="fleetscope-")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path not used before, in the shared checkpoint folder.
+
+    A local session without that setting gets a temporary folder; on a cluster it is an error, because
+    executors could not read each other's files there."""
+    shared = checkpoint_dir(spark)
+    if not shared:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        shared = _local_folder()
+    return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
