@@ -20,10 +20,6 @@ from fleetscope.sources.catalog import PROCESS_SAMPLES, TELEMETRY_SAMPLES
 FEED_SCHEMAS = {"dados": TELEMETRY_SAMPLES, "processos": PROCESS_SAMPLES}
 
 
-#: Columns that a landed file may have, known or not.
-MAX_COLUMNS = 64
-
-
 def _files(spark: SparkSession, folder: str, feed: str, day: dt.date | None) -> DataFrame:
     pattern = f"{feed}_*_{day.strftime('%d_%m_%Y')}_*.csv" if day else f"{feed}_*.csv"
     return spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
@@ -41,9 +37,9 @@ def raw_lines(spark: SparkSession, folder: str, feed: str, day: dt.date | None =
                     (F.col("pos") + 1).cast("long").alias("linha"), "header", "text"))
 
 
-def _cells(text: str) -> Column:
-    """The values of a CSV line, as many as the widest file may have."""
-    names = [f"c{i}" for i in range(MAX_COLUMNS)]
+def _cells(text: str, width: int) -> Column:
+    """The first ``width`` values of a CSV line."""
+    names = [f"c{i}" for i in range(width)]
     row = F.from_csv(text, ", ".join(f"{n} string" for n in names), {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"})
     return F.transform(F.array(row), lambda r: F.array(*[r[n] for n in names]))[0]
 
@@ -53,11 +49,14 @@ def read_raw_csv(spark: SparkSession, folder: str, feed: str, day: dt.date | Non
     """Raw lines of one feed parsed into the declared schema of its landed table.
 
     Raises FileNotFoundError when the day (or the folder) has no file of the feed, so that a failed
-    upload is not taken for a quiet day.  Every file is read once, whatever its header."""
+    upload is not taken for a quiet day.  The headers are read first, as the widest sets how many values
+    of a line are parsed."""
     lines = raw_lines(spark, folder, feed, day, landing_prefix)
-    if _files(spark, folder, feed, day).isEmpty():
+    header = F.substring_index("value", "\n", 1)
+    width = _files(spark, folder, feed, day).agg(F.max(F.size(F.split(header, ",")))).first()[0]
+    if width is None:
         raise FileNotFoundError(f"no {feed} files in {folder}" + (f" for {day}" if day else ""))
-    parsed = lines.select("arquivo", "linha", _cells("text").alias("cells"), _cells("header").alias("names"))
+    parsed = lines.select("arquivo", "linha", _cells("text", width).alias("cells"), _cells("header", width).alias("names"))
 
     def column(f: T.StructField) -> Column:
         if f.name in ("arquivo", "linha"):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.plans import jobs
 from fleetscope.sources.catalog import Tables
-from fleetscope.sources.raw_csv import read_raw_csv, read_trusted
+from fleetscope.sources.raw_csv import FEED_SCHEMAS, read_raw_csv, read_trusted
 
 
 def _write_csv(path, header, rows):
@@ -78,3 +78,10 @@ def test_ticket_and_owner_tables_round_trip(spark, sf_dir, tmp_path):
     assert owned + rejected == lines
     jobs.top_process_documents(t, out)
     assert spark.read.text(f"{out}/client/top_processes").count() == queries.report_top_processes_documents(spark, sf_dir).count()
+
+
+def test_known_columns_are_read_however_far_right_they_stand(spark, tmp_path):
+    # A made-up file with a hundred unknown columns before a known one.
+    known = next(f.name for f in FEED_SCHEMAS["dados"].fields if f.name not in ("arquivo", "linha") and f.dataType.simpleString() == "string")
+    (tmp_path / "dados_AA_01_01_2026_gw001.csv").write_text(",".join([*(f"x{i}" for i in range(100)), known]) + "\n" + "0," * 100 + "here\n")
+    assert [r[known] for r in read_raw_csv(spark, str(tmp_path), "dados").collect()] == ["here"]
