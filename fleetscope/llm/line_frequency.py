@@ -55,16 +55,20 @@ def measures(docs: DataFrame, host: str = "source") -> DataFrame:
         F.expr(_COVERED).alias("n_repeat_words"), F.xxhash64("_text").alias("text_key"), per_line.alias("lines"))
 
 
-def frequent_lines(measured: DataFrame, max_documents: int) -> DataFrame:
-    """Lines (host, line) that stand in more than ``max_documents`` different texts of their host.
+def frequent_lines(measured: DataFrame, max_share: float, max_documents: int) -> DataFrame:
+    """Lines (host, line) that stand in more than ``max_share`` of the different texts of their host, and
+    in more than ``max_documents`` of them.
 
     Copies of one text count once: exact copies are a matter for deduplication, not a sign of a
-    template.
+    template.  Texts without lines do not count.
     """
+    texts = measured.where(F.size("lines") > 0).select("host", "text_key").distinct().groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("texts"))
     lines = measured.select("host", "text_key", F.explode(F.array_distinct("lines.line")).alias("line"))
     return (lines.groupBy("host", "line", "text_key").agg(F.lit(1).alias("one"))
             .groupBy("host", "line").agg(F.sum("one").alias("documents"))
-            .where(F.col("documents") > max_documents).select("host", "line", "documents"))
+            .where(F.col("documents") > max_documents)
+            .join(texts, F.col("host").eqNullSafe(F.col("_host")))
+            .where(F.col("documents") > max_share * F.col("texts")).select("host", "line", "documents"))
 
 
 def removed_lines(measured: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -79,16 +83,17 @@ def removed_lines(measured: DataFrame, frequent: DataFrame) -> DataFrame:
         F.sum(F.col("words") * F.col("n")).alias("words_removed"), F.collect_set("line").alias("removed"))
 
 
-def judge(docs: DataFrame, host: str = "source", max_documents: int = 50, least_left: float = 0.2) -> DataFrame:
+def judge(docs: DataFrame, host: str = "source", max_share: float = 0.05, max_documents: int = 3, least_left: float = 0.2) -> DataFrame:
     """Measures of every document, with ``base_failed``, ``words_removed``, ``removed`` and ``kept``.
 
     A document fails the base rules with fewer than 50 words or when over half of its words repeat.
-    Lines in more than ``max_documents`` different texts of a host count as removed; a document that
-    keeps less than ``least_left`` of its words is depleted and not kept.  Null hosts form one host.
+    Lines in more than ``max_share`` of the different texts of a host count as removed, so that the verdict
+    does not depend on the host's size; those in ``max_documents`` texts or fewer always stay.  A document
+    that keeps less than ``least_left`` of its words is depleted and not kept.  Null hosts form one host.
     Repeated rows give repeated results; an empty table gives an empty table.
     """
     measured = written(measures(docs, host), "measures")
-    removed = removed_lines(measured, written(frequent_lines(measured, max_documents), "frequent")).select(
+    removed = removed_lines(measured, written(frequent_lines(measured, max_share, max_documents), "frequent")).select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("host").alias("_host"),
         "words_removed", "removed")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

@@ -134,6 +134,13 @@ def test_frequent_lines_go_and_depleted_documents_with_them(spark):
     assert clean == {**{i: own[i] for i in range(8)}, 9: docs[9][1], 10: own[8]}
 
 
+@pytest.mark.parametrize("n", [40, 400])
+def test_frequent_lines_do_not_depend_on_the_size_of_the_host(spark, n):
+    docs = [(i, "\n".join([f"{'abcdefghij'[i % 10]}{'abcdefghij'[i // 10 % 10]}{'abcdefghij'[i // 100]} own", *["often here"] * (i % 8 == 0), *["seldom here"] * (i % 40 == 0)]), None) for i in range(n)]
+    got = line_frequency.judge(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["words_removed"] for r in got} == {i: 2 * (i % 8 == 0) for i in range(n)}
+
+
 def groups_by_hand(texts, width, percent):
     upper = {c: c + 32 for c in range(65, 91)}
     sets = {}
