@@ -20,8 +20,8 @@ UNDETERMINED = "und"
 
 @cache
 def _letters() -> np.ndarray:
-    """For every code point of the basic plane, whether it is a letter."""
-    return np.fromiter((chr(i).isalpha() for i in range(1 << 16)), bool, 1 << 16)
+    """For every code point, whether it is a letter."""
+    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
 def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -32,7 +32,7 @@ def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     joined = (" " + " ".join(texts) + " ").lower() if texts else "  "
     sizes = [len(t) if t.isascii() else len(t.lower()) for t in texts]
     code = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
-    letter = _letters()[np.minimum(code, 0xFFFF)] | (code > 0xFFFF)
+    letter = _letters()[code]
     code = np.where(letter, code, 32)
     mixed = (code[:-2] * np.uint32(0x9E3779B1)) ^ (code[1:-1] * np.uint32(0x85EBCA6B)) ^ (code[2:] * np.uint32(0xC2B2AE35))
     inside = letter[1:-1]
