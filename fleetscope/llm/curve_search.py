@@ -59,16 +59,38 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, n_curves: int = 4
     vec_id.  Score is the Euclidean distance in double precision; ties go to the smaller vec_id.
     Vectors that ``usable`` leaves out take no part.  With ``k`` candidates or fewer all are returned.
 
+    Equal vectors are searched as one, under their smallest vec_id, and each find then stands for the
+    smallest ``k`` + 1 vec_ids that share it: no query needs more of them.
+    """
+    rows = usable(vectors)
+    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    copies = written(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1), "copies")
+    first = copies.where("copy = 1").select(F.col("vec_id").alias("first_id"), "embedding")
+    asked = written(rows.where(is_query & F.col("vec_id").isNotNull()).join(first, "embedding").select(F.col("vec_id").alias("query_id"), "first_id"), "asked")
+    distinct = first.join(asked.select("first_id").distinct().withColumn("asked", F.lit(True)), "first_id", "left").select(
+        F.col("first_id").alias("vec_id"), "embedding", F.coalesce("asked", F.lit(False)).alias("asked"))
+    found = _search(written(distinct, "distinct"), k, n_curves, recall, seed).unionByName(
+        asked.select("first_id").distinct().select(F.col("first_id").alias("query_id"), F.col("first_id").alias("vec_id"), F.lit(0.0).alias("score")))
+    shared = copies.join(first, "embedding").select(F.col("first_id").alias("vec_id"), F.col("vec_id").alias("copy_id"))
+    rank = lambda key: F.row_number().over(Window.partitionBy(key).orderBy("score", "vec_id"))
+    best = found.join(shared, "vec_id").select(F.col("query_id").alias("first_id"), F.col("copy_id").alias("vec_id"), "score").withColumn(
+        "rank", rank("first_id")).where(F.col("rank") <= k + 1).drop("rank")
+    return asked.join(best, "first_id").where("vec_id <> query_id").withColumn("rank", rank("query_id")).where(
+        F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _search(rows: DataFrame, k: int, n_curves: int, recall: float, seed: int) -> DataFrame:
+    """The ``k`` nearest others found for every ``asked`` one of different vectors: query_id, vec_id, score.
+
     Every ordering is range-partitioned and cut into blocks.  A query goes to the blocks that its window
     touches, each block gives its nearest vectors by exact distance, and the finds of all blocks are
     merged.  The window's width comes from a sample: narrow for vectors with structure, and most of the
     table for pure noise, which has no order to use.
     """
-    rows = usable(vectors)
     n = rows.count()
     answer = "query_id long, vec_id long, score double"
     if n < 2:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return rows.sparkSession.createDataFrame([], answer)
     # The first rows by hash are a random sample, and the same one in every run.
     sample = np.asarray([r[0] for r in rows.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").select("embedding").limit(SAMPLE).collect()])
     curves = Curves.fitted(sample, n_curves, seed)
@@ -83,13 +105,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, n_curves: int = 4
                             ["curve", "place", "vec_id"], ["one"])
     ranked = written(placed.select("curve", "vec_id", (F.col("one_before") - F.col("curve") * n).alias("at")), "ranked")
     block = lambda at: F.floor(at / BLOCK).cast("int")
-    asked = is_query & F.col("vec_id").isNotNull()
-    parts = max(1, math.ceil(rows.where(asked).count() * min(1.0, (2 * reach + BLOCK) / n) / QUERIES))
+    parts = max(1, math.ceil(rows.where("asked").count() * min(1.0, (2 * reach + BLOCK) / n) / QUERIES))
     part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
     full = ranked.join(rows, "vec_id")
     blocks = full.select("curve", block(F.col("at")).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), "vec_id", "embedding")
     touched = F.sequence(block(F.greatest(F.col("at") - reach, F.lit(0))), block(F.least(F.col("at") + reach, F.lit(n - 1))))
-    queries = full.where(asked).select("curve", F.explode(touched).alias("block"), part.alias("part"), "vec_id", "embedding")
+    queries = full.where("asked").select("curve", F.explode(touched).alias("block"), part.alias("part"), "vec_id", "embedding")
 
     def rerank(q: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -116,4 +137,4 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, n_curves: int = 4
     found = queries.groupBy(key).cogroup(blocks.groupBy(key)).applyInPandas(rerank, answer)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", rank).where(
-        F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        F.col("rank") <= k).drop("rank")
