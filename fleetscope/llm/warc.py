@@ -69,10 +69,13 @@ def _plain(data: bytes, at: int) -> tuple[Part, int]:
     return Part(at, end + 4, headers, block), end + 4
 
 
-def _read(data: bytes, at: int) -> Part:
-    """The record, or the empty gzip member, that begins at ``at``; ValueError if none is whole there."""
+def _read(data: bytes, at: int) -> list[Part]:
+    """The record, or all parts of the gzip member, that begins at ``at``; ValueError if no record is whole there.
+
+    Parts of a gzip member have the byte range of the member.  An empty member is a part without headers.
+    """
     if not data.startswith(b"\x1f\x8b", at):
-        return _plain(data, at)[0]
+        return [_plain(data, at)[0]]
     inflate, out, view, to = zlib.decompressobj(31), [], memoryview(data), at
     try:
         while not inflate.eof and to < len(data):  # in steps, so that a member does not copy the rest of the file
@@ -84,11 +87,11 @@ def _read(data: bytes, at: int) -> Part:
         raise ValueError("gzip member is cut off")
     end, raw = min(to, len(data)) - len(inflate.unused_data), b"".join(out)
     if not raw:
-        return Part(at, end)
-    part, used = _plain(raw, 0)
-    if used != len(raw):
-        raise ValueError("more than one record in a gzip member")
-    return Part(at, end, part.headers, part.block)
+        return [Part(at, end)]
+    parts = [Part(at, end, p.headers, p.block, p.gap) for p in salvage(raw)]
+    if all(p.gap for p in parts):
+        raise ValueError(parts[0].gap if parts else "no record in a gzip member")
+    return parts
 
 
 def salvage(data: bytes) -> Iterator[Part]:
@@ -100,21 +103,20 @@ def salvage(data: bytes) -> Iterator[Part]:
     at = 0
     while at < len(data):
         try:
-            part = _read(data, at)
+            parts = _read(data, at)
         except ValueError as error:
-            start, reason, part = at, str(error), None
+            start, reason, parts = at, str(error), []
             for found in _START.finditer(data, at + 1):
                 try:
-                    part = _read(data, found.start())
+                    parts = _read(data, found.start())
                     break
                 except ValueError:
                     continue
-            yield Part(start, part.start if part else len(data), gap=reason)
-            if part is None:
+            yield Part(start, parts[0].start if parts else len(data), gap=reason)
+            if not parts:
                 return
-        at = part.end
-        if part.headers:
-            yield part
+        at = parts[-1].end
+        yield from (p for p in parts if p.headers or p.gap)
 
 
 def revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
