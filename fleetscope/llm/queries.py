@@ -16,6 +16,7 @@ from fleetscope.llm import (
     packing,
     personal_data,
     token_archive,
+    url_filter,
     warc,
     water_filling,
 )
@@ -108,3 +109,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(kinds) - F.size(F.array_remove(kinds, kind))
     return found.select("row.doc_id", *(count(kind).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
                         F.sha2(text(base), 256).alias("base_sha256"), text("spans").alias("spans"))
+
+
+#: Sites that a crawl leaves out or takes back in: host, path and verdict.
+URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL rules allow each page, and the rule that decides."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge(table(spark, folder, "pages"), rules).select("row.page_id", "host", "path", "rule", "verdict")
