@@ -16,36 +16,42 @@ class WordEncoder(dict):
     """Maps a piece of text between spaces to its ids as little-endian bytes of 32-bit numbers.
 
     The tokenizer must split at white space and drop it, as word-level BPE does; a text's ids are then
-    those of its pieces in a row.  Texts repeat most of their words, so most pieces are looked up.  The
-    cache is emptied when it holds ``limit`` pieces.
+    those of its pieces in a row.  Texts repeat most of their words, so most pieces are looked up.  Idle
+    worker processes keep the cache, so it is small: when it holds ``limit`` pieces they become the older
+    ones, and of these only those met again are kept when the next ``limit`` are full.
     """
 
-    def __init__(self, tokenizer_path: str, limit: int = 600_000):
+    def __init__(self, tokenizer_path: str, limit: int = 60_000):
         super().__init__()
         self.limit = limit
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.bytes_as_letters = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def _whole(self, piece: str) -> bytes:
         return np.asarray(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        plain = _PLAIN.fullmatch(piece)
-        if plain and plain[2]:
-            ids = self[plain[1]] + self[plain[2]]
-        elif plain:  # a single run of letters needs neither normalisation nor splitting
-            word = piece.lower()
-            if not word.isascii():
-                word = self.bytes_as_letters.pre_tokenize_str(word)[0][0]
-            ids = np.asarray([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
-        else:
-            ids = self._whole(piece)
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self._encoded(piece)
         if len(self) >= self.limit:
+            self.older = self.copy()
             self.clear()
         self[piece] = ids
         return ids
 
+    def _encoded(self, piece: str) -> bytes:
+        plain = _PLAIN.fullmatch(piece)
+        if not plain:
+            return self._whole(piece)
+        if plain[2]:
+            return self[plain[1]] + self[plain[2]]
+        word = piece.lower()  # a single run of letters needs neither normalisation nor splitting
+        if not word.isascii():
+            word = self.bytes_as_letters.pre_tokenize_str(word)[0][0]
+        return np.asarray([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
 
