@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.llm.storage import written
@@ -20,8 +20,6 @@ _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 HELD_WORDS = 500_000
 #: Texts from this length on are not split into words all at once.
 LONG_TEXT = 1 << 20
-#: A near word has a length that differs by ``longer``, and a gram that no edit touched moved by ``moved``.
-SHIFTS = [(longer, moved) for longer in (-1, 0, 1) for moved in sorted({0, longer})]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -66,27 +64,47 @@ def signature(word: str, frequency: dict[str, int]) -> list[tuple[str, int, bool
     return [(gram, at, at in best[1]) for _, gram, at in rare]
 
 
+def _keys_after(end: Column, rest: Column) -> list[Column]:
+    """Keys that a word shares with a near one if the edit lies behind letter ``end`` and the near word has
+    ``rest`` letters there: the edit leaves one half of them, with all letters up to ``end``, as it is."""
+    half = F.shiftright(rest, 1)
+    return [F.xxhash64(F.lit(0), F.left("word", end + half)), F.xxhash64(F.lit(1), F.left("word", end), F.right("word", rest - half))]
+
+
+def _keys_before(kept: Column, rest: Column) -> list[Column]:
+    """The same if the edit lies before the last ``kept`` letters and the near word has ``rest`` letters there."""
+    half = F.shiftright(rest, 1)
+    return [F.xxhash64(F.lit(2), F.left("word", half), F.right("word", kept)), F.xxhash64(F.lit(3), F.right("word", kept + rest - half))]
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of words that differ by one inserted, deleted or replaced letter: word, n, near, near_n.
 
     ``words`` has word (unique, at least four letters) and n.  Each pair appears in both directions.  Of two
-    near words, the one whose rare grams end earlier in the order of rarity has a pivot among the rare
-    grams of the other, at nearly the same position.
+    near words, the one whose rare grams end earlier in the order of rarity has its whole pivots among the rare
+    grams of the other.  The edit lies behind its first pivot or before its second, so one of them stands at
+    the same distance from the start or the end, with the same letters up to there.
     """
     bigrams = F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, F.lit(2)))
     frequency = {r["gram"]: r["count"] for r in words.select(F.explode(bigrams).alias("gram")).groupBy("gram").count().collect()}
 
-    @F.pandas_udf("array<struct<gram:string,at:int,pivot:boolean>>")
+    @F.pandas_udf("array<struct<at:int,pivot:int>>")
     def rare_grams(word: pd.Series) -> pd.Series:
-        return word.map(lambda w: [{"gram": g, "at": at, "pivot": pivot} for g, at, pivot in signature(w, frequency)])
-
-    grams = written(words.select("word", "n", F.explode(rare_grams("word")).alias("g")).select(
-        "word", "n", F.length("word").alias("letters"), "g.*"), "grams")
-    shift = F.explode(F.array(*(F.struct(F.lit(a).alias("longer"), F.lit(b).alias("moved")) for a, b in SHIFTS)))
-    pivots = grams.where("pivot").withColumn("s", shift).select(
-        "gram", (F.col("letters") + F.col("s.longer")).alias("letters"), (F.col("at") + F.col("s.moved")).alias("at"),
-        F.col("word").alias("a"), F.col("n").alias("a_n"))
-    met = pivots.join(grams, ["gram", "letters", "at"]).where(F.levenshtein("a", "word", 1) == 1)
+        def of(w: str) -> list[dict]:
+            grams = signature(w, frequency)
+            first = min(at for _, at, pivot in grams if pivot)
+            return [{"at": at, "pivot": 1 + (at > first) if pivot else 0} for _, at, pivot in grams]
+
+        return word.map(of)
+
+    grams = written(words.select("word", "n", F.explode(rare_grams("word")).alias("g")).select("word", "n", "g.*"), "grams")
+    end, kept = F.col("at") + 2, F.length("word") - F.col("at")
+    behind, before = F.length("word") - end, F.col("at")
+    others = grams.select("word", "n", F.explode(F.array(*_keys_after(end, behind), *_keys_before(kept, before))).alias("key"))
+    near_lengths = lambda keys, place, rest: F.array(*(k for d in (-1, 0, 1) for k in keys(place, F.greatest(rest + d, F.lit(0)))))
+    sought = F.when(F.col("pivot") == 1, near_lengths(_keys_after, end, behind)).otherwise(near_lengths(_keys_before, kept, before))
+    pivots = grams.where("pivot > 0").select(F.col("word").alias("a"), F.col("n").alias("a_n"), F.explode(F.array_distinct(sought)).alias("key"))
+    met = pivots.join(others, "key").where(F.levenshtein("a", "word", 1) == 1)
     a, b = F.struct(F.col("a").alias("word"), F.col("a_n").alias("n")), F.struct("word", "n")
     pairs = met.select(F.least(a, b).alias("x"), F.greatest(a, b).alias("y")).distinct()
     both = pairs.select(F.explode(F.array(F.struct("x", "y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y")))).alias("p"))
