@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.operators.samples import LINE
@@ -67,6 +67,28 @@ def active_contract(contracts: DataFrame, telemetry: DataFrame, now: dt.datetime
                     F.col("c").isNotNull().alias("has_contract")))
 
 
+def contract_timeline(contracts: DataFrame) -> DataFrame:
+    """Per company and unbroken span of time: the target and repair time in force (company_id, valid_from, valid_to,
+    target, sla_minutes), both ends included.
+
+    At every instant the valid contract with the latest revision counts, then the larger target, then the shorter
+    repair time.  A company's contracts are cut only where one begins or ends, not by date.  Times in which no
+    contract is valid have no row."""
+    micros = contracts.select(
+        F.col("fkEmpresa").alias("company_id"), F.unix_micros("periodo_inicial").alias("begin"), F.unix_micros("periodo_final").alias("end"),
+        F.struct("ultima_referencia", F.col("metaDisponibilidade").alias("target"), (-F.col("sla")).alias("quick")).alias("terms")).where("begin <= end")
+    cuts = micros.select("company_id", F.explode(F.array("begin", F.col("end") + 1)).alias("at")).distinct()
+    by_time = Window.partitionBy("company_id").orderBy("at")
+    pieces = cuts.withColumn("until", F.lead("at").over(by_time) - 1).alias("p").join(
+        micros.alias("c"), (F.col("p.company_id") == F.col("c.company_id")) & F.col("at").between(F.col("begin"), F.col("end")))
+    in_force = pieces.groupBy("p.company_id", "at", "until").agg(F.max("terms").alias("terms")).select(
+        "company_id", "at", "until", F.struct("terms.target", "terms.quick").alias("terms"))
+    same = (F.lag("until").over(by_time) + 1 == F.col("at")) & (F.lag("terms").over(by_time) == F.col("terms"))
+    spans = in_force.withColumn("new", F.when(same, 0).otherwise(1)).withColumn("span", F.sum("new").over(by_time))
+    return spans.groupBy("company_id", "span").agg(F.min("at").alias("a"), F.max("until").alias("b"), F.first("terms").alias("terms")).select(
+        "company_id", F.timestamp_micros("a").alias("valid_from"), F.timestamp_micros("b").alias("valid_to"), "terms.target", (-F.col("terms.quick")).cast("int").alias("sla_minutes"))
+
+
 def contract_terms(contracts: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Per company, target and SLA of one of its contracts (no validity check), else the defaults.
 

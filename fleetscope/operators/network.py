@@ -52,17 +52,29 @@ def first_per_minute(telemetry: DataFrame, where: Column | None = None,
     return first.withColumn("_bucket", time_bucket("ts", bucket_seconds))
 
 
-def last_lines_before(telemetry: DataFrame, day: dt.date) -> DataFrame:
-    """The lines of each display's last minute before ``day``.  One row per display finds that minute."""
-    minute = minute_of("data_hora")
-    past = telemetry.where(minute < F.lit(dt.datetime.combine(day, dt.time()))).withColumn("_minute", minute)
-    last = past.groupBy("id_display").agg(F.max("_minute").alias("_minute"))
-    return past.join(last, ["id_display", "_minute"], "left_semi").select(telemetry.columns)
+def last_of_days(telemetry: DataFrame) -> DataFrame:
+    """Each display's last network sample of every date, with the date as ``day``."""
+    samples = first_per_minute(telemetry).drop("_bucket")
+    columns = [c for c in samples.columns if c != "display_id"]
+    last = samples.groupBy("display_id", F.to_date("ts").alias("day")).agg(F.max_by(F.struct(*columns), "ts").alias("l"))
+    return last.select("display_id", "day", "l.*")
 
 
-def network_samples(telemetry: DataFrame, where: Column | None = None) -> DataFrame:
-    """Network samples with boot key, reboot flag, rates and counter deltas."""
-    s = first_per_minute(telemetry, where).withColumn("boot_key", boot_key("boot_time"))
+def last_before(last_samples: DataFrame, day: dt.date) -> DataFrame:
+    """Of ``last_of_days`` rows, each display's latest before ``day``."""
+    columns = [c for c in last_samples.columns if c not in ("display_id", "day")]
+    past = last_samples.where(F.col("day") < F.lit(day)).groupBy("display_id").agg(F.max_by(F.struct(*columns), "ts").alias("l"))
+    return past.select("display_id", "l.*")
+
+
+def network_samples(telemetry: DataFrame, where: Column | None = None, earlier: DataFrame | None = None) -> DataFrame:
+    """Network samples with boot key, reboot flag, rates and counter deltas.
+
+    ``earlier`` may add each display's last sample before those of ``telemetry`` (see ``last_before``)."""
+    s = first_per_minute(telemetry, where)
+    if earlier is not None:
+        s = s.unionByName(earlier.withColumn("_bucket", time_bucket("ts")))
+    s = s.withColumn("boot_key", boot_key("boot_time"))
     s = with_previous(s, ["display_id"], ["ts"], ["ts", "boot_key", "dropin", "errin"], "_bucket")
     rebooted = F.col("prev_ts").isNull() | ~F.col("boot_key").eqNullSafe(F.col("prev_boot_key"))
     secs = (F.unix_seconds("ts") - F.unix_seconds("prev_ts")).cast("double")

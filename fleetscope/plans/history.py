@@ -57,10 +57,10 @@ def write_state(spark: SparkSession, state_dir: str, df: DataFrame) -> str:
     return os.path.join(state_dir, folder)
 
 
-def upsert_and_trim(state: DataFrame, today: DataFrame, keys: Sequence[str], day: dt.date,
+def upsert_and_trim(state: DataFrame, today: DataFrame, keys: Sequence[str], *days: dt.date,
                     keep: int = KEEP_ENTRIES) -> DataFrame:
-    """Replace ``day``'s rows of ``state`` with ``today`` and keep the ``keep`` latest dates per key."""
-    merged = state.where(F.col("day") != F.lit(day)).unionByName(today)
+    """Replace the rows of ``days`` in ``state`` with ``today`` and keep the ``keep`` latest dates per key."""
+    merged = state.where(~F.col("day").isin(list(days))).unionByName(today)
     w = Window.partitionBy(*keys).orderBy(F.col("day").desc())
     return merged.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= keep).drop("_r")
 
@@ -91,10 +91,10 @@ def run_zone_history_day(spark: SparkSession, telemetry: DataFrame, zone_catalog
     company_dir = os.path.join(state_dir, "company_snapshots")
     zone_dir = os.path.join(state_dir, "zone_uptime")
     companies = upsert_and_trim(read_state(spark, company_dir, COMPANY_SNAPSHOT_SCHEMA),
-                                company_snapshot(telemetry, day), ["company_id"], day, keep)
+                                company_snapshot(telemetry, day), ["company_id"], day, keep=keep)
     write_state(spark, company_dir, companies)
     zones = upsert_and_trim(read_state(spark, zone_dir, ZONE_UPTIME_SCHEMA),
-                            zone_uptime_today(telemetry, zone_catalog, day), ["company_id", "zone_name"], day, keep)
+                            zone_uptime_today(telemetry, zone_catalog, day), ["company_id", "zone_name"], day, keep=keep)
     write_state(spark, zone_dir, zones)
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetscope.operators import dimensions, ingest
-from fleetscope.plans import history, reports
+from fleetscope.plans import daily_load, day_state, reports
 from fleetscope.sources.catalog import Tables
 from fleetscope.sources.sinks import write_documents, write_partitioned
 from fleetscope.sources.tickets import ticket_ingest
@@ -40,17 +40,18 @@ def top_process_documents(tables: Tables, out_dir: str) -> None:
     write_documents(reports.report_top_processes(tables), f"{out_dir}/client/top_processes", ["company_id", "day"])
 
 
-def run_day(tables: Tables, out_dir: str, state_dir: str, day: dt.date, ticket_now: dt.datetime,
-            contract_now: dt.datetime) -> None:
-    """The daily run for ``day``: trusted layer and quarantine for its files, the zone history step, and
-    the day's zone, incident, network and top-process documents.  Every write replaces only the day's
-    partitions or a new state version, so a rerun of the day changes nothing else."""
-    tel = tables.telemetry_samples
-    trusted_daily(tel, tables.process_samples, out_dir, days=[day])
-    history.run_zone_history_day(tables.spark, tel, tables.zone_catalog, state_dir, day)
-    client = f"{out_dir}/client"
-    write_documents(reports.report_zones(tables, day), f"{client}/zones", ["company_id", "day"])
-    write_documents(reports.report_incidents(tables, day), f"{client}/incidents", ["company_id", "day", "snapshot"])
-    write_documents(reports.report_network(tables, day), f"{client}/network", ["company_id", "day"])
-    tops = reports.report_top_processes(tables)
+def run_day(tables: Tables, out_dir: str, state_dir: str, day: dt.date) -> None:
+    """The daily run for ``day``: its files into the trusted layer, and its documents.
+
+    Only files that landed on ``day`` or the day before are read, and stored figures of earlier dates.  Zone and
+    network documents of the day before are written again, now with its late lines.  Raises FileNotFoundError if
+    a feed has no file of ``day``.  A rerun leaves the same tables, state and documents."""
+    daily_load.load_days(tables.telemetry_samples, tables.process_samples, out_dir, [day])
+    landed, client = day_state.day_tables(tables, day), f"{out_dir}/client"
+    day_state.update(landed, state_dir, day)
+    for d in (day - dt.timedelta(days=1), day):
+        write_documents(day_state.zone_report(tables, state_dir, d), f"{client}/zones", ["company_id", "day"])
+        write_documents(day_state.network_report(landed, state_dir, d), f"{client}/network", ["company_id", "day"])
+    write_documents(reports.report_incidents(landed, day), f"{client}/incidents", ["company_id", "day", "snapshot"])
+    tops = reports.report_top_processes(landed)
     write_documents(tops.where(tops.day == day), f"{client}/top_processes", ["company_id", "day"])

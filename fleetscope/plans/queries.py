@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscope.operators import (
     alerts, availability, dimensions, faults, gaps, ingest, network, offline, periods, processes, scoring, sketches,
     statements, tickets, usage, zones,
 )
 from fleetscope.plans import daily_load as loads
-from fleetscope.plans import history, reports
+from fleetscope.plans import history, incident_runs, reports, revisions, ticket_log
 from fleetscope.session import new_folder
 from fleetscope.sources import tickets as ticket_source
 from fleetscope.sources.catalog import Tables
@@ -415,3 +416,40 @@ def daily_load(spark: SparkSession, base_dir: str) -> DataFrame:
     t, out_dir = _t(spark, base_dir), new_folder(spark, "daily-load")
     loads.load_days(t.telemetry_samples, t.process_samples, out_dir)
     return loads.day_accounts(spark, out_dir)
+
+
+# --- histories that daily jobs keep -------------------------------------------------------------
+
+def availability_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily availability as the run of each landing day published it, and every later correction."""
+    tel, store = _t(spark, base_dir).telemetry_samples, new_folder(spark, "revisions")
+    days = ingest.for_file_days(tel, None).where("file_day is not null").select("file_day").distinct().orderBy("file_day").collect()
+    for row in days:
+        revisions.publish(tel, store, row.file_day)
+    return revisions.read_revisions(spark, store)
+
+
+def offline_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offline displays at every finished run of the incident job, against earlier runs."""
+    t, store = _t(spark, base_dir), new_folder(spark, "incident-runs")
+    runs = t.job_runs.where("job = 'incidents' and finished_at is not null").select(F.unix_micros("started_at")).distinct().collect()  # the scheduler's log
+    epoch = dt.datetime(1970, 1, 1)
+    incident_runs.record(t.telemetry_samples, t.display_registry, [epoch + dt.timedelta(microseconds=r[0]) for r in runs], store)
+    return incident_runs.run_history(spark, store)
+
+
+def contract_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dimensions.contract_timeline(_t(spark, base_dir).service_contracts)
+
+
+def ticket_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state each field-service ticket went through and how long it was valid."""
+    store = new_folder(spark, "tickets")
+    ticket_log.add_search(_t(spark, base_dir).ticket_changes, store)
+    return ticket_log.read_history(spark, store)
+
+
+def ticket_backlog_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open and closed field-service tickets at the end of every date since the first search."""
+    first, last = _t(spark, base_dir).ticket_changes.agg(F.to_date(F.min("fetched_at")), F.to_date(F.max("fetched_at"))).first()
+    return ticket_log.backlog_daily(ticket_history(spark, base_dir), first, last)

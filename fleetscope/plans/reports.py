@@ -145,14 +145,18 @@ def report_hardware(t: Tables) -> DataFrame:
 
 # --- network (per company, day and display) -------------------------------------------------------
 
-def report_network(t: Tables, day: dt.date | None = None) -> DataFrame:
+def report_network(t: Tables, day: dt.date | None = None, last_samples: DataFrame | None = None) -> DataFrame:
     """Per company, day and display: latest rates and their text, counters, diagnostics, the last hour's
-    series, coverage and hourly stability.  With ``day`` only that day's documents are built; each display's
-    last sample before it is found too, however long ago, so the day's first sample has its true predecessor."""
-    tel = t.telemetry_samples
+    series, coverage and hourly stability.
+
+    With ``day`` only that day's documents are built.  The day's first sample needs its predecessor, however long
+    ago that was: ``last_samples`` are the stored rows of ``network.last_of_days`` to take it from.  Without
+    them it is searched for in all samples."""
+    tel, earlier = t.telemetry_samples, None
     if day is not None:
-        tel = tel.where(written_on("data_hora", [day])).unionByName(network.last_lines_before(tel, day))
-    ns = network.network_samples(tel)
+        earlier = network.last_before(network.last_of_days(tel) if last_samples is None else last_samples, day)
+        tel = tel.where(written_on("data_hora", [day]))
+    ns = network.network_samples(tel, earlier=earlier)
     if day is not None:
         ns = ns.where(F.to_date("ts") == F.lit(day))
     owner = (tel.select(F.col("id_display").alias("display_id"), F.col("id_empresa").alias("company_id"),
@@ -214,33 +218,48 @@ def report_network(t: Tables, day: dt.date | None = None) -> DataFrame:
 # --- zones (per company, one day, with seven retained days) ----------------------------------------
 
 def report_zones(t: Tables, day: dt.date, keep: int = KEEP_ENTRIES) -> DataFrame:
-    """Per company with samples on ``day``, its zone dashboard as of that day.
+    """Per company with samples on ``day``, its zone dashboard as of that day, from all samples up to it.
 
-    ``dias`` holds the company's ``keep`` latest days up to ``day``: KPIs with the critical and the stable
-    zone, hourly zone availability by zone name, and each zone's status against that day's contract with
-    its alert episodes.  ``historico7dias`` holds the latest daily uptimes per zone name.  Nothing after
-    ``day`` is read, so a document built later equals the one built on the day."""
+    Nothing after ``day`` is read, so a document built later equals the one built on the day."""
     until = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
     past = t.telemetry_samples.where(minute_of("data_hora") < until)
     zone_days = shared(zones.zone_day_status(past))
+    recent = past.withColumns({"company_id": F.col("id_empresa"), "day": F.to_date(minute_of("data_hora"))}).join(
+        _latest_days(zone_days, day, keep), ["company_id", "day"], "left_semi").drop("company_id", "day")
+    return zone_documents(zone_days, availability.availability_hourly_zone(recent), alerts.zone_day_episodes(recent),
+                          t.service_contracts, t.zone_catalog, day, keep)
+
+
+def _latest_days(zone_days: DataFrame, day: dt.date, keep: int) -> DataFrame:
+    """The ``keep`` latest days of every company that has samples on ``day``, the last of them."""
     latest = Window.partitionBy("company_id").orderBy(F.col("day").desc())
-    kept = (zone_days.select("company_id", "day").distinct()
+    return (zone_days.select("company_id", "day").distinct()
             .withColumns({"_r": F.row_number().over(latest), "_last": F.max("day").over(Window.partitionBy("company_id"))})
             .where((F.col("_r") <= keep) & (F.col("_last") == F.lit(day))).select("company_id", "day"))
-    recent = past.withColumns({"company_id": F.col("id_empresa"), "day": F.to_date(minute_of("data_hora"))}).join(
-        kept, ["company_id", "day"], "left_semi").drop("company_id", "day")
+
+
+def zone_documents(zone_days: DataFrame, zone_hours: DataFrame, episodes: DataFrame, contracts: DataFrame, zone_catalog: DataFrame,
+                   day: dt.date, keep: int = KEEP_ENTRIES) -> DataFrame:
+    """The zone dashboards of ``day`` from figures per zone and date, computed now or stored by earlier runs.
+
+    ``zone_days``, ``zone_hours`` and ``episodes`` are rows of ``zones.zone_day_status``,
+    ``availability.availability_hourly_zone`` and ``alerts.zone_day_episodes`` up to ``day``.  ``dias`` holds the
+    company's ``keep`` latest days: KPIs with the critical and the stable zone, hourly zone availability by zone
+    name, and each zone's status against that day's contract with its alert episodes.  ``historico7dias`` holds the
+    latest daily uptimes per zone name."""
     by = ["company_id", "day"]
-    status = zones.status_of_days(zone_days.join(kept, by), t.service_contracts, t.zone_catalog)
+    kept = _latest_days(zone_days, day, keep)
+    status = zones.status_of_days(zone_days.join(kept, by), contracts, zone_catalog)
     extreme = zones.extreme_zones(status, by)
     for kind in ("critical", "stable"):
-        extreme = dimensions.with_zone_name(extreme, t.zone_catalog, f"{kind}_zone_id", f"{kind}_name")
+        extreme = dimensions.with_zone_name(extreme, zone_catalog, f"{kind}_zone_id", f"{kind}_name")
     # Zones of a company can share a name; the higher id speaks for it, as in the history.
-    hourly = (dimensions.with_zone_name(availability.availability_hourly_zone(recent), t.zone_catalog)
+    hourly = (dimensions.with_zone_name(zone_hours.join(kept, by, "left_semi"), zone_catalog)
               .groupBy(*by, "zone_name", "hour").agg(F.max_by("availability", "zone_id").alias("availability"))
               .groupBy(*by, "zone_name")
               .agg(F.map_from_entries(sorted_list(F.struct("hour", "availability"), "hour")).alias("h"))
               .groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("zone_name", "h"))).alias("historico24h")))
-    zone_rows = status.join(alerts.zone_day_episodes(recent), [*by, "zone_id"], "left")
+    zone_rows = status.join(episodes, [*by, "zone_id"], "left")
     zone_entry = F.struct(
         F.col("zone_id").alias("idZona"), F.col("zone_name").alias("nomeZona"), F.col("displays").alias("totalDisplays"),
         F.col("uptime"), F.col("target").alias("metaDisponibilidade"), F.col("status"),
@@ -260,7 +279,7 @@ def report_zones(t: Tables, day: dt.date, keep: int = KEEP_ENTRIES) -> DataFrame
     days = (zones.company_kpis(status, by).join(extreme, by).join(hourly, by, "left").join(zone_map, by, "left")
             .groupBy("company_id").agg(sorted_list(F.struct("day", label.alias("k"), entry.alias("v")), "day").alias("d"))
             .select("company_id", F.map_from_entries(F.transform("d", lambda x: F.struct(x["k"], x["v"]))).alias("dias")))
-    names = dimensions.with_zone_name(zone_days.select("zone_id").distinct(), t.zone_catalog)
+    names = dimensions.with_zone_name(zone_days.select("zone_id").distinct(), zone_catalog)
     history = (zones.zone_uptime_history(zone_days, names, keep).groupBy("company_id", "zone_name")
                .agg(sorted_list(F.struct("day", label.alias("k"), "uptime"), "day").alias("d"))
                .select("company_id", "zone_name", F.map_from_entries(F.transform("d", lambda x: F.struct(x["k"], x["uptime"]))).alias("d"))

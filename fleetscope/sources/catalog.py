@@ -107,6 +107,24 @@ TICKET_EXPORTS = T.StructType([
     ]))),
 ])
 
+#: Field-service tickets as repeated searches found them.
+TICKET_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("priority", T.StringType()),
+    T.StructField("resolutiondate", T.StringType()),
+])
+
+#: The scheduler's log; ``finished_at`` is null for a run that failed.
+JOB_RUNS = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("job", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("finished_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "telemetry_samples": TELEMETRY_SAMPLES,
     "process_samples": PROCESS_SAMPLES,
@@ -114,6 +132,8 @@ SCHEMAS = {
     "zone_catalog": ZONE_CATALOG,
     "service_contracts": SERVICE_CONTRACTS,
     "ticket_exports": TICKET_EXPORTS,
+    "ticket_changes": TICKET_CHANGES,
+    "job_runs": JOB_RUNS,
 }
 
 
@@ -133,6 +153,12 @@ class Tables:
         self.spark = spark
         self.base_dir = base_dir
 
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same tables but for those given."""
+        other = Tables(self.spark, self.base_dir)
+        vars(other).update(vars(self) | tables)
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return read_table(self.spark, self.base_dir, name)

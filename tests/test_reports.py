@@ -151,10 +151,10 @@ def test_daily_run_writes_the_day_and_reruns_cleanly(spark, data_root, tmp_path)
     day = dt.date(2026, 1, 16)
     out, state = str(tmp_path / "lake"), str(tmp_path / "state")
     for _ in range(2):
-        jobs.run_day(t, out, state, day, queries.TICKET_MOMENT, queries.CONTRACT_MOMENT)
-    for folder in ("trusted/telemetry", "client/zones", "client/incidents", "client/network", "client/top_processes"):
+        jobs.run_day(t, out, state, day)
+    for folder in ("trusted/dados", "client/zones", "client/incidents", "client/network", "client/top_processes"):
         assert os.path.isdir(os.path.join(out, folder)), folder
-    zones_docs = spark.read.text(os.path.join(out, "client/zones")).count()
+    zones_docs = spark.read.text(os.path.join(out, f"client/zones/company_id=*/day={day}")).count()
     assert zones_docs == queries.report_zones(spark, os.path.join(data_root, "sf0.001"), day).count()
 
 
