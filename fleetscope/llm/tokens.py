@@ -21,7 +21,7 @@ class WordEncoder(dict):
     ones, and of these only those met again are kept when the next ``limit`` are full.
     """
 
-    def __init__(self, tokenizer_path: str, limit: int = 60_000):
+    def __init__(self, tokenizer_path: str, limit: int = 150_000):
         super().__init__()
         self.limit = limit
         self.older: dict[str, bytes] = {}
@@ -32,21 +32,19 @@ class WordEncoder(dict):
         return np.asarray(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
+        plain = _PLAIN.fullmatch(piece)
+        if plain and plain[2]:  # not kept, as the word and the mark are
+            return self[plain[1]] + self[plain[2]]
         ids = self.older.get(piece)
         if ids is None:
-            ids = self._encoded(piece)
+            ids = self._word(piece) if plain else self._whole(piece)
         if len(self) >= self.limit:
             self.older = self.copy()
             self.clear()
         self[piece] = ids
         return ids
 
-    def _encoded(self, piece: str) -> bytes:
-        plain = _PLAIN.fullmatch(piece)
-        if not plain:
-            return self._whole(piece)
-        if plain[2]:
-            return self[plain[1]] + self[plain[2]]
+    def _word(self, piece: str) -> bytes:
         word = piece.lower()  # a single run of letters needs neither normalisation nor splitting
         if not word.isascii():
             word = self.bytes_as_letters.pre_tokenize_str(word)[0][0]
