@@ -93,7 +93,7 @@ def report_top_processes(t: Tables) -> DataFrame:
 
 def report_hardware(t: Tables) -> DataFrame:
     """Per display, its latest day: cards and CPU and RAM charts from the latest line, the day's history
-    with nine readings of every line, and the day's process list (empty when there is none).
+    with nine readings of every line, and the day's process list, largest first (empty when there is none).
     Frequencies are in GHz and RAM in GB, as in the trusted layer."""
     tel = t.telemetry_samples
     s = (tel.select("arquivo", "linha", F.col("id_display").alias("display_id"), minute_of("data_hora").alias("ts"),
@@ -123,7 +123,8 @@ def report_hardware(t: Tables) -> DataFrame:
         F.col("uso_cpu").alias("consumo_cpu"))
     plist = (procs.join(last_day, ["display_id", "day"])
              .groupBy("display_id", "day")
-             .agg(F.collect_list(F.struct("pid", "nomeProcesso", "consumo_ram", "consumo_cpu")).alias("p")))
+             .agg(F.sort_array(F.collect_list(F.struct((-F.col("consumo_ram")).alias("order"), "pid", "nomeProcesso", "consumo_ram", "consumo_cpu"))).alias("p"))
+             .withColumn("p", F.transform("p", lambda x: x.dropFields("order"))))
     out = latest.join(hist, ["display_id", "day"]).join(plist, ["display_id", "day"], "left")
     when = F.date_format("l.ts", "dd-MM-yyyy HH:mm")
     empty = F.array().cast("array<struct<pid:bigint,nomeProcesso:string,consumo_ram:double,consumo_cpu:double>>")
