@@ -20,6 +20,7 @@ from fleetscope.operators import (
 from fleetscope.plans import daily_load as loads
 from fleetscope.plans import history, incident_runs, reports, revisions, ticket_log
 from fleetscope.session import new_folder
+from fleetscope.sources import raw_csv
 from fleetscope.sources import tickets as ticket_source
 from fleetscope.sources.catalog import Tables
 
@@ -418,6 +419,10 @@ def daily_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.day_accounts(spark, out_dir)
 
 
+def raw_upload_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return raw_csv.upload_records(_t(spark, base_dir).raw_uploads)
+
+
 # --- histories that daily jobs keep -------------------------------------------------------------
 
 def availability_revisions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -125,6 +125,13 @@ JOB_RUNS = T.StructType([
     T.StructField("finished_at", T.TimestampType()),
 ])
 
+#: Process files as newer agents upload them: CSV text in blocks, cut wherever the agent's buffer was full.
+RAW_UPLOADS = T.StructType([
+    T.StructField("arquivo", T.StringType()),
+    T.StructField("bloco", T.LongType()),
+    T.StructField("texto", T.StringType()),
+])
+
 SCHEMAS = {
     "telemetry_samples": TELEMETRY_SAMPLES,
     "process_samples": PROCESS_SAMPLES,
@@ -134,6 +141,7 @@ SCHEMAS = {
     "ticket_exports": TICKET_EXPORTS,
     "ticket_changes": TICKET_CHANGES,
     "job_runs": JOB_RUNS,
+    "raw_uploads": RAW_UPLOADS,
 }
 
 

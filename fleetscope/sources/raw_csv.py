@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetscope.functions.parse import file_day
 from fleetscope.sources.catalog import PROCESS_SAMPLES, TELEMETRY_SAMPLES
+from fleetscope.sources.csv_records import csv_records
 
 FEED_SCHEMAS = {"dados": TELEMETRY_SAMPLES, "processos": PROCESS_SAMPLES}
 
@@ -67,6 +69,20 @@ def read_raw_csv(spark: SparkSession, folder: str, feed: str, day: dt.date | Non
     return parsed.select(*[column(f) for f in FEED_SCHEMAS[feed].fields])
 
 
+def upload_records(uploads: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
+    """Records of process files that were uploaded in blocks, as text.
+
+    ``days`` keeps the files of these landing days.  A day without a file raises FileNotFoundError, so that a failed
+    upload is not taken for a quiet day."""
+    if days is not None:
+        landed = file_day("arquivo")
+        uploads = uploads.where(landed.isin(days))
+        missing = set(days) - {r[0] for r in uploads.select(landed).distinct().collect()}
+        if missing:
+            raise FileNotFoundError(f"no uploaded files for {', '.join(map(str, sorted(missing)))}")
+    return csv_records(uploads, [f.name for f in PROCESS_SAMPLES.fields if f.name not in ("arquivo", "linha")])
+
+
 def read_trusted(spark: SparkSession, path: str, days: list[dt.date] | None = None,
                  companies: list[int] | None = None) -> DataFrame:
     """A trusted table written by ``plans.jobs.trusted_daily``; day and company filters prune partitions."""
