@@ -1,19 +1,17 @@
 """Raw landing files: headed CSV per display and day, ``{feed}_{MAC}_{dd_MM_yyyy}_gw{NNN}.csv``.
 
-Each file is read whole so that every line keeps its exact line number (``linha``; the header is line 1)
-and its file name (``arquivo``), which together identify a line across re-uploads.  Header names are
-trimmed and values skip leading spaces.  Agents of different versions write different headers (older
-ones have no temperature columns, and column order can change), so a value is found by the position of
-its column's name in the file's own header; columns that a file lacks are null.
+A record is known by its file (``arquivo``) and the line it starts on (``linha``; the header is line 1), also
+across re-uploads.  Quoted fields may hold line breaks.  Agents of different versions write different headers
+(older ones have no temperature columns, and column order can change), so values are found by the names in the
+file's own header; columns that a file lacks are null.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetscope.functions.parse import file_day
 from fleetscope.sources.catalog import PROCESS_SAMPLES, TELEMETRY_SAMPLES
@@ -22,51 +20,37 @@ from fleetscope.sources.csv_records import csv_records
 FEED_SCHEMAS = {"dados": TELEMETRY_SAMPLES, "processos": PROCESS_SAMPLES}
 
 
-def _files(spark: SparkSession, folder: str, feed: str, day: dt.date | None) -> DataFrame:
-    pattern = f"{feed}_*_{day.strftime('%d_%m_%Y')}_*.csv" if day else f"{feed}_*.csv"
-    return spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
-
+#: Lines of a file that are parsed together.
+_BLOCK_LINES = 4096
 
-def raw_lines(spark: SparkSession, folder: str, feed: str, day: dt.date | None = None,
-              landing_prefix: str = "raw/") -> DataFrame:
-    """(arquivo, linha, header, text) for every non-empty data line of the feed's files (one day's when
-    ``day`` is given, chosen by file name before anything is read)."""
-    files = (_files(spark, folder, feed, day)
-             .select(F.col("_metadata.file_name").alias("name"), F.split("value", r"\r?\n").alias("lines")))
-    exploded = files.select("name", F.col("lines")[0].alias("header"), F.posexplode("lines").alias("pos", "text"))
-    return (exploded.where((F.col("pos") > 0) & (F.length(F.trim("text")) > 0))
-            .select(F.concat(F.lit(landing_prefix), F.col("name")).alias("arquivo"),
-                    (F.col("pos") + 1).cast("long").alias("linha"), "header", "text"))
 
+def _blocks(lines: DataFrame, landing_prefix: str) -> DataFrame:
+    """Files as blocks of whole lines.  A large file is read in several splits.
 
-def _cells(text: str, width: int) -> Column:
-    """The first ``width`` values of a CSV line."""
-    names = [f"c{i}" for i in range(width)]
-    row = F.from_csv(text, ", ".join(f"{n} string" for n in names), {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"})
-    return F.transform(F.array(row), lambda r: F.array(*[r[n] for n in names]))[0]
+    Within a split the ids of rows rise.  A split has no more lines than bytes, so its start plus the number of a
+    group of lines stays below the start of the file's next split: this sum puts the blocks in order."""
+    row = F.monotonically_increasing_id()
+    place = F.col("_metadata.file_block_start") + F.floor(row.bitwiseAND(F.lit((1 << 33) - 1)) / _BLOCK_LINES)
+    ordered = F.array_sort(F.collect_list(F.struct("row", "value")))["value"]
+    return (lines.select(F.concat(F.lit(landing_prefix), "_metadata.file_name").alias("arquivo"), place.alias("bloco"), row.alias("row"), "value")
+            .groupBy("arquivo", "bloco").agg(F.concat(F.array_join(ordered, "\n"), F.lit("\n")).alias("texto")))
 
 
 def read_raw_csv(spark: SparkSession, folder: str, feed: str, day: dt.date | None = None,
                  landing_prefix: str = "raw/") -> DataFrame:
-    """Raw lines of one feed parsed into the declared schema of its landed table.
-
-    Raises FileNotFoundError when the day (or the folder) has no file of the feed, so that a failed
-    upload is not taken for a quiet day.  The headers are read first, as the widest sets how many values
-    of a line are parsed."""
-    lines = raw_lines(spark, folder, feed, day, landing_prefix)
-    header = F.substring_index("value", "\n", 1)
-    width = _files(spark, folder, feed, day).agg(F.max(F.size(F.split(header, ",")))).first()[0]
-    if width is None:
-        raise FileNotFoundError(f"no {feed} files in {folder}" + (f" for {day}" if day else ""))
-    parsed = lines.select("arquivo", "linha", _cells("text", width).alias("cells"), _cells("header", width).alias("names"))
+    """Records of one feed's files (one day's when ``day`` is given, chosen by file name before anything is read)
+    in the declared schema of its landed table.
 
-    def column(f: T.StructField) -> Column:
-        if f.name in ("arquivo", "linha"):
-            return F.col(f.name)
-        at = F.array_position("names", f.name).cast("int")  # 0 where the file lacks the column
-        return F.when(at > 0, F.get("cells", at - 1)).try_cast(f.dataType).alias(f.name)
-
-    return parsed.select(*[column(f) for f in FEED_SCHEMAS[feed].fields])
+    Raises FileNotFoundError when the day (or the folder) has no file of the feed with a line in it, so that a
+    failed upload is not taken for a quiet day."""
+    pattern = f"{feed}_*_{day.strftime('%d_%m_%Y')}_*.csv" if day else f"{feed}_*.csv"
+    lines = spark.read.option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder)
+    if lines.isEmpty():
+        raise FileNotFoundError(f"no {feed} files in {folder}" + (f" for {day}" if day else ""))
+    fields = FEED_SCHEMAS[feed].fields
+    records = csv_records(_blocks(lines, landing_prefix), [f.name for f in fields if f.name not in ("arquivo", "linha")])
+    text = lambda f: F.rtrim(f.name) if f.name not in ("arquivo", "linha") else F.col(f.name)
+    return records.select(*(text(f).try_cast(f.dataType).alias(f.name) for f in fields))
 
 
 def upload_records(uploads: DataFrame, days: list[dt.date] | None = None) -> DataFrame:

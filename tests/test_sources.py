@@ -85,3 +85,18 @@ def test_known_columns_are_read_however_far_right_they_stand(spark, tmp_path):
     known = next(f.name for f in FEED_SCHEMAS["dados"].fields if f.name not in ("arquivo", "linha") and f.dataType.simpleString() == "string")
     (tmp_path / "dados_AA_01_01_2026_gw001.csv").write_text(",".join([*(f"x{i}" for i in range(100)), known]) + "\n" + "0," * 100 + "here\n")
     assert [r[known] for r in read_raw_csv(spark, str(tmp_path), "dados").collect()] == ["here"]
+
+
+def test_quoted_line_breaks_in_a_file_of_many_splits(spark, tmp_path):
+    """Made-up process lists: every third command has a line break, and the file is read in splits of 20 kB."""
+    names = [f"run {i}\n--all, \"now\"" if i % 3 == 0 else f"run {i}" for i in range(9000)]
+    _write_csv(tmp_path / "processos_AA_01_01_2026_gw001.csv", ["pid", "nome"], enumerate(names))
+    _write_csv(tmp_path / "processos_BB_01_01_2026_gw001.csv", ["nome", "pid"], [("x", 1)])
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = read_raw_csv(spark, str(tmp_path), "processos").orderBy("arquivo", "linha").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+    assert [(r.pid, r.nome) for r in got] == [*enumerate(names), (1, "x")]
+    assert [r.linha for r in got[:-1]] == [2 + i + (i + 2) // 3 for i in range(9000)]
