@@ -1,11 +1,12 @@
-"""Outages seen together: zones that go dark, and the tickets raised for an outage."""
+"""Outages seen together: zones that go dark, displays that fall silent in pairs, and what surrounded an outage."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.operators.gaps import outage_episodes
+from fleetscope.functions.parse import nan_to_null
+from fleetscope.operators.gaps import SERIES, gap_samples, outage_episodes
 from fleetscope.sources.tickets import ticket_ingest
 
 # The zone of the displays' wall-clock times.
@@ -81,3 +82,60 @@ def outage_tickets(telemetry: DataFrame, exports: DataFrame) -> DataFrame:
     none = lambda c: F.coalesce(c, F.lit(0))
     return _open_before(outages, tickets).join(during, ["arquivo", "linha"], "left").select(
         *columns, none("raised").alias("raised"), (F.col("earlier") + none("unresolved")).alias("open"), "first_ticket")
+
+
+def _with_silence(outages: DataFrame, last_seen: str, back_at: str) -> DataFrame:
+    """``outages`` with the first silent minute (``start``) and the minute of the return (``end``), as numbers."""
+    minute = lambda c: F.floor(F.unix_seconds(c) / 60)
+    return outages.withColumns({"start": minute(last_seen) + 1, "end": minute(back_at)})
+
+
+def _meetings(silences: DataFrame, place: list[str]) -> DataFrame:
+    """Pairs of silences of different displays at one ``place`` that share a minute; the other's columns are
+    ``other_id``, ``other_start`` and ``other_end``.
+
+    Silences meet by the hour, so a long history at one place is spread over many tasks, and a pair counts in the
+    hour in which it begins to overlap."""
+    by_hour = silences.withColumn("hour", F.explode(F.expr("sequence(start div 60, (end - 1) div 60)")))
+    others = by_hour.select(*place, "hour", F.col("display_id").alias("other_id"), F.col("start").alias("other_start"), F.col("end").alias("other_end"))
+    return by_hour.join(others, [*place, "hour"]).where(
+        "display_id != other_id and start < other_end and other_start < end and hour = greatest(start, other_start) div 60")
+
+
+def shared_fault_pairs(telemetry: DataFrame) -> DataFrame:
+    """Pairs of a company's displays that are silent in the same minutes, in whatever zones they stand.
+
+    A display that moved can be silent in two zones at once; its silences that overlap or touch are joined first,
+    so every meeting of two silences is one occasion."""
+    display = ["company_id", "display_id"]
+    w = Window.partitionBy(*display).orderBy("start", "end")
+    before = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (_with_silence(outage_episodes(telemetry), "last_seen", "back_at").select(*display, "start", "end")
+            .withColumn("begins", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
+            .withColumn("run", F.sum("begins").over(w))
+            .groupBy(*display, "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run"))
+    silent = runs.groupBy(*display).agg(F.sum(F.col("end") - F.col("start")).alias("minutes"))
+    of = lambda side: silent.select("company_id", F.col("display_id").alias(f"display_{side}"), F.col("minutes").alias(f"minutes_{side}"))
+    pairs = (_meetings(runs, ["company_id"]).where("display_id < other_id")
+             .groupBy("company_id", F.col("display_id").alias("display_a"), F.col("other_id").alias("display_b"))
+             .agg(F.sum(F.expr("least(end, other_end) - greatest(start, other_start)")).alias("minutes_both"), F.count("*").alias("occasions")))
+    return (pairs.join(of("a"), ["company_id", "display_a"]).join(of("b"), ["company_id", "display_b"])
+            .withColumn("minutes_either", F.expr("minutes_a + minutes_b - minutes_both"))
+            .select("company_id", "display_a", "display_b", "minutes_both", "minutes_either",
+                    (F.col("minutes_both") / F.col("minutes_either")).alias("overlap"), "occasions"))
+
+
+def outage_evidence(telemetry: DataFrame) -> DataFrame:
+    """Every outage with the signs that tell its cause: a reboot, a lost packet or heat just before it, and how many
+    displays of the zone were silent at some time of it.  A sign is null where its readings are missing."""
+    readings = ["boot_time", "latencia", "temperatura_atual", "temperatura_alta"]
+    before = lambda c: nan_to_null(f"prev_{c}")
+    outages = gap_samples(telemetry, carry=readings, extra=readings).where("is_outage").select(
+        "arquivo", "linha", *SERIES, F.col("prev_ts").alias("last_seen"), F.col("ts").alias("back_at"),
+        (F.col("boot_time") != F.col("prev_boot_time")).alias("rebooted"), (before("latencia") == -1).alias("packet_lost"),
+        (before("temperatura_atual") >= before("temperatura_alta")).alias("overheated"))
+    silences = _with_silence(outages, "last_seen", "back_at").select("arquivo", "linha", *SERIES, "start", "end")
+    neighbours = (_meetings(silences, ["company_id", "zone_id"]).select("arquivo", "linha", "other_id").distinct()
+                  .groupBy("arquivo", "linha").agg(F.count("*").alias("n")))
+    return (outages.join(neighbours, ["arquivo", "linha"], "left")
+            .withColumn("silent_neighbours", F.coalesce("n", F.lit(0))).drop("n"))

@@ -58,3 +58,44 @@ SELECT company_id, month, displays, CAST(downtime AS BIGINT) AS downtime, CAST(p
        greatest(0, (1 - downtime / possible) * 100) AS availability, downtime > allowed AS breached
 FROM months JOIN allowances USING (company_id, month)
 """
+
+SHARED_FAULT_PAIRS_SQL = "WITH " + GAP_SAMPLES_CTE + """,
+silent AS (
+  SELECT DISTINCT company_id, display_id, unnest(generate_series(prev_ts + INTERVAL 1 MINUTE, ts - INTERVAL 1 MINUTE, INTERVAL 1 MINUTE)) AS minute
+  FROM samples WHERE is_outage
+),
+totals AS (SELECT company_id, display_id, count(*) AS n FROM silent GROUP BY ALL),
+both_silent AS (
+  SELECT company_id, a.display_id AS display_a, b.display_id AS display_b, minute,
+         minute - INTERVAL 1 MINUTE IS DISTINCT FROM lag(minute) OVER (PARTITION BY company_id, a.display_id, b.display_id ORDER BY minute) AS begins
+  FROM silent a JOIN silent b USING (company_id, minute) WHERE a.display_id < b.display_id
+),
+pairs AS (
+  SELECT company_id, display_a, display_b, count(*) AS minutes_both, count(*) FILTER (WHERE begins) AS occasions FROM both_silent GROUP BY ALL
+)
+SELECT p.company_id, display_a, display_b, minutes_both, a.n + b.n - minutes_both AS minutes_either,
+       minutes_both / (a.n + b.n - minutes_both) AS overlap, occasions
+FROM pairs p JOIN totals a ON a.company_id = p.company_id AND a.display_id = display_a
+             JOIN totals b ON b.company_id = p.company_id AND b.display_id = display_b
+"""
+
+OUTAGE_EVIDENCE_SQL = "WITH " + GAP_SAMPLES_CTE + """,
+readings AS (
+  SELECT DISTINCT arquivo, linha, boot_time, CASE WHEN CAST(latencia AS VARCHAR) != 'nan' THEN latencia END AS latency,
+         CASE WHEN CAST(temperatura_atual AS VARCHAR) != 'nan' THEN temperatura_atual END AS heat,
+         CASE WHEN CAST(temperatura_alta AS VARCHAR) != 'nan' THEN temperatura_alta END AS heat_limit
+  FROM telemetry_samples
+),
+signs AS (
+  SELECT s.*, r.boot_time != lag(r.boot_time) OVER w AS rebooted, lag(r.latency) OVER w = -1 AS packet_lost,
+         lag(r.heat) OVER w >= lag(r.heat_limit) OVER w AS overheated
+  FROM samples s JOIN readings r USING (arquivo, linha)
+  WINDOW w AS (PARTITION BY company_id, zone_id, display_id ORDER BY ts, arquivo, linha)
+),
+outages AS (SELECT * FROM signs WHERE is_outage)
+SELECT o.arquivo, o.linha, o.company_id, o.zone_id, o.display_id, o.prev_ts AS last_seen, o.ts AS back_at,
+       o.rebooted, o.packet_lost, o.overheated, count(DISTINCT n.display_id) AS silent_neighbours
+FROM outages o LEFT JOIN outages n ON n.company_id = o.company_id AND n.zone_id = o.zone_id AND n.display_id != o.display_id
+  AND greatest(n.prev_ts, o.prev_ts) + INTERVAL 1 MINUTE < least(n.ts, o.ts)
+GROUP BY ALL
+"""

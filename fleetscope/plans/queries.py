@@ -405,6 +405,14 @@ def zone_blackouts(spark: SparkSession, base_dir: str) -> DataFrame:
     return faults.zone_blackouts(_t(spark, base_dir).telemetry_samples)
 
 
+def shared_fault_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return faults.shared_fault_pairs(_t(spark, base_dir).telemetry_samples)
+
+
+def outage_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return faults.outage_evidence(_t(spark, base_dir).telemetry_samples)
+
+
 def outage_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return faults.outage_tickets(t.telemetry_samples, t.ticket_exports)

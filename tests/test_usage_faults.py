@@ -18,9 +18,11 @@ CASES = {
     "monthly_contract_statement": faults_sql.MONTHLY_CONTRACT_STATEMENT_SQL,
     "zone_blackouts": faults_sql.ZONE_BLACKOUTS_SQL,
     "outage_tickets": faults_sql.OUTAGE_TICKETS_SQL,
+    "shared_fault_pairs": faults_sql.SHARED_FAULT_PAIRS_SQL,
+    "outage_evidence": faults_sql.OUTAGE_EVIDENCE_SQL,
 }
 KEYS = {"data_volume_daily": 2, "disk_full_forecast": 1, "process_footprint_daily": 3, "monthly_contract_statement": 2,
-        "zone_blackouts": 3, "outage_tickets": 2}
+        "zone_blackouts": 3, "outage_tickets": 2, "shared_fault_pairs": 3, "outage_evidence": 2}
 
 
 @pytest.mark.parametrize("name", list(CASES))
@@ -37,7 +39,7 @@ def test_matches_sql(spark, data_root, folder, name):
         if a.dtype == float or b.dtype == float:  # sums differ in their last digits
             assert a.astype(float).tolist() == pytest.approx(b.astype(float).tolist(), rel=1e-9, nan_ok=True), column
         else:
-            assert [str(x) if x == x else None for x in a] == [str(x) if x == x else None for x in b], column
+            assert [None if pd.isna(x) else str(x) for x in a] == [None if pd.isna(x) else str(x) for x in b], column
 
 
 def telemetry(spark, lines):
@@ -79,3 +81,19 @@ def test_tickets_of_an_outage(spark):
     exports = spark.createDataFrame([(1, at(0), 0, 50, 7, issues)], TICKET_EXPORTS)
     found = faults.outage_tickets(telemetry(spark, [line(at(600)), line(at(720)), line(at(721), zone=None)]), exports).collect()
     assert [(r.raised, r.open, r.first_ticket) for r in found] == [(3, 4, "C")]
+
+
+def test_shared_faults_of_a_display_that_moved(spark):
+    """Display 1 is silent in minutes 1-9 in zone 1 and 10-19 in zone 2; display 2 in 5-14 and 17-29, elsewhere."""
+    rows = [line(at(m), display=d, zone=z) for d, z, a, b in ((1, 1, 0, 10), (1, 2, 9, 20), (2, 3, 4, 15), (2, 3, 16, 30)) for m in (a, b)]
+    found = faults.shared_fault_pairs(telemetry(spark, rows)).collect()
+    assert [tuple(r) for r in found] == [(1, 1, 2, 13, 29, 13 / 29, 2)]
+
+
+def test_evidence_of_an_outage(spark):
+    nan = float("nan")
+    rows = [line(at(0), latencia=-1.0, temperatura_atual=80.0, temperatura_alta=80.0), line(at(10), boot_time="1, 2, 4"),
+            line(at(20), latencia=nan, temperatura_atual=nan, temperatura_alta=1.0, boot_time=None),
+            line(at(9), display=2, latencia=5.0), line(at(12), display=2), line(at(14), display=2), line(at(16), display=2), line(at(19), display=2)]
+    found = faults.outage_evidence(telemetry(spark, rows)).orderBy("display_id", "back_at").collect()
+    assert [tuple(r)[-4:] for r in found] == [(True, True, True, 0), (None, None, None, 1), (False, False, None, 1), (False, None, None, 1)]
