@@ -67,20 +67,23 @@ def last_before(last_samples: DataFrame, day: dt.date) -> DataFrame:
     return past.select("display_id", "l.*")
 
 
-def network_samples(telemetry: DataFrame, where: Column | None = None, earlier: DataFrame | None = None) -> DataFrame:
+def network_samples(telemetry: DataFrame, where: Column | None = None, earlier: DataFrame | None = None,
+                    cumulative: bool = False) -> DataFrame:
     """Network samples with boot key, reboot flag, rates and counter deltas.
 
+    With ``cumulative`` a rate is what a counter that rises since boot gained per second, not its level per second.
     ``earlier`` may add each display's last sample before those of ``telemetry`` (see ``last_before``)."""
     s = first_per_minute(telemetry, where)
     if earlier is not None:
         s = s.unionByName(earlier.withColumn("_bucket", time_bucket("ts")))
     s = s.withColumn("boot_key", boot_key("boot_time"))
-    s = with_previous(s, ["display_id"], ["ts"], ["ts", "boot_key", "dropin", "errin"], "_bucket")
+    s = with_previous(s, ["display_id"], ["ts"], ["ts", "boot_key", "dropin", "errin", *(["download", "upload"] if cumulative else [])], "_bucket")
     rebooted = F.col("prev_ts").isNull() | ~F.col("boot_key").eqNullSafe(F.col("prev_boot_key"))
     secs = (F.unix_seconds("ts") - F.unix_seconds("prev_ts")).cast("double")
 
     def rate(level: str) -> Column:
-        raw = F.try_divide(round_half_even(F.col(level) / F.lit(MIB), 2), secs)
+        moved = F.col(level) - F.col(f"prev_{level}") if cumulative else F.col(level)
+        raw = F.try_divide(round_half_even(moved / F.lit(MIB), 2), secs)
         return F.when(F.col("rebooted"), F.lit(0.0)).when(raw.isNull(), F.lit(None)).otherwise(
             round_half_even(F.greatest(F.lit(0.0), raw), 4))
 
@@ -98,8 +101,8 @@ def reboot_flags(telemetry: DataFrame) -> DataFrame:
     return network_samples(telemetry).select("display_id", "ts", "boot_key", "rebooted")
 
 
-def network_rates(telemetry: DataFrame) -> DataFrame:
-    return (network_samples(telemetry).where(F.col("download_rate").isNotNull() & F.col("upload_rate").isNotNull())
+def network_rates(telemetry: DataFrame, cumulative: bool = False) -> DataFrame:
+    return (network_samples(telemetry, cumulative=cumulative).where(F.col("download_rate").isNotNull() & F.col("upload_rate").isNotNull())
             .select("display_id", "ts", "download_rate", "upload_rate"))
 
 

@@ -89,6 +89,15 @@ def report_top_processes(t: Tables) -> DataFrame:
                                "cpu", "ram", "disco", "ramUsada", "processos").alias("document"))
 
 
+def company_day_documents(records: DataFrame) -> DataFrame:
+    """The records of ``report_top_processes`` as one document per company and day: a list by display and minute.
+
+    For readers that expect a single JSON file.  A company's whole day must then fit in one task, so the daily run
+    writes the records themselves."""
+    listed = F.sort_array(F.collect_list(F.struct("display_id", "ts", "document")))
+    return records.groupBy("company_id", "day").agg(listed["document"].alias("document"))
+
+
 # --- hardware (per display, its latest day) ------------------------------------------------------
 
 def report_hardware(t: Tables) -> DataFrame:

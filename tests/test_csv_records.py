@@ -1,11 +1,13 @@
 """Records of CSV texts in blocks, against a character-by-character reader."""
 
+import datetime as dt
 import random
 
 import pytest
 
 from fleetscope.plans import queries
 from fleetscope.sources.csv_records import csv_records
+from fleetscope.sources.raw_csv import upload_records
 
 COLUMNS = ["a", "b"]
 
@@ -88,3 +90,12 @@ def test_uploads_match_a_sequential_reader(spark, data_root, folder):
         files[r.arquivo] = files.get(r.arquivo, "") + r.texto
     want = [(name, *row) for name, text in files.items() for row in read(text, got.columns[2:])]
     assert sorted(map(tuple, got.collect()), key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
+
+
+def test_a_day_without_uploads_is_an_error(spark):
+    rows = [("raw/processos_AA_22_01_2026_up000.csv", 0, "pid\n1"), ("raw/processos_AA_23_01_2026_up000.csv", 0, "pid\n2")]
+    uploads = spark.createDataFrame(rows, "arquivo string, bloco long, texto string")
+    day = dt.date(2026, 1, 22)
+    assert [r.pid for r in upload_records(uploads, [day]).collect()] == ["1"]
+    with pytest.raises(FileNotFoundError, match="2026-01-24"):
+        upload_records(uploads, [day, dt.date(2026, 1, 24)])

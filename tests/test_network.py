@@ -1,8 +1,10 @@
 import pytest
 
-from fleetscope.operators import network_sql
+from fleetscope.operators import network, network_sql
 from fleetscope.plans import queries
+from fleetscope.sources.catalog import TELEMETRY_SAMPLES
 from tests.oracle import assert_same
+from tests.test_worked_answers import at, line
 
 CASES = [
     ("reboot_flags", network_sql.REBOOT_FLAGS_SQL),
@@ -32,3 +34,12 @@ def test_speed_text(spark):
     df = spark.createDataFrame([(r,) for r in rates], "r double")
     got = [r[0] for r in df.select(speed_text(F.col("r"))).collect()]
     assert got == ["1023 B/s", "1.0 KB/s", "1.00 MB/s", "1.00 GB/s"]
+
+
+def test_rates_of_rising_counters_start_again_at_boot(spark):
+    mib = 1024 ** 2
+    rows = [line(at(0), download=60 * mib, upload=0), line(at(1), download=180 * mib, upload=6 * mib),
+            line(at(3), download=180 * mib, upload=18 * mib), line(at(4), download=9 * mib, upload=mib, boot_time="1, 2, 4"),
+            line(at(5), download=69 * mib, upload=mib, boot_time="1, 2, 4")]
+    found = network.network_rates(spark.createDataFrame(rows, TELEMETRY_SAMPLES), cumulative=True).orderBy("ts").collect()
+    assert [(r.download_rate, r.upload_rate) for r in found] == [(0, 0), (2.0, 0.1), (0, 0.1), (0, 0), (1.0, 0)]

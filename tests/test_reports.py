@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.functions.labels import hours_minutes, signed_hours_minutes
-from fleetscope.plans import queries
+from fleetscope.plans import queries, reports
 from fleetscope.sources.sinks import write_documents
 
 
@@ -177,3 +177,13 @@ def test_operations_report_carries_the_30_day_ticket_summary(spark, sf_dir):
     for r in queries.report_operations(spark, sf_dir).collect():
         s = r.document.resumo_chamados_30_dias
         assert (s.abertos, s.fechados) == (flow.opened, flow.closed)
+
+
+def test_process_records_as_one_document_per_company_and_day(spark, data_root, tmp_path):
+    records = queries.report_top_processes_documents(spark, f"{data_root}/odd")
+    want = {}
+    for r in records.orderBy("display_id", "ts").select("company_id", "day", F.to_json("document", {"ignoreNullFields": "false"}).alias("d")).collect():
+        want.setdefault((r.company_id, r.day), []).append(json.loads(r.d))
+    got = _docs(spark, reports.company_day_documents(records), ["company_id", "day"], tmp_path, "processes")
+    order = lambda docs: sorted(json.dumps(d) for d in docs)
+    assert want and order(got) == order(want.values())
