@@ -39,18 +39,28 @@ def tag_periods(samples: DataFrame, days: Sequence[int] = PERIOD_DAYS) -> DataFr
                    .drop("_tag"))
 
 
+def sample_counts(samples: DataFrame) -> tuple[Column, Column]:
+    """How many samples and outages a row stands for: its own, or those of a group with ``rows`` and ``outages``."""
+    if "outages" in samples.columns:
+        return F.col("rows"), F.col("outages")
+    return F.lit(1), F.col("is_outage").cast("int")
+
+
 def period_sums(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per (``keys``, days): downtime, rows and outages of the current and the previous period.
 
-    Every sample is read once for all periods; only the sums are unfolded to a row per period."""
+    Every sample is read once for all periods; only the sums are unfolded to a row per period.  ``samples`` may
+    be grouped, if no group crosses the start of a period."""
+    rows, outages = sample_counts(samples)
+
     def sums(d: int) -> Column:
         cur = F.col("ts") >= days_before("anchor", d)
         prev = (F.col("ts") >= days_before("anchor", 2 * d)) & ~cur
         fields = {"days": F.lit(d)}
         for side, inside in (("cur", cur), ("prev", prev)):
             fields[f"down_{side}"] = F.sum(F.when(inside, F.col("downtime")).otherwise(0))
-            fields[f"rows_{side}"] = F.count_if(inside)
-            fields[f"out_{side}"] = F.count_if(inside & F.col("is_outage"))
+            fields[f"rows_{side}"] = F.sum(F.when(inside, rows).otherwise(0))
+            fields[f"out_{side}"] = F.sum(F.when(inside, outages).otherwise(0))
         return F.struct(*[c.alias(n) for n, c in fields.items()])
 
     wide = samples.groupBy(*keys).agg(F.array(*[sums(d) for d in PERIOD_DAYS]).alias("_p"))
@@ -76,7 +86,7 @@ def _zero(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
 
 
-def period_totals(telemetry: DataFrame, samples: DataFrame | None = None) -> DataFrame:
+def period_totals(telemetry: DataFrame | None, samples: DataFrame | None = None) -> DataFrame:
     """Per (company_id, days): current and previous downtime, rows and outages, and displays per side.
 
     Every company with samples gets all three periods without a join: its latest sample is the anchor
@@ -94,8 +104,8 @@ def period_totals(telemetry: DataFrame, samples: DataFrame | None = None) -> Dat
                                               "outages_previous", "displays", "displays_previous"]])
 
 
-def availability_calendar(telemetry: DataFrame) -> DataFrame:
-    t = period_totals(telemetry)
+def availability_calendar(telemetry: DataFrame | None, samples: DataFrame | None = None) -> DataFrame:
+    t = period_totals(telemetry, samples)
     return t.select("company_id", "days", "downtime", "displays",
                     calendar_availability(F.col("downtime"), F.col("displays"), F.col("days")).alias("availability"))
 
@@ -106,39 +116,40 @@ def row_uptime(rows: Column, downtime: Column) -> Column:
     return F.coalesce(round_half_even(value, 2), F.lit(0.0))
 
 
-def uptime_rows(telemetry: DataFrame) -> DataFrame:
-    t = period_totals(telemetry)
+def uptime_rows(telemetry: DataFrame | None, samples: DataFrame | None = None) -> DataFrame:
+    t = period_totals(telemetry, samples)
     return t.select("company_id", "days", "rows", "downtime",
                     row_uptime(F.col("rows"), F.col("downtime")).alias("uptime"))
 
 
-def downtime_period_comparison(telemetry: DataFrame) -> DataFrame:
-    t = period_totals(telemetry)
+def downtime_period_comparison(telemetry: DataFrame | None, samples: DataFrame | None = None) -> DataFrame:
+    t = period_totals(telemetry, samples)
     diff = F.col("downtime") - F.col("downtime_previous")
     return t.select("company_id", "days", F.col("downtime").alias("current"),
                     F.col("downtime_previous").alias("previous"), diff.alias("difference"),
                     F.greatest(F.lit(0), F.col("downtime") + diff).cast("long").alias("projection"))
 
 
-def daily_totals(telemetry: DataFrame) -> DataFrame:
+def daily_totals(telemetry: DataFrame | None, samples: DataFrame | None = None) -> DataFrame:
     """Per (company_id, day) with samples: rows, downtime (booked on the closing sample's date),
     outages and distinct displays."""
-    return (gap_samples(telemetry).groupBy("company_id", "day", "display_id")
-            .agg(F.count("*").alias("rows"), F.sum("downtime").alias("downtime"),
-                 F.count_if("is_outage").alias("outages"))
+    samples = samples if samples is not None else gap_samples(telemetry)
+    rows, outages = sample_counts(samples)
+    return (samples.groupBy("company_id", "day", "display_id")
+            .agg(F.sum(rows).alias("rows"), F.sum("downtime").alias("downtime"), F.sum(outages).alias("outages"))
             .groupBy("company_id", "day")
             .agg(F.sum("rows").alias("rows"), F.sum("downtime").alias("downtime"),
                  F.sum("outages").alias("outages"), F.count("*").alias("displays")))
 
 
-def availability_daily(telemetry: DataFrame) -> DataFrame:
-    t = daily_totals(telemetry)
+def availability_daily(telemetry: DataFrame | None, samples: DataFrame | None = None) -> DataFrame:
+    t = daily_totals(telemetry, samples)
     return t.select("company_id", "day", "downtime", "displays",
                     calendar_availability(F.col("downtime"), F.col("displays"), 1).alias("availability"))
 
 
-def uptime_rows_daily(telemetry: DataFrame) -> DataFrame:
-    t = daily_totals(telemetry)
+def uptime_rows_daily(telemetry: DataFrame | None, samples: DataFrame | None = None) -> DataFrame:
+    t = daily_totals(telemetry, samples)
     return t.select("company_id", "day", "rows", "downtime",
                     row_uptime(F.col("rows"), F.col("downtime")).alias("uptime"))
 

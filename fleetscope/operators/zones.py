@@ -14,7 +14,7 @@ from fleetscope.functions.rounding import round_binary_exact
 from fleetscope.operators.availability import display_day_stats, mean_of_rounded
 from fleetscope.operators.dimensions import DEFAULT_TARGET, contracts_on, with_zone_name
 from fleetscope.operators.gaps import gap_samples, series_samples
-from fleetscope.operators.periods import calendar_availability, days_before, period_sums
+from fleetscope.operators.periods import calendar_availability, days_before, period_sums, sample_counts
 
 FORTNIGHT_DAYS = 14
 FORTNIGHT_MINUTES = 20160
@@ -91,7 +91,7 @@ def zone_outage_trend(telemetry: DataFrame) -> DataFrame:
             .groupBy("company_id", "zone_id", "day").agg(F.count("*").alias("outages")))
 
 
-def zone_period_metrics(telemetry: DataFrame, samples: DataFrame | None = None) -> DataFrame:
+def zone_period_metrics(telemetry: DataFrame | None, samples: DataFrame | None = None) -> DataFrame:
     s = samples if samples is not None else gap_samples(telemetry, anchor=True)
     per_display = period_sums(s, ["company_id", "zone_id", "display_id"])
     z = (per_display.groupBy("company_id", "zone_id", "days")
@@ -114,14 +114,15 @@ def _fortnight_availability(down: Column, capacity: Column) -> Column:
     return round_binary_exact(F.greatest(F.lit(0.0), F.lit(100.0) - down / capacity * 100.0), 2)
 
 
-def zone_fortnight_comparison(telemetry: DataFrame) -> DataFrame:
-    s = gap_samples(telemetry, anchor=True)
+def zone_fortnight_comparison(telemetry: DataFrame | None, samples: DataFrame | None = None) -> DataFrame:
+    s = samples if samples is not None else gap_samples(telemetry, anchor=True)
+    _, outages = sample_counts(s)
     cur = F.col("ts") >= days_before("anchor", FORTNIGHT_DAYS)
     prev = (F.col("ts") >= days_before("anchor", 2 * FORTNIGHT_DAYS)) & ~cur
     per_display = (s.groupBy("company_id", "zone_id", "display_id")
                    .agg(F.sum(F.when(cur, F.col("downtime")).otherwise(0)).alias("down"),
                         F.sum(F.when(prev, F.col("downtime")).otherwise(0)).alias("down_prev"),
-                        F.count_if(cur & F.col("is_outage")).alias("outages")))
+                        F.sum(F.when(cur, outages).otherwise(0)).alias("outages")))
     z = (per_display.groupBy("company_id", "zone_id")
          .agg((F.count("*") * F.lit(FORTNIGHT_MINUTES)).cast("long").alias("capacity"),
               F.sum("down").cast("long").alias("down"), F.sum("down_prev").cast("long").alias("down_previous"),
