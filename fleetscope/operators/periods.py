@@ -87,7 +87,8 @@ def _zero(c: str) -> Column:
 
 
 def period_totals(telemetry: DataFrame | None, samples: DataFrame | None = None) -> DataFrame:
-    """Per (company_id, days): current and previous downtime, rows and outages, and displays per side.
+    """Per (company_id, days): current and previous downtime, rows and outages, displays per side,
+    and ``fleet_displays``, the displays that the company ever had.
 
     Every company with samples gets all three periods without a join: its latest sample is the anchor
     itself, so it is current in every period."""
@@ -98,10 +99,11 @@ def period_totals(telemetry: DataFrame | None, samples: DataFrame | None = None)
                    F.sum("rows_cur").alias("rows"), F.sum("rows_prev").alias("rows_previous"),
                    F.sum("out_cur").alias("outages"), F.sum("out_prev").alias("outages_previous"),
                    F.count_if(F.col("rows_cur") > 0).alias("displays"),
-                   F.count_if(F.col("rows_prev") > 0).alias("displays_previous")))
+                   F.count_if(F.col("rows_prev") > 0).alias("displays_previous"),
+                   F.count("*").alias("fleet_displays")))
     return totals.select("company_id", F.col("days").cast("int").alias("days"),
                          *[_zero(c) for c in ["downtime", "downtime_previous", "rows", "rows_previous", "outages",
-                                              "outages_previous", "displays", "displays_previous"]])
+                                              "outages_previous", "displays", "displays_previous", "fleet_displays"]])
 
 
 def availability_calendar(telemetry: DataFrame | None, samples: DataFrame | None = None) -> DataFrame:

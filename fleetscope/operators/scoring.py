@@ -19,7 +19,6 @@ from fleetscope.functions.rounding import round_binary_exact, round_half_even
 from fleetscope.operators.dimensions import valid_contracts
 from fleetscope.operators.periods import MINUTES_PER_DAY, PERIOD_DAYS, calendar_availability, period_totals
 from fleetscope.operators.tickets import with_repair
-from fleetscope.operators.zones import company_display_counts
 
 # Health bands: (lower bound, points) for availability; (upper bound, points) for the others.
 AVAILABILITY_POINTS = ((99.0, 45), (97.0, 38), (95.0, 30), (90.0, 20))
@@ -82,15 +81,14 @@ def window_mttr(tickets: DataFrame, now: dt.datetime, days: Sequence[int] = PERI
     return wide.select(F.explode(rows).alias("x")).select(F.col("x.days").cast("int").alias("days"), "x.mttr", "x.mttr_previous")
 
 
-def company_period_facts(telemetry: DataFrame, tickets: DataFrame, contracts: DataFrame,
+def company_period_facts(telemetry: DataFrame | None, tickets: DataFrame, contracts: DataFrame,
                          ticket_now: dt.datetime, contract_now: dt.datetime,
                          samples: DataFrame | None = None) -> DataFrame:
     """One row per (company_id, days) with everything the scores read; ``samples`` are gap samples
     computed once by the caller, when several results share them."""
     totals = period_totals(telemetry, samples)
-    fleet = company_display_counts(telemetry, samples)
     target = valid_contracts(contracts, contract_now).select("company_id", "c.target")
-    facts = (totals.join(fleet, "company_id").join(target, "company_id", "left")
+    facts = (totals.join(target, "company_id", "left")
              .join(window_mttr(tickets, ticket_now), "days", "left"))
     capacity = (F.col("fleet_displays") * F.col("days") * F.lit(MINUTES_PER_DAY)).cast("double")
     return facts.withColumns({
