@@ -28,8 +28,6 @@ GENERATORS = {
 }
 #: Characters of a text in which spans are replaced at once.
 BLOCK = 4096
-#: Most candidates, drawn by hash, that the trees are trained and their thresholds calibrated on.
-TRAINING_ROWS = 20_000
 #: For each checked find, at most so many in another spelling are thought possible.
 MOST_RESPELLED = 20
 FEATURES = ("digits", "length", "groups", "longest", "dots", "dashes", "spaces", "slashes", "brackets", "at_sign",
@@ -117,24 +115,30 @@ def respelled(base: DataFrame) -> DataFrame:
         reduce(Column.__or__, ((F.col("kind") == k) & F.col("hit").rlike(f"^(?:{p})$") for k, p in GENERATORS.items())))
 
 
-def _chances(sample: DataFrame) -> DataFrame:
-    """``sample`` with ``chance``, how likely each row is personal data; 1 for known ones.
+def _counted(rows: DataFrame) -> DataFrame:
+    """How many of ``rows`` (n) share half, label, kind, features, form and first digit."""
+    hit = F.lower("hit")
+    form = F.when(F.col("kind") == "number", F.regexp_replace(F.ltrim(hit, F.lit("+")), "[0-9]", "9")).otherwise(
+        F.regexp_replace(F.regexp_replace(F.translate(hit, "[]", "()"), r"\x20?([()])\x20?", "$1"), r"[a-z0-9._%+-]+(?<!\.)", "a"))
+    first = F.regexp_extract("hit", r"^[+(]*([0-9]?)", 1)
+    return rows.groupBy("half", "label", "respelled", "kind", *FEATURES, form.alias("form"), first.alias("first")).agg(F.count("*").alias("n"))
+
+
+def _chances(counted: DataFrame) -> DataFrame:
+    """``counted`` with ``chance``, how likely each of its rows is personal data; 1 for known ones.
 
     Personal data is taken to stand in the same contexts however it is spelled.  So of the unknown
     candidates of one form, those that are personal data spread over the contexts as the respelled finds of
     that form do, and the context with the fewest unknown ones for its finds bounds their number.
     """
-    hit = F.lower("hit")
-    form = F.when(F.col("kind") == "number", F.regexp_replace(F.ltrim(hit, F.lit("+")), "[0-9]", "9")).otherwise(
-        F.regexp_replace(F.regexp_replace(F.translate(hit, "[]", "()"), r"\x20?([()])\x20?", "$1"), r"[a-z0-9._%+-]+(?<!\.)", "a"))
-    cell = Window.partitionBy("form", "luhn", "named", "letter_before", "letter_after", F.regexp_extract("hit", r"^[+(]*([0-9]?)", 1))
+    cell = Window.partitionBy("form", "luhn", "named", "letter_before", "letter_after", "first")
     unknown, finds = F.col("unknown"), F.col("finds")
     bound = F.when(finds > 0, F.pow(F.sqrt(unknown) + 2, 2) / finds)  # four standard deviations above the count
     ratio = F.least(F.lit(MOST_RESPELLED), F.min(bound).over(Window.partitionBy("form")))
-    return (sample.withColumn("form", form)
-            .withColumns({"unknown": F.count_if(F.col("label") == 0).over(cell), "finds": F.count_if("respelled").over(cell)})
+    number = lambda rows: F.sum(F.when(rows, F.col("n")).otherwise(0)).over(cell)
+    return (counted.withColumns({"unknown": number(F.col("label") == 0), "finds": number(F.col("respelled"))})
             .withColumn("chance", F.when(F.col("label") == 1, 1.0).otherwise(F.coalesce(F.least(F.lit(1.0), ratio * finds / unknown), F.lit(0.0))))
-            .drop("form", "unknown", "finds"))
+            .drop("unknown", "finds"))
 
 
 def overlapping(others: DataFrame, base: DataFrame) -> DataFrame:
@@ -155,31 +159,35 @@ def judged(base: DataFrame, others: DataFrame, precision: float = 0.95, seed: in
 
     Candidates that overlap a checked span are examples of personal data, and so are checked finds
     rewritten into other spellings.  The rest are unknown: they count by their chance of being personal
-    data.  Half of the sample trains the trees; the other half sets each generator's threshold: the lowest score at
-    which ``precision`` of its unknown candidates above it are personal data.  With too few examples of either
-    kind nothing is added.
+    data.  All candidates are examples; equal ones are one row with a weight.  The documents form two halves.
+    Each half is judged by trees that learned from the other, and sets their threshold for each generator: the
+    lowest score at which ``precision`` of its unknown candidates above it are personal data.  With too few
+    examples of either kind nothing is added.
     """
-    marked = overlapping(others, base)
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")
+    marked = written(features(overlapping(others, base)).select(*others.columns, "label", half.alias("half"), *FEATURES), "candidates")
+    known = features(respelled(base)).select(*others.columns, F.lit(1.0).alias("label"), half.alias("half"), *FEATURES)
+    counted = written(_counted(marked.withColumn("respelled", F.lit(False)).unionByName(known.withColumn("respelled", F.lit(True)))), "counted")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    marked = written(vectors.transform(features(marked)).select(*others.columns, "label", "features"), "candidates")
-    drawn = marked.drop("features").withColumn("respelled", F.lit(False)).unionByName(
-        respelled(base).select(*others.columns, F.lit(1.0).alias("label"), F.lit(True).alias("respelled")))
-    drawn = drawn.orderBy(F.xxhash64("doc_id", "start", F.lit(seed)), "doc_id", "start", "hit").limit(TRAINING_ROWS)
-    sample = written(vectors.transform(_chances(features(drawn))).select(
-        "kind", "features", "chance", F.round("chance").alias("label"), (F.col("label") == 0).alias("unknown"),
-        (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("train")), "examples")
-    counts = {(r["train"], r["label"]): r["count"] for r in sample.groupBy("train", "label").count().collect()}  # four rows at most
-    if min(counts.get((t, x), 0) for t in (True, False) for x in (0.0, 1.0)) < 10:
+    sums = _chances(counted).groupBy("half", "kind", *FEATURES, F.round("chance").alias("label"), (F.col("label") == 0).alias("unknown")).agg(
+        F.sum("n").cast("double").alias("n"), F.sum(F.col("n") * F.col("chance")).alias("right"))
+    examples = written(vectors.transform(sums).select("half", "kind", "features", "label", "unknown", "n", "right"), "examples")
+    counts = {(r["half"], r["label"]): r["n"] for r in examples.groupBy("half", "label").agg(F.sum("n").alias("n")).collect()}  # four rows at most
+    if min(counts.get((h, x), 0) for h in (0, 1) for x in (0.0, 1.0)) < 10:
         return marked.where(F.lit(False)).select(*others.columns)
-    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=seed).fit(sample.where("train"))
-    scored = lambda rows: trees.transform(rows).withColumn("score", vector_to_array("probability")[1])
-    above = Window.partitionBy("kind").orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
-    weight = F.when(F.col("unknown"), 1.0).otherwise(1e-6)  # known ones decide only where no unknown one scores as high
-    right = F.sum(weight * F.col("chance")).over(above) / F.sum(weight).over(above)
-    limits = scored(sample.where("not train")).select("kind", "score", right.alias("right")).where(
-        F.col("right") >= precision).groupBy("kind").agg(F.min("score")).collect()  # one row per generator
-    enough = reduce(Column.__or__, ((F.col("kind") == kind) & (F.col("score") >= limit) for kind, limit in limits), F.lit(False))
-    return scored(marked.where("label = 0")).where(enough).select(*others.columns)
+
+    def found(half: int) -> DataFrame:
+        trees = GBTClassifier(maxIter=8, maxDepth=4, seed=seed, weightCol="n").fit(examples.where(F.col("half") != half))
+        scored = lambda rows: trees.transform(rows.where(F.col("half") == half)).withColumn("score", vector_to_array("probability")[1])
+        above = Window.partitionBy("kind").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+        weight = F.when(F.col("unknown"), 1.0).otherwise(1e-6)  # known ones decide only where no unknown one scores as high
+        scores = scored(examples).groupBy("kind", "score").agg(F.sum(weight * F.col("n")).alias("n"), F.sum(weight * F.col("right")).alias("right"))
+        limits = scores.select("kind", "score", (F.sum("right").over(above) / F.sum("n").over(above)).alias("share")).where(
+            F.col("share") >= precision).groupBy("kind").agg(F.min("score")).collect()  # one row per generator
+        enough = reduce(Column.__or__, ((F.col("kind") == kind) & (F.col("score") >= limit) for kind, limit in limits), F.lit(False))
+        return scored(vectors.transform(marked.where("label = 0"))).where(enough).select(*others.columns)
+
+    return found(0).union(found(1))
 
 
 def spans(docs: DataFrame, precision: float = 0.95) -> DataFrame:

@@ -27,3 +27,14 @@ def test_spans_in_all_parts_of_a_long_text_are_replaced(spark):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.redacted(none).count() == 0 and personal_data.with_spans(none).count() == 0
+
+
+def test_every_candidate_counts(spark, monkeypatch):
+    # Made-up phone numbers, with and without the plus sign that the pattern asks for.
+    rows = [(i, f"call {'+' if i % 2 else ''}{2 + i % 7} ({200 + i % 700}) 555-{1000 + i % 9000} now, order {10**7 + i * 7919 % 10**7} is ready") for i in range(25_000)]
+    seen, chances = [], personal_data._chances
+    monkeypatch.setattr(personal_data, "_chances", lambda counted: seen.append(counted) or chances(counted))
+    got = personal_data.with_spans(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    assert got.where("size(spans) = 0").count() == 0
+    n = {r["respelled"]: r["n"] for r in seen[0].groupBy("respelled").sum("n").withColumnRenamed("sum(n)", "n").collect()}
+    assert n == {False: 50_000, True: 25_000}  # each find has two other spellings
