@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm import language, near_duplicates, packing, personal_data, water_filling
-from fleetscope.llm.joins import sized
+from fleetscope.llm.joins import join_ids
 from fleetscope.llm.queries import is_held_out, tokenizer_path
 from fleetscope.llm.storage import new_folder, written
 from fleetscope.llm.text import word_count
@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest doc_id of every group of near duplicates."""
     groups = near_duplicates.near_duplicates(docs)
     dropped = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "dropped")
-    return docs.join(sized(dropped), "doc_id", "left_anti").select(docs.columns)
+    return join_ids(docs, dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.llm import signature_tree
-from fleetscope.llm.joins import join_spread, sized
+from fleetscope.llm.joins import join_ids, join_spread
 from fleetscope.llm.links import components
 from fleetscope.llm.storage import written
 
@@ -152,7 +152,7 @@ def candidate_families(summary: DataFrame) -> DataFrame:
     likely = shared.groupBy("doc_id").agg(F.count("*").alias("shared")).join(
         summary.select("doc_id", "n", "common"), "doc_id").where("shared >= common").select("doc_id", "n", "common")
     likely = written(likely, "likely")
-    rows = written(shared.join(sized(likely.select("doc_id", "common")), "doc_id"), "shared")
+    rows = written(join_ids(shared, likely.select("doc_id", "common"), "doc_id"), "shared")
     often = rows.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
     rarest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("documents"), "shingle"))
     known = written(join_spread(rows, often, ["shingle"], F.col("doc_id")), "shared")
@@ -200,7 +200,7 @@ def similar_links(docs: DataFrame, families: DataFrame, width: int, percent: int
                                              names=[x.split()[0] for x in _SET.split(", ")])
 
     def compared(members: DataFrame) -> DataFrame:
-        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(sized(members), "doc_id")
+        texts = join_ids(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), members, "doc_id")
         return texts.select("family", "part", "doc_id", "known", "text").mapInArrow(sets, _SET).groupBy(
             "family", "part").applyInArrow(_link_task(percent), "a long, b long")
 
@@ -241,7 +241,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, family_s
         F.min("doc_id").alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows"), "classes")
     copies = written(join_spread(summary.where("n > 0").select("doc_id", "low", "high"), classes, ["low", "high"], F.col("doc_id"))
                      .where("doc_id <> first").select("doc_id", "first").distinct(), "copies")
-    alone = summary.join(sized(copies.select("doc_id").distinct()), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    alone = join_ids(summary, copies.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
     families = written(candidate_families(alone), "families")
     links = similar_links(docs, families, width, percent, family_shingles)
     group = components(links.union(copies))
