@@ -21,11 +21,12 @@ def join_spread(rows: DataFrame, few: DataFrame, keys: Sequence[str], spread: Co
     """Join ``rows`` to ``few``, which has one row per combination of ``keys`` at most.
 
     Each row of ``few`` is repeated for ``SALTS`` tasks; a row of ``rows`` meets the one that the hash of
-    ``spread`` chooses.  Keys are not null.
+    ``spread`` chooses.  Keys are not null.  The planner does not see how often ``few`` is repeated, so it must
+    not choose a broadcast, which would pass all of that through the driver.
     """
     repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int"))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _id_filter(few: DataFrame, id: str, bits: int) -> DataFrame:

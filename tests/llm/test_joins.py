@@ -1,6 +1,7 @@
 """Joins of wide rows to many ids."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetscope.llm import joins
 from fleetscope.llm.storage import written
@@ -22,3 +23,9 @@ def test_many_ids_are_not_sent_to_every_executor(spark):
     few = written(spark.range(150_000).withColumnRenamed("id", "doc_id"), "few")
     joined = joins.join_ids(rows, few, "doc_id")
     assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString() and joined.count() == 10
+
+
+def test_repeated_rows_are_not_sent_to_every_executor(spark):
+    few = written(spark.range(1000).withColumnRenamed("id", "key"), "few")
+    joined = joins.join_spread(spark.range(5000).selectExpr("id", "id % 2000 as key"), few, ["key"], F.col("id"))
+    assert joined.count() == 3000 and "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
