@@ -1,7 +1,7 @@
 """Alert episodes per display and date as telemetry lines stream in.
 
-A late line can split or join runs, so lines are kept in state until the watermark passes the end of
-their hour plus the allowed lateness.  State is keyed per (company, zone, display, date, hour), so a
+A late line can split or join runs, so lines are kept in state until the watermark, which allows for the
+lateness, passes the end of their hour.  State is keyed per (company, zone, display, date, hour), so a
 display that reports very often is spread over many keys.  Each update emits the hour's piece: the runs
 counted inside it and, per metric, whether its first and its last line are over the limit.  ``stitch``
 subtracts the runs that continue from one piece into the next non-empty hour of the same date, which
@@ -10,69 +10,35 @@ gives exactly the batch counts once the input is drained.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetscope.functions.parse import nan_to_null
 from fleetscope.operators.gaps import ALERT_LIMITS, ALERT_METRICS, SERIES
 from fleetscope.operators.ordered import time_bucket
-from fleetscope.streaming.state import epoch_ms, stream_lines
+from fleetscope.streaming.state import stream_lines
 
 BUCKET_SECONDS = 3600
 PIECE_SCHEMA = ("company_id long, zone_id long, display_id long, day date, bucket long, "
                 + ", ".join(f"{m} long, {m}_first boolean, {m}_last boolean" for m in ALERT_METRICS))
-STATE_SCHEMA = ("ts array<long>, arquivo array<string>, linha array<long>, "
-                + ", ".join(f"{m} array<boolean>" for m in ALERT_METRICS))
-DAY_MS = 86_400_000
-
-
-def _runs(flags: np.ndarray) -> int:
-    if len(flags) == 0:
-        return 0
-    prev = np.concatenate([[False], flags[:-1]])
-    return int((flags & ~prev).sum())
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    cols = ["ts", "arquivo", "linha", *ALERT_METRICS]
-    held = pd.DataFrame({c: list(v) for c, v in zip(cols, state.get)}) if state.exists else pd.DataFrame(columns=cols)
-    new = [b[["arquivo", "linha", *ALERT_METRICS]].assign(ts=epoch_ms(b["ts"])) for b in batches]
-    rows = pd.concat([held, *new], ignore_index=True) if new else held
-    rows = (rows.astype({"ts": "int64", "linha": "int64", **{m: "bool" for m in ALERT_METRICS}})
-            .drop_duplicates(["arquivo", "linha"]).sort_values(["ts", "arquivo", "linha"]))
-    company_id, zone_id, display_id, day, bucket = key
-    out = {"company_id": [company_id], "zone_id": [zone_id], "display_id": [display_id], "day": [day],
-           "bucket": [bucket]}
-    for m in ALERT_METRICS:
-        flags = rows[m].to_numpy()
-        out[m] = [_runs(flags)]
-        out[f"{m}_first"] = [bool(flags[0])]
-        out[f"{m}_last"] = [bool(flags[-1])]
-    yield pd.DataFrame(out)
-    state.update(tuple(rows[c].tolist() for c in cols))
-    state.setTimeoutTimestamp((int(bucket) + 1) * BUCKET_SECONDS * 1000 + DAY_MS + 1)
 
 
 def episode_pieces(raw_stream: DataFrame) -> DataFrame:
     """Streaming per-(display series, date, hour) pieces of run counts and edge flags."""
-    flags = [F.coalesce(nan_to_null(src) > F.lit(limit), F.lit(False)).alias(m)
-             for m, (src, limit) in ALERT_LIMITS.items()]
-    lines = stream_lines(raw_stream, *flags)
-    return (lines.select(*SERIES, F.to_date("ts").alias("day"), time_bucket("ts", BUCKET_SECONDS).alias("bucket"),
-                         "ts", "arquivo", "linha", *ALERT_METRICS)
-            .groupBy(*SERIES, "day", "bucket")
-            .applyInPandasWithState(_update, PIECE_SCHEMA, STATE_SCHEMA, "update",
-                                    GroupStateTimeout.EventTimeTimeout))
+    over = sum((F.when(nan_to_null(source) > F.lit(limit), 1 << i).otherwise(0)
+                for i, (source, limit) in enumerate(ALERT_LIMITS.values())), F.lit(0))
+    lines = stream_lines(raw_stream, over.alias("over"))
+    hours = lines.groupBy(*SERIES, F.to_date("ts").alias("day"), F.window("ts", f"{BUCKET_SECONDS} seconds").alias("hour")).agg(
+        F.collect_set(F.struct("ts", "arquivo", "linha", "over")).alias("lines"))  # a copy of a line adds nothing
+    flags = F.transform(F.array_sort("lines"), lambda x: x["over"])  # one bit per metric, in order of time and file
+    found = F.transform(F.array(flags), lambda a: F.struct(
+        F.get(a, F.lit(0)).alias("first"), F.element_at(a, -1).alias("last"),
+        F.transform(a, lambda x, i: x.bitwiseAND(F.bitwise_not(F.coalesce(F.get(a, i - 1), F.lit(0))))).alias("begun")))[0]
+    has = lambda bits, i: F.getbit(bits, F.lit(i)) == 1
+    runs = lambda i: F.size(F.filter("found.begun", lambda bits: has(bits, i))).cast("long")
+    pieces = hours.select(*SERIES, "day", time_bucket("hour.start", BUCKET_SECONDS).alias("bucket"), found.alias("found"))
+    return pieces.select(*SERIES, "day", "bucket", *(c for i, m in enumerate(ALERT_METRICS) for c in (
+        runs(i).alias(m), has("found.first", i).alias(f"{m}_first"), has("found.last", i).alias(f"{m}_last"))))
 
 
 def stitch(pieces: DataFrame) -> DataFrame:
@@ -87,8 +53,3 @@ def stitch(pieces: DataFrame) -> DataFrame:
                       for m in ALERT_METRICS + ["total"]])
     return z.select("company_id", "zone_id", "day", F.explode(pairs).alias("_m")).select(
         "company_id", "zone_id", "day", "_m.metric", "_m.episodes")
-
-
-# Python workers run this module's state functions; shipping them by value means executors need only
-# pandas and numpy, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
