@@ -2,69 +2,47 @@
 
 Lines may arrive up to one day after their minute, so a late line can split a silence that looked like
 an outage.  Copies of a line are dropped first by Spark's keyed de-duplication within the watermark.
-State is kept per (company, zone, display, hour): the number of lines in each minute of that hour, at
-most 60 entries however often an agent reports, and a display's hours are spread over tasks.  Each
-update emits the hour's piece: samples, the downtime and outages between its own minutes, and its first
-and last minute.  ``stitch`` adds the silences between consecutive pieces when the table is read, which
-gives exactly the batch totals once the input is drained.  An hour's state is dropped when the watermark
-passes its end.
+State is kept per (company, zone, display, hour): the number of lines and one bit per minute that has any,
+however often an agent reports, and a display's hours are spread over tasks.  Each update emits the hour's
+piece: samples, the downtime and outages between its own minutes, and its first and last minute.
+``stitch`` adds the silences between consecutive pieces when the table is read, which gives exactly the
+batch totals once the input is drained.  An hour's state is dropped when the watermark passes its end.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetscope.operators.gaps import CADENCE_MINUTES, GAP_THRESHOLD_MINUTES, SERIES
 from fleetscope.operators.ordered import time_bucket
-from fleetscope.streaming.state import epoch_ms, stream_lines
+from fleetscope.streaming.state import stream_lines
 
 BUCKET_SECONDS = 3600
 PIECE_SCHEMA = ("company_id long, zone_id long, display_id long, bucket long, samples long, downtime long, "
                 "outages long, first_ts long, last_ts long")
-OUTPUT_SCHEMA = "company_id long, zone_id long, display_id long, samples long, downtime long, outages long"
-STATE_SCHEMA = "minutes array<long>, lines array<long>"
-DAY_MS = 86_400_000
-
-
-def _lost(gaps_minutes: np.ndarray) -> np.ndarray:
-    return np.where(gaps_minutes > GAP_THRESHOLD_MINUTES, gaps_minutes - CADENCE_MINUTES, 0)
 
 
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    counts = pd.Series(list(state.get[1]), index=list(state.get[0]), dtype="int64") if state.exists \
-        else pd.Series([], dtype="int64")
-    for b in batches:
-        counts = counts.add(epoch_ms(b["ts"]).value_counts(), fill_value=0).astype("int64")
-    counts = counts.sort_index()
-    minutes = counts.index.to_numpy()
-    lost = _lost(np.diff(minutes) // 60_000)
-    company_id, zone_id, display_id, bucket = key
-    yield pd.DataFrame({"company_id": [company_id], "zone_id": [zone_id], "display_id": [display_id],
-                        "bucket": [bucket], "samples": [int(counts.sum())], "downtime": [int(lost.sum())],
-                        "outages": [int((lost > 0).sum())], "first_ts": [int(minutes[0])],
-                        "last_ts": [int(minutes[-1])]})
-    state.update(([int(x) for x in minutes], [int(x) for x in counts]))
-    state.setTimeoutTimestamp((int(bucket) + 1) * BUCKET_SECONDS * 1000 + DAY_MS + 1)
+def _lost(minutes: Column) -> Column:
+    """The minutes lost in each outage between the given minutes, which are in order."""
+    gaps = F.transform(minutes, lambda m, i: m - F.coalesce(F.get(minutes, i - 1), m))
+    return F.transform(F.filter(gaps, lambda gap: gap > GAP_THRESHOLD_MINUTES), lambda gap: gap - CADENCE_MINUTES)
 
 
 def downtime_pieces(raw_stream: DataFrame) -> DataFrame:
     """Streaming per-(display series, hour) pieces, emitted on update."""
     lines = stream_lines(raw_stream).dropDuplicatesWithinWatermark(["arquivo", "linha"])
-    return (lines.select(*SERIES, "ts", time_bucket("ts", BUCKET_SECONDS).alias("bucket"))
-            .groupBy(*SERIES, "bucket")
-            .applyInPandasWithState(_update, PIECE_SCHEMA, STATE_SCHEMA, "update",
-                                    GroupStateTimeout.EventTimeTimeout))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.minute("ts"))
+    hours = lines.groupBy(*SERIES, F.window("ts", f"{BUCKET_SECONDS} seconds").alias("hour")).agg(
+        F.count("*").alias("samples"), F.bit_or(bit).alias("bits"))
+    minutes = F.filter(F.sequence(F.lit(0), F.lit(59)), lambda m: F.getbit("bits", m) == 1)
+    found = F.transform(F.array(minutes), lambda m: F.struct(
+        _lost(m).alias("lost"), F.get(m, F.lit(0)).alias("first"), F.element_at(m, -1).alias("last")))[0]
+    start = F.unix_seconds("hour.start")
+    at = lambda minute: (start + F.col(minute) * 60) * 1000
+    return hours.select(*SERIES, time_bucket("hour.start", BUCKET_SECONDS).alias("bucket"), "samples", "hour", found.alias("found")).select(
+        *SERIES, "bucket", "samples", F.aggregate("found.lost", F.lit(0).cast("long"), lambda a, x: a + x).alias("downtime"),
+        F.size("found.lost").cast("long").alias("outages"), at("found.first").alias("first_ts"), at("found.last").alias("last_ts"))
 
 
 def stitch(pieces: DataFrame) -> DataFrame:
@@ -77,8 +55,3 @@ def stitch(pieces: DataFrame) -> DataFrame:
             .groupBy(*SERIES)
             .agg(F.sum("samples").alias("samples"), (F.sum("downtime") + F.sum("_edge")).alias("downtime"),
                  (F.sum("outages") + F.count_if(F.col("_edge") > 0)).alias("outages")))
-
-
-# Python workers run this module's state functions; shipping them by value means executors need only
-# pandas and numpy, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import os
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,13 +36,3 @@ def latest_rows(spark: SparkSession, output_dir: str, keys: list[str], schema: s
     df = spark.read.schema(schema + ", batch long").parquet(output_dir)
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch")
-
-
-def epoch_ms(ts: pd.Series) -> pd.Series:
-    """Milliseconds since the epoch of a naive (session-zone UTC) timestamp column."""
-    return pd.Series(ts.to_numpy().astype("datetime64[ms]").astype("int64"), index=ts.index)
-
-
-# Python workers run this module's state functions; shipping them by value means executors need only
-# pandas and numpy, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
