@@ -38,3 +38,11 @@ def test_every_candidate_counts(spark, monkeypatch):
     assert got.where("size(spans) = 0").count() == 0
     n = {r["respelled"]: r["n"] for r in seen[0].groupBy("respelled").sum("n").withColumnRenamed("sum(n)", "n").collect()}
     assert n == {False: 50_000, True: 25_000}  # each find has two other spellings
+
+
+def test_chances_weigh_equal_candidates_by_their_number(spark):
+    rows = [("9-9", named, respelled, float(respelled), n) for named, respelled, n in ((1.0, True, 100), (1.0, False, 100), (0.0, True, 100), (0.0, False, 10_000))]
+    counted = spark.createDataFrame(rows, "form string, named double, respelled boolean, label double, n long").selectExpr(
+        "*", "0D as luhn", "0D as letter_before", "0D as letter_after", "'9' as first")
+    got = {(r["named"], r["respelled"]): round(r["chance"], 6) for r in personal_data._chances(counted).collect()}
+    assert got == {(1.0, True): 1.0, (1.0, False): 1.0, (0.0, True): 1.0, (0.0, False): 0.0144}
