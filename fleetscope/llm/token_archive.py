@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.llm import ans, tokens
+from fleetscope.llm.storage import written
 
 #: Tokens after which a group of blocks, with a frequency table of its own, is closed.
 GROUP_TOKENS = 1 << 22
@@ -74,6 +75,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def with_global_start(documents: DataFrame) -> DataFrame:
     """``start`` counted over the whole archive instead of within each file."""
+    documents = written(documents, "places")  # used twice, but the archive is decoded once
     files = documents.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     earlier = Window.orderBy("first", "last", "file").rowsBetween(Window.unboundedPreceding, -1)
     before = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))

@@ -39,7 +39,9 @@ def with_ids(tokenizer, end):
 def test_archive_gives_back_every_document(spark, tokenizer):
     path = new_folder(spark, "archive")
     token_archive.write_archive(documents(spark), path, queries.tokenizer_path(), 2)
-    got = token_archive.with_global_start(token_archive.read_archive(spark, path)).orderBy("doc_id").collect()
+    places = token_archive.with_global_start(token_archive.read_archive(spark, path))
+    assert "MapInArrow" not in places._jdf.queryExecution().executedPlan().toString()  # decoded once
+    got = places.orderBy("doc_id").collect()
     start, expected = 0, []
     for doc_id, ids in with_ids(tokenizer, 2):
         expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
