@@ -119,17 +119,19 @@ def _chunks(texts: list[str]) -> Iterator[list[str]]:
         yield part
 
 
-def learn(labelled: DataFrame, max_documents: int = 4000) -> Languages:
-    """Learn from ``labelled`` (text, lang), at most about ``max_documents`` per language, drawn by hash.
+def learn(labelled: DataFrame, max_weight: int = 4000) -> Languages:
+    """Learn from all rows of ``labelled`` (text, lang).
 
-    Rows with null text or language are not used.  Without any row there is no language to find.
+    A language weighs as much as ``max_weight`` documents at most: beyond that its counts are scaled down, so
+    that trigrams never seen are about as unlikely in a large language as in a smaller one.  Rows with null
+    text or language are not used.  Without any row there is no language to find.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
     have = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row per language
     if not have:
         return Languages([], np.zeros((BUCKETS, 0), np.float32))
     names = sorted(have)
-    part = F.create_map(*(F.lit(x) for k in names for x in (k, min(1.0, max_documents / have[k]))))[F.col("lang")]
+    weight = np.asarray([min(1.0, max_weight / have[k]) for k in names])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(names), BUCKETS), np.int64)
@@ -141,10 +143,9 @@ def learn(labelled: DataFrame, max_documents: int = 4000) -> Languages:
         k, bucket = np.nonzero(totals)
         yield pa.record_batch({"k": k, "bucket": bucket, "n": totals[k, bucket]})
 
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part * 1_000_000)
-    found = drawn.mapInArrow(count, "k long, bucket long, n long").groupBy("k", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    found = rows.mapInArrow(count, "k long, bucket long, n long").groupBy("k", "bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.full((BUCKETS, len(names)), 0.1)
-    counts[found["bucket"], found["k"]] += found["n"]
+    counts[found["bucket"], found["k"]] += found["n"] * weight[found["k"]]
     return Languages(names, np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 

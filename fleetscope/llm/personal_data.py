@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import isqrt
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -154,6 +155,17 @@ def overlapping(others: DataFrame, base: DataFrame) -> DataFrame:
     return marked.select("other.*", F.coalesce(F.col("reach") > F.col("other.start"), F.lit(False)).cast("double").alias("label"))
 
 
+def _trees(examples: DataFrame, seed: int) -> GBTClassificationModel:
+    """Boosted trees for weighted ``examples`` (features, label, n).
+
+    Spark looks for the places where trees may split in a sample of 10,000 rows, or of the square of the
+    number of bins if that is more.  So there are enough bins for the sample to be all rows.
+    """
+    rows = examples.count()
+    bins = 32 if rows <= 10_000 else isqrt(rows) + 1
+    return GBTClassifier(maxIter=8, maxDepth=4, maxBins=bins, seed=seed, weightCol="n").fit(examples)
+
+
 def judged(base: DataFrame, others: DataFrame, precision: float = 0.95, seed: int = 3) -> DataFrame:
     """Those of ``others`` that the trees take for personal data and that overlap no span of ``base``.
 
@@ -177,7 +189,7 @@ def judged(base: DataFrame, others: DataFrame, precision: float = 0.95, seed: in
         return marked.where(F.lit(False)).select(*others.columns)
 
     def found(half: int) -> DataFrame:
-        trees = GBTClassifier(maxIter=8, maxDepth=4, seed=seed, weightCol="n").fit(examples.where(F.col("half") != half))
+        trees = _trees(examples.where(F.col("half") != half), seed)
         scored = lambda rows: trees.transform(rows.where(F.col("half") == half)).withColumn("score", vector_to_array("probability")[1])
         above = Window.partitionBy("kind").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
         weight = F.when(F.col("unknown"), 1.0).otherwise(1e-6)  # known ones decide only where no unknown one scores as high

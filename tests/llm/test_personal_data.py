@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.ml.feature import VectorAssembler
+
 from fleetscope.llm import personal_data
 
 SPAN = "doc_id long, text_key long, kind string, start long, end long"
@@ -46,3 +48,11 @@ def test_chances_weigh_equal_candidates_by_their_number(spark):
         "*", "0D as luhn", "0D as letter_before", "0D as letter_after", "'9' as first")
     got = {(r["named"], r["respelled"]): round(r["chance"], 6) for r in personal_data._chances(counted).collect()}
     assert got == {(1.0, True): 1.0, (1.0, False): 1.0, (0.0, True): 1.0, (0.0, False): 0.0144}
+
+
+def test_trees_may_split_at_values_that_one_row_has(spark):
+    # Three of 60,000 rows are heavy and positive, each known by a feature of its own.
+    flags = [f"double(id = {i}) as f{i}" for i in (7, 25_000, 59_000)]
+    rows = spark.range(0, 60_000, 1, 4).selectExpr(*flags).selectExpr("*", "f7 + f25000 + f59000 as label").selectExpr("*", "1 + 999 * label as n")
+    trees = personal_data._trees(VectorAssembler(inputCols=["f7", "f25000", "f59000"], outputCol="features").transform(rows), 3)
+    assert all(x > 0 for x in trees.featureImportances.toArray())
