@@ -53,7 +53,8 @@ def backlog_daily(history: DataFrame, first: dt.date, last: dt.date) -> DataFram
     were reopened on it.
 
     A period adds to the count of its state on the date it begins and takes from it on the date it ends, so each
-    ticket's periods are read once, not once per date."""
+    ticket's periods are read once, not once per date.  Counts run within a month; what came before it is added to
+    its first date."""
     previous = F.lag("closed").over(Window.partitionBy("ticket").orderBy("valid_from"))
     marked = history.withColumn("was_closed", previous)
     begun = marked.select(F.to_date("valid_from").alias("day"), F.when(F.col("closed"), 0).otherwise(1).alias("open"), F.col("closed").cast("int").alias("closed"),
@@ -62,7 +63,13 @@ def backlog_daily(history: DataFrame, first: dt.date, last: dt.date) -> DataFram
     ended = history.where("valid_to is not null").select(F.to_date("valid_to").alias("day"), F.when(F.col("closed"), 0).otherwise(-1).alias("open"),
                                                          (-F.col("closed").cast("int")).alias("closed"), *(F.lit(0).alias(c) for c in ("appeared", "closures", "reopenings")))
     events = begun.unionByName(ended).groupBy("day").agg(*(F.sum(c).alias(c) for c in ("open", "closed", "appeared", "closures", "reopenings")))
+    later_months = F.filter(F.sequence(F.trunc("day", "month"), F.lit(last).cast("date"), F.expr("interval 1 month")), lambda m: m > F.col("day"))
+    others = ("appeared", "closures", "reopenings")
+    rows = F.concat(F.array(F.struct("day", "open", "closed", *others)), F.transform(later_months, lambda m: F.struct(
+        m.alias("day"), F.col("open"), F.col("closed"), *(F.lit(0).cast("long").alias(c) for c in others))))
+    events = events.where(F.col("day").between(F.lit(first), F.lit(last))).select(F.inline(rows)).groupBy("day").agg(
+        *(F.sum(c).alias(c) for c in ("open", "closed", *others)))
     days = history.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
-    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # a row per date
+    so_far = Window.partitionBy(F.trunc("day", "month")).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     filled = days.join(events, "day", "left").na.fill(0)
     return filled.select("day", F.sum("open").over(so_far).alias("open"), F.sum("closed").over(so_far).alias("closed"), "appeared", "closures", "reopenings")
